@@ -105,6 +105,9 @@ def candidate_gains(
         F.sum(F.when(F.col("_label") == F.lit(c), F.col(_W)).otherwise(F.lit(0))).alias(f"_c{i}")
         for i, c in enumerate(classes)
     ])
+    # The counts are small after map-side combining; hash them by group so the
+    # window below and the caller's per-group aggregation need no shuffle.
+    per_value = per_value.repartition(*group_cols)
     part = Window.partitionBy(*group_cols, "_fpos")
     running = part.orderBy(F.desc("_value")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tot = per_value.select(
@@ -227,23 +230,37 @@ def grow_exact_trees(
         ))
     work = reduce(lambda a, b: a.unionByName(b), parts)
     work = work.groupBy(_TREE, *features, "_label").agg(F.sum(_W).alias(_W), F.sum("_pw").alias("_pw"))
-    work = cut_lineage(work.where((F.col(_W) > 0) | (F.col("_pw") > 0)).withColumn(_NODE, F.lit("")), "tree-rows")
+    work = work.where((F.col(_W) > 0) | (F.col("_pw") > 0)).select(
+        "*", F.lit("").alias(_NODE), F.lit(False).alias("_done")
+    )
+    work = cut_lineage(work, "tree-rows")
+    spark = rows.sparkSession
+    test_schema = f"{_TREE} {work.schema[_TREE].dataType.simpleString()}, {_NODE} string, _fpos int, threshold double"
 
     levels = []
-    finished = []
     depth = 0
     while True:
-        level = cut_lineage(_level(work, features, classes, depth, max_depth), "tree-level")
+        active = work.where(~F.col("_done"))
+        level = cut_lineage(_level(active, features, classes, depth, max_depth), "tree-level")
         levels.append(level.withColumn("depth", F.lit(depth)))
-        sizes = level.agg(F.count(F.lit(1)).alias("nodes"), F.count("_fpos").alias("splits")).collect()[0]
-        tests = level.select(_TREE, _NODE, "_fpos", "threshold")
-        side = F.broadcast(tests) if sizes["nodes"] <= broadcast_rows else tests
-        routed = work.join(side, [_TREE, _NODE]).withColumn("_next", _step(features)).drop("_fpos", "threshold")
-        if probe is not None:
-            finished.append(routed.where(F.col("_next").isNull() & (F.col("_pw") > 0)).drop("_next"))
-        if sizes["splits"] == 0:
+        tests = level.select(_TREE, _NODE, F.col("_fpos").cast("int").alias("_fpos"), "threshold")
+        fetched = tests.limit(broadcast_rows + 1).collect()
+        if len(fetched) <= broadcast_rows:
+            n_splits = sum(1 for r in fetched if r["_fpos"] is not None)
+            side = F.broadcast(spark.createDataFrame(fetched, test_schema))
+        else:
+            n_splits = tests.where(F.col("_fpos").isNotNull()).count()
+            side = tests
+        routed = work.join(side, [_TREE, _NODE], "left").select(
+            _TREE, *features, "_label", _W, "_pw",
+            F.when(F.col("_done") | F.col("_fpos").isNull(), F.col(_NODE)).otherwise(_step(features)).alias(_NODE),
+            (F.col("_done") | F.col("_fpos").isNull()).alias("_done"),
+        )
+        # Finished training rows are no longer needed; finished probe rows
+        # stay, carrying their leaf to the end.
+        work = routed.where(~F.col("_done") | (F.col("_pw") > 0))
+        if n_splits == 0:
             break
-        work = routed.where(F.col("_next").isNotNull()).drop(_NODE).withColumnRenamed("_next", _NODE)
         depth += 1
         if depth % materialize_every == 0:
             work = cut_lineage(work, "tree-rows")
@@ -264,7 +281,7 @@ def grow_exact_trees(
     ).withColumn("prediction", majority(names, classes))
     if probe is None:
         return out
-    scored = reduce(lambda a, b: a.unionByName(b), finished).where(F.col("_pw") > 0).select(
+    scored = work.where(F.col("_pw") > 0).select(
         *([F.col(_TREE).alias(tree_col)] if tree_col else []), *features,
         F.col("_label").alias(label), F.col("_pw").alias("n"), F.col(_NODE).alias("leaf"),
     )

@@ -14,55 +14,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NUM_FEATURES = 4096
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A decimal value as written in a pair, e.g. 1, 0.3952, -2.5e-3.
+_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+# The accepted label spellings.
 _LABELS = ["0", "1", "0.0", "1.0"]
+_LINE = r"^(0|1|0\.0|1\.0)( +[0-9]+:" + _NUMBER + r")*$"
 
 
 def parse_sparse_lines(
     lines: DataFrame, id_col: str = "example_id", text_col: str = "line", num_features: int = NUM_FEATURES
 ) -> DataFrame:
     """Every line with ``status`` ('valid', 'skipped' or 'malformed'),
-    ``reason``, the parsed ``label`` and the ``pairs`` (array of
-    ``struct<index int, value double, text string>``)."""
-    text = F.rtrim(F.col(text_col))
-    tokens = F.split(text, " +")
-    label_tok = tokens[0]
-    pair_toks = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    pairs = F.transform(
-        pair_toks,
-        lambda t: F.struct(
-            F.when(F.split(t, ":")[0].rlike("^[0-9]+$"), F.split(t, ":")[0].cast("int")).alias("index"),
-            F.when(F.element_at(F.split(t, ":"), -1).rlike(_NUMBER), F.element_at(F.split(t, ":"), -1).cast("double")).alias("value"),
-            t.alias("text"),
-            (F.size(F.split(t, ":")) == 2).alias("shape"),
-        ),
+    ``reason``, the parsed ``label``, ``indices`` and ``values`` arrays, and
+    ``text`` (the line without trailing spaces).
+
+    The shape of a line is checked with one regular expression, indices and
+    values are pulled out with ``regexp_extract_all`` and casts, and order is
+    checked against the sorted, de-duplicated index array, so no per-element
+    lambda runs.
+    """
+    rtrimmed = F.rtrim(F.col(text_col))
+    base = lines.select(
+        F.col(id_col).alias("example_id"), F.col(text_col).alias("line"), rtrimmed.alias("text"),
+        F.substring_index(rtrimmed, " ", 1).alias("_label"),
+        F.regexp_extract_all(rtrimmed, F.lit(r" +([0-9]+):"), 1).try_cast("array<int>").alias("indices"),
+        F.regexp_extract_all(rtrimmed, F.lit(r":([^ ]+)"), 1).try_cast("array<double>").alias("values"),
     )
-    idx = F.transform(pairs, lambda p: p["index"])
-    shape_ok = F.forall(pairs, lambda p: p["shape"] & p["index"].isNotNull() & p["value"].isNotNull())
-    range_ok = F.forall(idx, lambda i: (i >= 1) & (i <= num_features))
-    ascending = (F.array_sort(idx) == idx) & (F.size(F.array_distinct(idx)) == F.size(idx))
-    skipped = (text == "") | F.col(text_col).startswith("#")
+    text, label_tok, idx, vals = F.col("text"), F.col("_label"), F.col("indices"), F.col("values")
+    empty = F.size(idx) == 0
+    in_range = empty | ((F.array_min(idx) >= 1) & (F.array_max(idx) <= num_features))
+    ascending = (F.sort_array(idx) == idx) & (F.size(F.array_distinct(idx)) == F.size(idx))
+    skipped = (text == "") | F.col("line").startswith("#")
     reason = (
         F.when(skipped, F.lit(None))
         .when(~label_tok.isin(_LABELS), F.lit("bad label"))
-        .when(~shape_ok, F.lit("bad pair"))
-        .when(~range_ok, F.lit("index out of range"))
+        .when(~text.rlike(_LINE), F.lit("bad pair"))
+        .when(idx.isNull() | vals.isNull(), F.lit("bad pair"))
+        .when(~in_range, F.lit("index out of range"))
         .when(~ascending, F.lit("indices not strictly ascending"))
     )
-    status = F.when(skipped, F.lit("skipped")).when(reason.isNull(), F.lit("valid")).otherwise(F.lit("malformed"))
-    return lines.select(
-        F.col(id_col).alias("example_id"), F.col(text_col).alias("line"),
-        status.alias("status"), reason.alias("reason"),
+    checked = base.withColumn("reason", reason)
+    status = F.when(skipped, F.lit("skipped")).when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("malformed"))
+    return checked.select(
+        "example_id", "line", "text", status.alias("status"), "reason",
         F.when(~skipped & label_tok.isin(_LABELS), label_tok.cast("double")).alias("label"),
-        F.transform(pairs, lambda p: F.struct(p["index"].alias("index"), p["value"].alias("value"), p["text"].alias("text"))).alias("pairs"),
+        "indices", "values",
     )
 
 
 def example_pairs(parsed: DataFrame) -> DataFrame:
     """One row per pair of a valid line: ``example_id, label, feature_index, value``."""
     return parsed.where(F.col("status") == "valid").select(
-        "example_id", "label", F.explode("pairs").alias("p")
-    ).select("example_id", "label", F.col("p.index").alias("feature_index"), F.col("p.value").alias("value"))
+        "example_id", "label", F.explode(F.arrays_zip(F.col("indices"), F.col("values"))).alias("p")
+    ).select("example_id", "label", F.col("p.indices").alias("feature_index"), F.col("p.values").alias("value"))
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
@@ -78,11 +82,7 @@ def as_vectors(spark: SparkSession, parsed: DataFrame, path: str, num_features:
     the JVM.
     """
     out = parsed.where(F.col("status") == "valid").select(
-        F.concat_ws(
-            " ",
-            F.col("label").cast("int").cast("string"),
-            F.array_join(F.transform("pairs", lambda p: p["text"]), " "),
-        ).alias("value")
+        F.regexp_replace(F.col("text"), r"^[^ ]+ *", F.concat(F.col("label").cast("int").cast("string"), F.lit(" "))).alias("value")
     )
     out.write.text(path)
     return spark.read.format("libsvm").option("numFeatures", num_features).load(path)

@@ -26,23 +26,30 @@ def parse_scale_lines(lines: DataFrame, id_col: str = "line_id", text_col: str =
     Columns: ``line_id, line, label, left_weight, left_distance,
     right_weight, right_distance, reason``.
     """
-    text = F.regexp_replace(F.col(text_col), "\r$", "")
-    fields = F.split(text, ",", -1)
-    parts = [F.trim(fields[i]) for i in range(5)]
+    stripped = F.regexp_replace(F.col(text_col), "\r$", "")
+    split = lines.select(
+        F.col(id_col).alias("line_id"), F.col(text_col).alias("line"),
+        F.trim(stripped).alias("_blank"), F.split(stripped, ",", -1).alias("_fields"),
+    )
+    fields = F.col("_fields")
+    trimmed = split.select(
+        "line_id", "line", "_blank", F.size(fields).alias("_n"), *[F.trim(F.get(fields, i)).alias(f"_p{i}") for i in range(5)]
+    )
+    parts = [F.col(f"_p{i}") for i in range(5)]
     digits = [p.rlike("^[0-9]+$") for p in parts[1:]]
-    values = [F.when(d, p.cast("int")) for d, p in zip(digits, parts[1:])]
-    in_range = reduce(lambda a, b: a & b, [v.between(1, 5) for v in values])
+    values = [F.when(d, p.try_cast("int")) for d, p in zip(digits, parts[1:])]
+    in_range = reduce(lambda a, b: a & b, [F.coalesce(v.between(1, 5), F.lit(False)) for v in values])
     reason = (
-        F.when(F.trim(text) == "", F.lit("empty line"))
-        .when(F.size(fields) != 5, F.lit("wrong field count"))
+        F.when(F.col("_blank") == "", F.lit("empty line"))
+        .when(F.col("_n") != 5, F.lit("wrong field count"))
         .when(~parts[0].isin(LABELS), F.lit("bad label"))
         .when(~reduce(lambda a, b: a & b, digits), F.lit("non-integer value"))
         .when(~in_range, F.lit("value out of range"))
     )
-    return lines.select(
-        F.col(id_col).alias("line_id"), F.col(text_col).alias("line"),
-        F.when(F.size(fields) == 5, parts[0]).alias("label"),
-        *[F.when(F.size(fields) == 5, v).alias(name) for v, name in zip(values, TRIAL_FEATURES)],
+    return trimmed.select(
+        "line_id", "line",
+        F.when(F.col("_n") == 5, parts[0]).alias("label"),
+        *[F.when(F.col("_n") == 5, v).alias(name) for v, name in zip(values, TRIAL_FEATURES)],
         reason.alias("reason"),
     )
 
