@@ -31,6 +31,8 @@ Training rows never pass through the driver; only the list of class labels
 
 from __future__ import annotations
 
+import logging
+import time
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,9 +44,14 @@ from arbor.workspace import cut_lineage
 # Above this many rows a table of split tests or nodes is joined with a
 # shuffle instead of being broadcast.
 BROADCAST_ROW_LIMIT = 200_000
+# Levels with at most this many nodes are fetched to the driver and sent
+# back as a local table; larger ones are broadcast from the written files.
+LOCAL_TEST_ROWS = 2_000
 # Most class labels accepted; labels are collected to name the count columns.
 MAX_CLASSES = 1_000
 
+log = logging.getLogger(__name__)
+
 _TREE = "_tree"
 _NODE = "_node"
 _W = "_w"
@@ -240,17 +247,22 @@ def grow_exact_trees(
     levels = []
     depth = 0
     while True:
+        started = time.perf_counter()
         active = work.where(~F.col("_done"))
         level = cut_lineage(_level(active, features, classes, depth, max_depth), "tree-level")
+        written = time.perf_counter()
         levels.append(level.withColumn("depth", F.lit(depth)))
         tests = level.select(_TREE, _NODE, F.col("_fpos").cast("int").alias("_fpos"), "threshold")
-        fetched = tests.limit(broadcast_rows + 1).collect()
-        if len(fetched) <= broadcast_rows:
+        fetched = tests.limit(LOCAL_TEST_ROWS + 1).collect()
+        if len(fetched) <= LOCAL_TEST_ROWS:
+            n_nodes = len(fetched)
             n_splits = sum(1 for r in fetched if r["_fpos"] is not None)
             side = F.broadcast(spark.createDataFrame(fetched, test_schema))
         else:
-            n_splits = tests.where(F.col("_fpos").isNotNull()).count()
-            side = tests
+            sizes = tests.agg(F.count(F.lit(1)).alias("nodes"), F.count("_fpos").alias("splits")).collect()[0]
+            n_nodes, n_splits = sizes["nodes"], sizes["splits"]
+            side = F.broadcast(tests) if n_nodes <= broadcast_rows else tests
+        fetched_at = time.perf_counter()
         routed = work.join(side, [_TREE, _NODE], "left").select(
             _TREE, *features, "_label", _W, "_pw",
             F.when(F.col("_done") | F.col("_fpos").isNull(), F.col(_NODE)).otherwise(_step(features)).alias(_NODE),
@@ -259,11 +271,17 @@ def grow_exact_trees(
         # Finished training rows are no longer needed; finished probe rows
         # stay, carrying their leaf to the end.
         work = routed.where(~F.col("_done") | (F.col("_pw") > 0))
+        log.debug(
+            "depth %d: %d nodes, %d splits; stats %.2fs, fetch %.2fs",
+            depth, n_nodes, n_splits, written - started, fetched_at - written,
+        )
         if n_splits == 0:
             break
         depth += 1
         if depth % materialize_every == 0:
+            t0 = time.perf_counter()
             work = cut_lineage(work, "tree-rows")
+            log.debug("depth %d: rows written in %.2fs", depth, time.perf_counter() - t0)
 
     nodes = reduce(lambda a, b: a.unionByName(b), levels)
     names = count_column_names(classes)

@@ -88,3 +88,19 @@ def test_logreg_terms(spark, tiny):
     codes = passengers.string_index(spark, tiny).collect()
     k = {c: sum(1 for r in codes if r["column_name"] == c) for c in ["sex", "embarked"]}
     assert len(terms) == 1 + 1 + (k["sex"] - 1) + 4 + (k["embarked"] - 1)
+
+
+def test_passenger_logistic_is_maximum_likelihood(spark, sf001):
+    from pyspark.ml.functions import vector_to_array
+
+    split = passenger_models._prepared_split(spark, sf001)
+    train = split.where("train")
+    model = passenger_models._fit_logistic(train)
+    enc = model.transform(train).select(vector_to_array("features").alias("x"), "label").collect()
+    x = np.array([r["x"] for r in enc])
+    y = np.array([r["label"] for r in enc])
+    want = newton_logistic(x, y, iters=60)
+    lr = model.stages[-1]
+    got = np.concatenate([[lr.intercept], lr.coefficients.toArray()])
+    close = (np.abs(got - want) <= 0.01 * np.abs(want)) | (np.abs(got - want) <= 1e-3)
+    assert close.all(), list(zip(got, want))
