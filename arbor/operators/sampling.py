@@ -7,11 +7,11 @@ whole rows to a single task.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arbor.functions.hashing import side_of, unit_hash
+from arbor.workspace import cut_lineage
 
 # Rows per range bucket when ranking rows for contiguous folds.
 ROWS_PER_BUCKET = 500_000
@@ -46,35 +46,31 @@ def ranked(
 ) -> tuple[DataFrame, int]:
     """Add the 0-based position of each row in ``order_cols`` order.
 
-    A global ``row_number`` would pull every row into one task. Instead the
-    first order column is cut into ranges at approximate quantiles, each range
-    is counted, and a row's position is its range's offset plus its
-    ``row_number`` inside the range. Only the range bounds and counts reach the
+    A global ``row_number`` would pull every row into one task. Instead rows
+    are range-partitioned on all order columns plus a seeded salt (so even a
+    key repeated on a third of the rows is spread over many ranges), the
+    ranges are written once, counted, and a row's position is its range's
+    offset plus its ``row_number`` inside the range. Rows equal in every
+    order column are interchangeable, so the salt only decides which copy
+    takes which of their positions. Only the per-range counts reach the
     driver. Returns the ranked frame and the row count.
     """
     n = df.count() if total is None else total
-    lead = order_cols[0]
     buckets = max(1, min(MAX_BUCKETS, -(-n // rows_per_bucket)))
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = df.select(
-            F.percentile_approx(F.col(lead).cast("double"), probs, 10_000).alias("q")
-        ).collect()[0]["q"]
-        splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
-        keyed = df.withColumn("_lead", F.col(lead).cast("double"))
-        keyed = Bucketizer(splits=splits, inputCol="_lead", outputCol="_bucket", handleInvalid="keep").transform(keyed)
-        keyed = keyed.drop("_lead").withColumn("_bucket", F.col("_bucket").cast("int"))
-    else:
-        keyed = df.withColumn("_bucket", F.lit(0))
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    salted = df.withColumn("_salt", F.rand(seed=17))
+    spread = salted.repartitionByRange(buckets, *order_cols, "_salt").withColumn("_bucket", F.spark_partition_id())
+    spread = cut_lineage(spread, "ranked")
+    sizes = spread.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_bucket",
-        (F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
-    within = Window.partitionBy("_bucket").orderBy(*order_cols)
-    out = keyed.join(F.broadcast(offsets), "_bucket").withColumn(
+        F.coalesce(
+            F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    within = Window.partitionBy("_bucket").orderBy(*order_cols, "_salt")
+    out = spread.join(F.broadcast(offsets), "_bucket").withColumn(
         rank_col, (F.col("_offset") + F.row_number().over(within) - 1).cast("long")
-    ).drop("_bucket", "_offset")
+    ).drop("_bucket", "_offset", "_salt")
     return out, n
 
 

@@ -145,10 +145,18 @@ def candidate_gains(
 
 
 def _level(work: DataFrame, features: list[str], classes: list, depth: int, max_depth: int | None) -> DataFrame:
+    """Statistics and chosen test of every node at one depth.
+
+    Besides the node's class totals ``_N*``, a split node carries the class
+    counts of its true side ``_t*`` and, for each child, whether it is
+    already finished (pure, or at the depth limit), so that child's node row
+    follows from these counts without another pass over its rows.
+    """
     k = len(classes)
     cand = candidate_gains(work, features, "_label", classes, [_TREE, _NODE], weight=_W)
     best = F.struct(
-        F.round(F.col("gain"), 12).alias("rounded"), F.col("_fpos"), F.col("threshold"), F.col("gain")
+        F.round(F.col("gain"), 12).alias("rounded"), F.col("_fpos"), F.col("threshold"), F.col("gain"),
+        *[F.col(f"_T{i}").alias(f"_T{i}") for i in range(k)],
     )
     stats = cand.groupBy(_TREE, _NODE).agg(
         F.max(F.when(F.col("_candidate"), best)).alias("_best"),
@@ -157,15 +165,41 @@ def _level(work: DataFrame, features: list[str], classes: list, depth: int, max_
     can_split = F.col("_best").isNotNull() & (F.col("_best.rounded") > 0)
     if max_depth is not None and depth >= max_depth:
         can_split = F.lit(False)
+    t = [F.col(f"_best._T{i}") for i in range(k)]
+    f = [F.col(f"_N{i}") - F.col(f"_best._T{i}") for i in range(k)]
+    child_at_limit = F.lit(max_depth is not None and depth + 1 >= max_depth)
+
+    def finished(counts: list[Column]) -> Column:
+        occupied = reduce(lambda a, b: a + b, [F.when(c > 0, F.lit(1)).otherwise(F.lit(0)) for c in counts])
+        return F.when(can_split, (occupied <= 1) | child_at_limit)
+
     return stats.select(
         _TREE, _NODE,
         F.when(can_split, F.col("_best._fpos")).alias("_fpos"),
         F.when(can_split, F.col("_best.threshold")).alias("threshold"),
         F.when(can_split, F.col("_best.gain")).alias("gain"),
         *[F.col(f"_N{i}").cast("long").alias(f"_N{i}") for i in range(k)],
+        *[F.when(can_split, t[i]).cast("long").alias(f"_t{i}") for i in range(k)],
+        finished(t).alias("_tdone"),
+        finished(f).alias("_fdone"),
     )
 
 
+def _finished_children(level: DataFrame, k: int) -> DataFrame:
+    """Node rows of the children finished at routing time, one level down."""
+    kids = []
+    for side, done, counts in (
+        ("T", "_tdone", [F.col(f"_t{i}") for i in range(k)]),
+        ("F", "_fdone", [F.col(f"_N{i}") - F.col(f"_t{i}") for i in range(k)]),
+    ):
+        kids.append(level.where(F.col(done)).select(
+            _TREE, F.concat(F.col(_NODE), F.lit(side)).alias(_NODE),
+            F.lit(None).cast("int").alias("_fpos"), F.lit(None).cast("double").alias("threshold"),
+            F.lit(None).cast("double").alias("gain"), *[c.cast("long").alias(f"_N{i}") for i, c in enumerate(counts)],
+        ))
+    return kids[0].unionByName(kids[1])
+
+
 def _step(features: list[str]) -> Column:
     """The child path of a row at a split node; null at a leaf."""
     return F.when(
@@ -242,40 +276,51 @@ def grow_exact_trees(
     )
     work = cut_lineage(work, "tree-rows")
     spark = rows.sparkSession
-    test_schema = f"{_TREE} {work.schema[_TREE].dataType.simpleString()}, {_NODE} string, _fpos int, threshold double"
+    test_schema = (
+        f"{_TREE} {work.schema[_TREE].dataType.simpleString()}, {_NODE} string, _fpos int, threshold double, "
+        "_tdone boolean, _fdone boolean"
+    )
 
     levels = []
     depth = 0
     while True:
         started = time.perf_counter()
-        active = work.where(~F.col("_done"))
+        active = work.where(~F.col("_done") & (F.col(_W) > 0))
         level = cut_lineage(_level(active, features, classes, depth, max_depth), "tree-level")
         written = time.perf_counter()
-        levels.append(level.withColumn("depth", F.lit(depth)))
-        tests = level.select(_TREE, _NODE, F.col("_fpos").cast("int").alias("_fpos"), "threshold")
+        node_cols = [_TREE, _NODE, "_fpos", "threshold", "gain", *[f"_N{i}" for i in range(k)]]
+        levels.append(level.select(*node_cols).withColumn("depth", F.lit(depth)))
+        levels.append(_finished_children(level, k).withColumn("depth", F.lit(depth + 1)))
+        tests = level.select(_TREE, _NODE, F.col("_fpos").cast("int").alias("_fpos"), "threshold", "_tdone", "_fdone")
         fetched = tests.limit(LOCAL_TEST_ROWS + 1).collect()
         if len(fetched) <= LOCAL_TEST_ROWS:
             n_nodes = len(fetched)
             n_splits = sum(1 for r in fetched if r["_fpos"] is not None)
+            n_open = sum((not r["_tdone"]) + (not r["_fdone"]) for r in fetched if r["_fpos"] is not None)
             side = F.broadcast(spark.createDataFrame(fetched, test_schema))
         else:
-            sizes = tests.agg(F.count(F.lit(1)).alias("nodes"), F.count("_fpos").alias("splits")).collect()[0]
-            n_nodes, n_splits = sizes["nodes"], sizes["splits"]
+            sizes = tests.agg(
+                F.count(F.lit(1)).alias("nodes"), F.count("_fpos").alias("splits"),
+                F.sum(F.when(F.col("_fpos").isNotNull(), (~F.col("_tdone")).cast("int") + (~F.col("_fdone")).cast("int"))).alias("open"),
+            ).collect()[0]
+            n_nodes, n_splits, n_open = sizes["nodes"], sizes["splits"], sizes["open"] or 0
             side = F.broadcast(tests) if n_nodes <= broadcast_rows else tests
         fetched_at = time.perf_counter()
+        went_true = _value_at(features, F.col("_fpos")) >= F.col("threshold")
+        leaf_here = F.col("_done") | F.col("_fpos").isNull()
         routed = work.join(side, [_TREE, _NODE], "left").select(
             _TREE, *features, "_label", _W, "_pw",
-            F.when(F.col("_done") | F.col("_fpos").isNull(), F.col(_NODE)).otherwise(_step(features)).alias(_NODE),
-            (F.col("_done") | F.col("_fpos").isNull()).alias("_done"),
+            F.when(leaf_here, F.col(_NODE)).otherwise(_step(features)).alias(_NODE),
+            (leaf_here | F.when(went_true, F.col("_tdone")).otherwise(F.col("_fdone"))).alias("_done"),
         )
         # Finished training rows are no longer needed; finished probe rows
         # stay, carrying their leaf to the end.
         work = routed.where(~F.col("_done") | (F.col("_pw") > 0))
         log.debug(
-            "depth %d: %d nodes, %d splits; stats %.2fs, fetch %.2fs",
-            depth, n_nodes, n_splits, written - started, fetched_at - written,
+            "depth %d: %d nodes, %d splits, %d open children; stats %.2fs, fetch %.2fs",
+            depth, n_nodes, n_splits, n_open, written - started, fetched_at - written,
         )
-        if n_splits == 0:
+        if n_open == 0:
             break
         depth += 1
         if depth % materialize_every == 0:

@@ -66,3 +66,12 @@ def test_hash_split_is_stable(spark):
         assert side == ("train" if want < 0.7 else "test")
     share = sum(1 for _, s in a.values() if s == "train") / len(a)
     assert 0.65 < share < 0.75
+
+
+def test_folds_with_a_hot_key(spark):
+    # A third of the rows share one leading key; ranks must still be exact.
+    rows = [(7, i) for i in range(400)] + [(i, i) for i in range(800)]
+    df = spark.createDataFrame(rows, "a long, b long").repartition(4)
+    got = sorted((r["a"], r["b"], r["fold"]) for r in contiguous_folds(df, ["a", "b"], 12, rows_per_bucket=50).collect())
+    ordered = sorted(rows)
+    assert got == [(a, b, expected_fold(r, len(rows), 12)) for r, (a, b) in enumerate(ordered)]
