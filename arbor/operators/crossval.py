@@ -9,6 +9,8 @@ result is a per-fold confusion table from which every measure follows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,7 @@ def exact_tree_fold_confusion(
     reserve_last: bool = False,
     max_depth: int | None = None,
     rows_per_bucket: int | None = None,
+    trees_per_batch: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Cross-validate an exact tree over ``k`` contiguous folds of ``rows``.
 
@@ -44,6 +47,10 @@ def exact_tree_fold_confusion(
     chunk then only ever training data. Fold ``f`` is predicted by a tree grown
     on all other chunks.
 
+    The working set holds one copy of the distinct rows per tree; with
+    ``trees_per_batch`` the folds are grown that many at a time, bounding it
+    for data whose rows rarely repeat.
+
     Returns ``(confusion, sizes)``: ``fold, label, prediction, n`` over the
     test rows of every fold, and ``fold, n_train, n_test``.
     """
@@ -55,20 +62,25 @@ def exact_tree_fold_confusion(
     )
     counts = cut_lineage(counts)
     totals = counts.groupBy(*features, label).agg(F.sum("_c").alias("_total"))
-    per_tree = totals.select("*", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("tree"))
-    own = counts.withColumnRenamed("fold", "tree")
-    train = per_tree.join(own, ["tree", *features, label], "left").select(
-        "tree", *features, label, (F.col("_total") - F.coalesce(F.col("_c"), F.lit(0))).alias("_w")
-    ).where(F.col("_w") > 0)
-    probe = own.where(F.col("tree") < k)
-    nodes, routed = grow_exact_trees(
-        train, features, label, tree_col="tree", weight_col="_w", classes=classes, max_depth=max_depth,
-        probe=probe, probe_weight="_c",
-    )
-    scored = leaf_predictions(nodes, routed, tree_col="tree")
-    confusion = scored.groupBy(F.col("tree").alias("fold"), F.col(label).alias("label"), "prediction").agg(
-        F.sum("n").cast("long").alias("n")
-    )
+    batch = trees_per_batch or k
+    pieces = []
+    for first in range(0, k, batch):
+        last = min(k, first + batch) - 1
+        per_tree = totals.select("*", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("tree"))
+        own = counts.withColumnRenamed("fold", "tree")
+        train = per_tree.join(own, ["tree", *features, label], "left").select(
+            "tree", *features, label, (F.col("_total") - F.coalesce(F.col("_c"), F.lit(0))).alias("_w")
+        ).where(F.col("_w") > 0)
+        probe = own.where((F.col("tree") >= first) & (F.col("tree") <= last))
+        nodes, routed = grow_exact_trees(
+            train, features, label, tree_col="tree", weight_col="_w", classes=classes, max_depth=max_depth,
+            probe=probe, probe_weight="_c",
+        )
+        scored = leaf_predictions(nodes, routed, tree_col="tree")
+        pieces.append(scored.groupBy(F.col("tree").alias("fold"), F.col(label).alias("label"), "prediction").agg(
+            F.sum("n").cast("long").alias("n")
+        ))
+    confusion = reduce(lambda a, b: a.unionByName(b), pieces)
     total = counts.agg(F.sum("_c")).collect()[0][0]
     sizes = counts.where(F.col("fold") < k).groupBy("fold").agg(F.sum("_c").cast("long").alias("n_test")).select(
         F.col("fold").cast("int").alias("fold"), (F.lit(total) - F.col("n_test")).cast("long").alias("n_train"), "n_test"

@@ -183,3 +183,25 @@ def test_full_grid_tree_is_pure(spark):
     for r in nodes.collect():
         assert sorted([r["n_b"], r["n_l"], r["n_r"]])[:2] == [0, 0]
     assert nodes.agg(F.sum("n")).collect()[0][0] == 625
+
+
+def test_fold_batches_agree(spark):
+    from arbor.operators.crossval import exact_tree_fold_confusion
+
+    rows = random_rows(9, 140)
+    df = spark.createDataFrame(rows, "id long, a long, b long, c double, y string")
+    one, sizes = exact_tree_fold_confusion(df, FEATURES, "y", ["id"], 5, ["x", "y", "z"])
+    many, _ = exact_tree_fold_confusion(df, FEATURES, "y", ["id"], 5, ["x", "y", "z"], trees_per_batch=2)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+    # Fold 0 by hand: a tree on the other folds, scoring fold 0.
+    ordered = sorted(rows, key=lambda r: r["id"])
+    q, m = divmod(len(ordered), 5)
+    fold0 = ordered[: q + 1]
+    tree = brute_tree(ordered[q + 1:], FEATURES)
+    want = {}
+    for r in fold0:
+        pred = tree[brute_route(tree, r)][6]
+        want[(r["y"], pred)] = want.get((r["y"], pred), 0) + 1
+    got = {(r["label"], r["prediction"]): r["n"] for r in one.collect() if r["fold"] == 0}
+    assert got == want
+    assert {r["fold"]: r["n_test"] for r in sizes.collect()}[0] == q + 1
