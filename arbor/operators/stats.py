@@ -122,7 +122,7 @@ def quantile_cut_points(
     ).select("feature", (F.col("_i") + 1).cast("int").alias("p_index"), "threshold", F.col("n").cast("long").alias("n"))
 
 
-def approx_distinct(df: DataFrame, cols: list[str] | None = None, rsd: float = 0.02) -> DataFrame:
+def approx_distinct(df: DataFrame, cols: list[str] | None = None, rsd: float = 0.04) -> DataFrame:
     """Estimated distinct non-null values (HyperLogLog++, relative standard
     error ``rsd``) and the exact null count of each column, in one pass."""
     cols = cols or df.columns

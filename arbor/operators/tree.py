@@ -44,8 +44,9 @@ from arbor.workspace import cut_lineage
 # Above this many rows a table of split tests or nodes is joined with a
 # shuffle instead of being broadcast.
 BROADCAST_ROW_LIMIT = 200_000
-# Levels with at most this many nodes are fetched to the driver and sent
-# back as a local table; larger ones are broadcast from the written files.
+# Levels with at most this many nodes are collected to the driver and sent
+# back as a local table; larger ones are written and broadcast (or joined)
+# from the files.
 LOCAL_TEST_ROWS = 2_000
 # Most class labels accepted; labels are collected to name the count columns.
 MAX_CLASSES = 1_000
@@ -85,6 +86,24 @@ def _value_at(features: list[str], pos: Column) -> Column:
     return F.array(*[F.col(f).cast("double") for f in features])[pos]
 
 
+def _q(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_literal(value) -> str:
+    """A class label as a SQL literal."""
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _plus(terms: list[str]) -> str:
+    return "(" + " + ".join(terms) + ")"
+
+
 def candidate_gains(
     rows: DataFrame,
     features: list[str],
@@ -98,49 +117,52 @@ def candidate_gains(
     ``t`` ranges over the values observed in the group (on rows of positive
     weight); candidates whose false side would be empty are dropped. Returns
     one row per group and candidate: group columns, ``_fpos`` (feature
-    position), ``threshold``, ``n``, ``n_true``, ``n_false``, ``gain`` and the
-    per-class group totals ``_N0..``.
+    position), ``threshold``, ``n``, ``n_true``, ``n_false``, ``gain``, the
+    true-side class counts ``_T*`` and the group's class totals ``_N*``.
+
+    The generated expressions are passed as SQL expression text, one JVM
+    call per column, which keeps the driver-side cost of building each
+    level's plan small.
     """
-    w = F.col(weight) if weight else F.lit(1).cast("long")
-    cells = F.array(*[
-        F.struct(F.lit(i).alias("_fpos"), F.col(f).cast("double").alias("_value"))
-        for i, f in enumerate(features)
-    ])
-    long = rows.select(*group_cols, F.col(label).alias("_label"), w.alias(_W), F.inline(cells))
     k = len(classes)
+    groups = [_q(g) for g in group_cols]
+    cells = "inline(array(" + ", ".join(
+        f"named_struct('_fpos', {i}, '_value', CAST({_q(f)} AS DOUBLE))" for i, f in enumerate(features)
+    ) + "))"
+    w = _q(weight) if weight else "CAST(1 AS BIGINT)"
+    long = rows.selectExpr(*groups, f"{_q(label)} AS _label", f"{w} AS _w", cells)
     per_value = long.groupBy(*group_cols, "_fpos", "_value").agg(*[
-        F.sum(F.when(F.col("_label") == F.lit(c), F.col(_W)).otherwise(F.lit(0))).alias(f"_c{i}")
+        F.expr(f"sum(CASE WHEN _label = {_sql_literal(c)} THEN _w ELSE 0 END)").alias(f"_c{i}")
         for i, c in enumerate(classes)
     ])
     # The counts are small after map-side combining; hash them by group so the
     # window below and the caller's per-group aggregation need no shuffle.
     per_value = per_value.repartition(*group_cols)
-    part = Window.partitionBy(*group_cols, "_fpos")
-    running = part.orderBy(F.desc("_value")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tot = per_value.select(
-        *group_cols, "_fpos", "_value",
-        reduce(lambda a, b: a + b, [F.col(f"_c{i}") for i in range(k)]).alias("_here"),
-        *[F.sum(f"_c{i}").over(running).alias(f"_T{i}") for i in range(k)],
-        *[F.sum(f"_c{i}").over(part).alias(f"_N{i}") for i in range(k)],
+    part = "PARTITION BY " + ", ".join(groups + ["_fpos"])
+    running = f"{part} ORDER BY _value DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    tot = per_value.selectExpr(
+        *groups, "_fpos", "_value", _plus([f"_c{i}" for i in range(k)]) + " AS _here",
+        *[f"sum(_c{i}) OVER ({running}) AS _T{i}" for i in range(k)],
+        *[f"sum(_c{i}) OVER ({part}) AS _N{i}" for i in range(k)],
     )
-    n = reduce(lambda a, b: a + b, [F.col(f"_N{i}") for i in range(k)])
-    n_true = reduce(lambda a, b: a + b, [F.col(f"_T{i}") for i in range(k)])
-    tot = tot.withColumn("n", n).withColumn("n_true", n_true).withColumn("n_false", F.col("n") - F.col("n_true"))
-
-    def gini(counts: list[Column], size: Column) -> Column:
-        return F.lit(1.0) - reduce(
-            lambda a, b: a + b, [F.pow(F.try_divide(c.cast("double"), size.cast("double")), 2) for c in counts]
-        )
-
-    parent = gini([F.col(f"_N{i}") for i in range(k)], F.col("n"))
-    true_g = gini([F.col(f"_T{i}") for i in range(k)], F.col("n_true"))
-    false_g = gini([F.col(f"_N{i}") - F.col(f"_T{i}") for i in range(k)], F.col("n_false"))
-    share_t = F.try_divide(F.col("n_true").cast("double"), F.col("n").cast("double"))
-    share_f = F.try_divide(F.col("n_false").cast("double"), F.col("n").cast("double"))
-    gain = parent - share_t * true_g - share_f * false_g
-    valid = (F.col("_here") > 0) & (F.col("n_false") > 0)
-    return tot.withColumn("_candidate", valid).withColumn("gain", F.when(valid, gain)).withColumnRenamed(
-        "_value", "threshold"
+    n = _plus([f"_N{i}" for i in range(k)])
+    n_true = _plus([f"_T{i}" for i in range(k)])
+    n_false = f"({n} - {n_true})"
+
+    def gini(counts: list[str], size: str) -> str:
+        shares = [f"pow(try_divide(CAST({c} AS DOUBLE), CAST({size} AS DOUBLE)), 2)" for c in counts]
+        return f"(1.0 - {_plus(shares)})"
+
+    parent = gini([f"_N{i}" for i in range(k)], n)
+    true_g = gini([f"_T{i}" for i in range(k)], n_true)
+    false_g = gini([f"(_N{i} - _T{i})" for i in range(k)], n_false)
+    share_t = f"try_divide(CAST({n_true} AS DOUBLE), CAST({n} AS DOUBLE))"
+    share_f = f"try_divide(CAST({n_false} AS DOUBLE), CAST({n} AS DOUBLE))"
+    valid = f"(_here > 0 AND {n_false} > 0)"
+    return tot.selectExpr(
+        *groups, "_fpos", "_value AS threshold", *[f"_T{i}" for i in range(k)], *[f"_N{i}" for i in range(k)],
+        f"{n} AS n", f"{n_true} AS n_true", f"{n_false} AS n_false", f"{valid} AS _candidate",
+        f"CASE WHEN {valid} THEN {parent} - {share_t} * {true_g} - {share_f} * {false_g} END AS gain",
     )
 
 
@@ -154,48 +176,46 @@ def _level(work: DataFrame, features: list[str], classes: list, depth: int, max_
     """
     k = len(classes)
     cand = candidate_gains(work, features, "_label", classes, [_TREE, _NODE], weight=_W)
-    best = F.struct(
-        F.round(F.col("gain"), 12).alias("rounded"), F.col("_fpos"), F.col("threshold"), F.col("gain"),
-        *[F.col(f"_T{i}").alias(f"_T{i}") for i in range(k)],
-    )
+    best = "named_struct('rounded', round(gain, 12), '_fpos', _fpos, 'threshold', threshold, 'gain', gain, " + ", ".join(
+        f"'_T{i}', _T{i}" for i in range(k)
+    ) + ")"
     stats = cand.groupBy(_TREE, _NODE).agg(
-        F.max(F.when(F.col("_candidate"), best)).alias("_best"),
-        *[F.max(f"_N{i}").alias(f"_N{i}") for i in range(k)],
+        F.expr(f"max(CASE WHEN _candidate THEN {best} END)").alias("_best"),
+        *[F.expr(f"max(_N{i})").alias(f"_N{i}") for i in range(k)],
     )
-    can_split = F.col("_best").isNotNull() & (F.col("_best.rounded") > 0)
-    if max_depth is not None and depth >= max_depth:
-        can_split = F.lit(False)
-    t = [F.col(f"_best._T{i}") for i in range(k)]
-    f = [F.col(f"_N{i}") - F.col(f"_best._T{i}") for i in range(k)]
-    child_at_limit = F.lit(max_depth is not None and depth + 1 >= max_depth)
-
-    def finished(counts: list[Column]) -> Column:
-        occupied = reduce(lambda a, b: a + b, [F.when(c > 0, F.lit(1)).otherwise(F.lit(0)) for c in counts])
-        return F.when(can_split, (occupied <= 1) | child_at_limit)
-
-    return stats.select(
-        _TREE, _NODE,
-        F.when(can_split, F.col("_best._fpos")).alias("_fpos"),
-        F.when(can_split, F.col("_best.threshold")).alias("threshold"),
-        F.when(can_split, F.col("_best.gain")).alias("gain"),
-        *[F.col(f"_N{i}").cast("long").alias(f"_N{i}") for i in range(k)],
-        *[F.when(can_split, t[i]).cast("long").alias(f"_t{i}") for i in range(k)],
-        finished(t).alias("_tdone"),
-        finished(f).alias("_fdone"),
+    at_limit = max_depth is not None and depth >= max_depth
+    can_split = "false" if at_limit else "(_best IS NOT NULL AND _best.rounded > 0)"
+    child_at_limit = "true" if (max_depth is not None and depth + 1 >= max_depth) else "false"
+
+    def finished(counts: list[str]) -> str:
+        occupied = _plus([f"CASE WHEN {c} > 0 THEN 1 ELSE 0 END" for c in counts])
+        return f"CASE WHEN {can_split} THEN ({occupied} <= 1 OR {child_at_limit}) END"
+
+    t = [f"_best._T{i}" for i in range(k)]
+    f = [f"(_N{i} - _best._T{i})" for i in range(k)]
+    return stats.selectExpr(
+        _q(_TREE), _q(_NODE),
+        f"CASE WHEN {can_split} THEN _best._fpos END AS _fpos",
+        f"CASE WHEN {can_split} THEN _best.threshold END AS threshold",
+        f"CASE WHEN {can_split} THEN _best.gain END AS gain",
+        *[f"CAST(_N{i} AS BIGINT) AS _N{i}" for i in range(k)],
+        *[f"CAST(CASE WHEN {can_split} THEN {t[i]} END AS BIGINT) AS _t{i}" for i in range(k)],
+        f"{finished(t)} AS _tdone",
+        f"{finished(f)} AS _fdone",
     )
 
 
-def _finished_children(level: DataFrame, k: int) -> DataFrame:
+def _finished_children(level: DataFrame, k: int, depth: int) -> DataFrame:
     """Node rows of the children finished at routing time, one level down."""
     kids = []
     for side, done, counts in (
-        ("T", "_tdone", [F.col(f"_t{i}") for i in range(k)]),
-        ("F", "_fdone", [F.col(f"_N{i}") - F.col(f"_t{i}") for i in range(k)]),
+        ("T", "_tdone", [f"_t{i}" for i in range(k)]),
+        ("F", "_fdone", [f"(_N{i} - _t{i})" for i in range(k)]),
     ):
-        kids.append(level.where(F.col(done)).select(
-            _TREE, F.concat(F.col(_NODE), F.lit(side)).alias(_NODE),
-            F.lit(None).cast("int").alias("_fpos"), F.lit(None).cast("double").alias("threshold"),
-            F.lit(None).cast("double").alias("gain"), *[c.cast("long").alias(f"_N{i}") for i, c in enumerate(counts)],
+        kids.append(level.where(F.col(done)).selectExpr(
+            _q(_TREE), f"concat({_q(_NODE)}, '{side}') AS {_q(_NODE)}",
+            "CAST(NULL AS INT) AS _fpos", "CAST(NULL AS DOUBLE) AS threshold", "CAST(NULL AS DOUBLE) AS gain",
+            *[f"CAST({c} AS BIGINT) AS _N{i}" for i, c in enumerate(counts)], f"{depth} AS depth",
         ))
     return kids[0].unionByName(kids[1])
 
@@ -244,9 +264,11 @@ def grow_exact_trees(
     feature and label columns, ``n`` (the probe weight, 1 by default) and the
     reached ``leaf``. Probe rows may hold nulls, which go to the false side.
 
-    Level statistics are written every level; routed rows (a map-only
-    broadcast join per level) are written every ``materialize_every`` levels,
-    which bounds both the lineage and the recomputation after a failure.
+    Small levels (at most ``LOCAL_TEST_ROWS`` nodes) are collected and sent
+    back as local tables, larger ones are written; routed rows (a map-only
+    broadcast join per level) are written every ``materialize_every``
+    levels, which bounds both the lineage and the recomputation after a
+    failure.
     """
     if classes is None:
         classes = class_labels(rows, label)
@@ -276,28 +298,35 @@ def grow_exact_trees(
     )
     work = cut_lineage(work, "tree-rows")
     spark = rows.sparkSession
-    test_schema = (
-        f"{_TREE} {work.schema[_TREE].dataType.simpleString()}, {_NODE} string, _fpos int, threshold double, "
-        "_tdone boolean, _fdone boolean"
-    )
 
     levels = []
     depth = 0
+    expected_nodes = None
     while True:
         started = time.perf_counter()
         active = work.where(~F.col("_done") & (F.col(_W) > 0))
-        level = cut_lineage(_level(active, features, classes, depth, max_depth), "tree-level")
+        stats = _level(active, features, classes, depth, max_depth)
+        fetched = None
+        if expected_nodes is None or expected_nodes <= LOCAL_TEST_ROWS:
+            # A small level comes straight to the driver (at most
+            # LOCAL_TEST_ROWS + 1 rows) and goes back as a local table.
+            fetched = stats.limit(LOCAL_TEST_ROWS + 1).collect()
+            if len(fetched) > LOCAL_TEST_ROWS:
+                fetched = None
+        if fetched is not None:
+            level = spark.createDataFrame(fetched, stats.schema)
+        else:
+            level = cut_lineage(stats, "tree-level")
         written = time.perf_counter()
         node_cols = [_TREE, _NODE, "_fpos", "threshold", "gain", *[f"_N{i}" for i in range(k)]]
-        levels.append(level.select(*node_cols).withColumn("depth", F.lit(depth)))
-        levels.append(_finished_children(level, k).withColumn("depth", F.lit(depth + 1)))
+        levels.append(level.select(*node_cols, F.lit(depth).alias("depth")))
+        levels.append(_finished_children(level, k, depth + 1))
         tests = level.select(_TREE, _NODE, F.col("_fpos").cast("int").alias("_fpos"), "threshold", "_tdone", "_fdone")
-        fetched = tests.limit(LOCAL_TEST_ROWS + 1).collect()
-        if len(fetched) <= LOCAL_TEST_ROWS:
+        if fetched is not None:
             n_nodes = len(fetched)
             n_splits = sum(1 for r in fetched if r["_fpos"] is not None)
             n_open = sum((not r["_tdone"]) + (not r["_fdone"]) for r in fetched if r["_fpos"] is not None)
-            side = F.broadcast(spark.createDataFrame(fetched, test_schema))
+            side = F.broadcast(tests)
         else:
             sizes = tests.agg(
                 F.count(F.lit(1)).alias("nodes"), F.count("_fpos").alias("splits"),
@@ -305,13 +334,15 @@ def grow_exact_trees(
             ).collect()[0]
             n_nodes, n_splits, n_open = sizes["nodes"], sizes["splits"], sizes["open"] or 0
             side = F.broadcast(tests) if n_nodes <= broadcast_rows else tests
+        expected_nodes = n_open
         fetched_at = time.perf_counter()
-        went_true = _value_at(features, F.col("_fpos")) >= F.col("threshold")
-        leaf_here = F.col("_done") | F.col("_fpos").isNull()
-        routed = work.join(side, [_TREE, _NODE], "left").select(
-            _TREE, *features, "_label", _W, "_pw",
-            F.when(leaf_here, F.col(_NODE)).otherwise(_step(features)).alias(_NODE),
-            (leaf_here | F.when(went_true, F.col("_tdone")).otherwise(F.col("_fdone"))).alias("_done"),
+        value = "array(" + ", ".join(f"CAST({_q(f)} AS DOUBLE)" for f in features) + ")[_fpos]"
+        leaf_here = "(_done OR _fpos IS NULL)"
+        routed = work.join(side, [_TREE, _NODE], "left").selectExpr(
+            _q(_TREE), *[_q(f) for f in features], "_label", _q(_W), "_pw",
+            f"CASE WHEN {leaf_here} THEN {_q(_NODE)} "
+            f"ELSE concat({_q(_NODE)}, CASE WHEN {value} >= threshold THEN 'T' ELSE 'F' END) END AS {_q(_NODE)}",
+            f"({leaf_here} OR CASE WHEN {value} >= threshold THEN _tdone ELSE _fdone END) AS _done",
         )
         # Finished training rows are no longer needed; finished probe rows
         # stay, carrying their leaf to the end.
