@@ -7,6 +7,7 @@ and returned as DataFrames.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -64,38 +65,62 @@ def correlation_matrix(df: DataFrame, cols: list[str], with_counts: bool = True)
     """Pearson correlation of every ordered pair of ``cols``.
 
     Pairwise complete: a pair uses the rows where both values are non-null
-    and not NaN. ``r = covar_pop / (stddev_pop * stddev_pop)`` over those rows,
-    null when fewer than two rows or either side is constant. One aggregation
-    computes every pair; the symmetric half is mirrored, so ``r(a, b)`` equals
-    ``r(b, a)`` exactly and the diagonal is exactly 1 where defined.
+    and not NaN. ``r`` is the population covariance over the product of the
+    population standard deviations on those rows; null when fewer than two
+    rows or either side is constant.
+
+    Each row is unpivoted to one ``(pair, x, y)`` row per column pair, so the
+    aggregations stay narrow (and code-generated) however many columns there
+    are. Two scans of plain sums: the first gives each pair's count, sums,
+    minima and maxima, the second the centred cross and square sums around
+    the pair means. Centring keeps the result exact to rounding even for
+    large values, constancy is decided exactly by min = max, and the
+    symmetric half is mirrored so ``r(a, b)`` equals ``r(b, a)`` and the
+    diagonal is exactly 1 where defined. Only per-pair sums (a few numbers
+    per pair) reach the driver.
     """
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
+    spark = df.sparkSession
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+
+    def unpivoted(centre: dict | None) -> DataFrame:
+        cells = []
+        for j, (a, b) in enumerate(pairs):
             both = _usable(df, a) & _usable(df, b)
             xa = F.when(both, F.col(a).cast("double"))
             xb = F.when(both, F.col(b).cast("double"))
-            tag = f"{i}_{cols.index(b)}"
-            aggs += [
-                F.count(xa).alias(f"n_{tag}"),
-                F.covar_pop(xa, xb).alias(f"c_{tag}"),
-                F.stddev_pop(xa).alias(f"sa_{tag}"),
-                F.stddev_pop(xb).alias(f"sb_{tag}"),
-            ]
-            pairs.append((a, b, tag))
-    row = df.agg(*aggs)
-    cells = []
-    for a, b, tag in pairs:
-        n = F.col(f"n_{tag}")
-        den = F.col(f"sa_{tag}") * F.col(f"sb_{tag}")
-        valid = (n >= 2) & (F.col(f"sa_{tag}") > 0) & (F.col(f"sb_{tag}") > 0)
-        r = F.when(valid, F.lit(1.0) if a == b else F.try_divide(F.col(f"c_{tag}"), den))
+            if centre is not None:
+                xa, xb = xa - F.lit(centre[j][0]), xb - F.lit(centre[j][1])
+            cells.append(F.struct(F.lit(j).alias("_j"), xa.alias("_x"), xb.alias("_y")))
+        return df.select(F.inline(F.array(*cells)))
+
+    first = {
+        r["_j"]: r for r in unpivoted(None).groupBy("_j").agg(
+            F.count("_x").alias("n"), F.sum("_x").alias("sx"), F.sum("_y").alias("sy"),
+            F.min("_x").alias("lo_x"), F.max("_x").alias("hi_x"), F.min("_y").alias("lo_y"), F.max("_y").alias("hi_y"),
+        ).collect()
+    }
+    centre = {j: ((r["sx"] / r["n"], r["sy"] / r["n"]) if r["n"] else (0.0, 0.0)) for j, r in first.items()}
+    second = {
+        r["_j"]: r for r in unpivoted(centre).groupBy("_j").agg(
+            F.sum(F.col("_x") * F.col("_y")).alias("sxy"), F.sum(F.col("_x") * F.col("_x")).alias("sxx"),
+            F.sum(F.col("_y") * F.col("_y")).alias("syy"),
+        ).collect()
+    }
+    rows = []
+    for j, (a, b) in enumerate(pairs):
+        one, two = first[j], second[j]
+        n = one["n"]
+        defined = n >= 2 and one["lo_x"] != one["hi_x"] and one["lo_y"] != one["hi_y"]
+        if not defined:
+            r = None
+        elif a == b:
+            r = 1.0
+        else:
+            r = max(-1.0, min(1.0, two["sxy"] / math.sqrt(two["sxx"] * two["syy"])))
+        rows.append((a, b, n, r))
         if a != b:
-            r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
-        for x, y in ((a, b), (b, a)) if a != b else ((a, b),):
-            cells.append(F.struct(F.lit(x).alias("col_a"), F.lit(y).alias("col_b"), n.cast("long").alias("n"), r.alias("r")))
-    out = row.select(F.inline(F.array(*cells)))
+            rows.append((b, a, n, r))
+    out = spark.createDataFrame(rows, "col_a string, col_b string, n bigint, r double")
     return out if with_counts else out.drop("n")
 
 

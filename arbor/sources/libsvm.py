@@ -18,7 +18,9 @@ NUM_FEATURES = 4096
 _NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 # The accepted label spellings.
 _LABELS = ["0", "1", "0.0", "1.0"]
-_LINE = r"^(0|1|0\.0|1\.0)( +[0-9]+:" + _NUMBER + r")*$"
+# Indices of up to nine digits always fit an int; longer ones are out of
+# range, so such lines are malformed before any cast.
+_LINE = r"^(0|1|0\.0|1\.0)( +[0-9]{1,9}:" + _NUMBER + r")*$"
 
 
 def parse_sparse_lines(
@@ -34,12 +36,16 @@ def parse_sparse_lines(
     lambda runs.
     """
     rtrimmed = F.rtrim(F.col(text_col))
-    base = lines.select(
-        F.col(id_col).alias("example_id"), F.col(text_col).alias("line"), rtrimmed.alias("text"),
+    # The parsed arrays come out of a generator, so a later filter on the
+    # result stops there instead of being rewritten into copies of the parse.
+    cells = F.array(F.struct(
+        rtrimmed.alias("text"),
         F.substring_index(rtrimmed, " ", 1).alias("_label"),
-        F.regexp_extract_all(rtrimmed, F.lit(r" +([0-9]+):"), 1).try_cast("array<int>").alias("indices"),
+        F.when(rtrimmed.rlike(_LINE), F.regexp_extract_all(rtrimmed, F.lit(r" +([0-9]+):"), 1).cast("array<int>"))
+        .alias("indices"),
         F.regexp_extract_all(rtrimmed, F.lit(r":([^ ]+)"), 1).try_cast("array<double>").alias("values"),
-    )
+    ))
+    base = lines.select(F.col(id_col).alias("example_id"), F.col(text_col).alias("line"), F.inline(cells))
     text, label_tok, idx, vals = F.col("text"), F.col("_label"), F.col("indices"), F.col("values")
     empty = F.size(idx) == 0
     in_range = empty | ((F.array_min(idx) >= 1) & (F.array_max(idx) <= num_features))
@@ -48,7 +54,6 @@ def parse_sparse_lines(
     reason = (
         F.when(skipped, F.lit(None))
         .when(~label_tok.isin(_LABELS), F.lit("bad label"))
-        .when(~text.rlike(_LINE), F.lit("bad pair"))
         .when(idx.isNull() | vals.isNull(), F.lit("bad pair"))
         .when(~in_range, F.lit("index out of range"))
         .when(~ascending, F.lit("indices not strictly ascending"))

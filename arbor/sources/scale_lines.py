@@ -27,17 +27,20 @@ def parse_scale_lines(lines: DataFrame, id_col: str = "line_id", text_col: str =
     right_weight, right_distance, reason``.
     """
     stripped = F.regexp_replace(F.col(text_col), "\r$", "")
-    split = lines.select(
-        F.col(id_col).alias("line_id"), F.col(text_col).alias("line"),
-        F.trim(stripped).alias("_blank"), F.split(stripped, ",", -1).alias("_fields"),
-    )
-    fields = F.col("_fields")
-    trimmed = split.select(
-        "line_id", "line", "_blank", F.size(fields).alias("_n"), *[F.trim(F.get(fields, i)).alias(f"_p{i}") for i in range(5)]
-    )
+    fields = F.split(stripped, ",", -1)
+    # The fields come out of a generator, so a later filter on the result
+    # stops there instead of being rewritten into many copies of the split.
+    cells = F.array(F.struct(
+        F.trim(stripped).alias("_blank"), F.size(fields).alias("_n"),
+        *[F.trim(F.get(fields, i)).alias(f"_p{i}") for i in range(5)],
+    ))
+    trimmed = lines.select(F.col(id_col).alias("line_id"), F.col(text_col).alias("line"), F.inline(cells))
     parts = [F.col(f"_p{i}") for i in range(5)]
+    # At most nine digits always fit an int, so the guarded cast cannot fail;
+    # longer digit strings are out of range anyway.
     digits = [p.rlike("^[0-9]+$") for p in parts[1:]]
-    values = [F.when(d, p.try_cast("int")) for d, p in zip(digits, parts[1:])]
+    short = [p.rlike("^[0-9]{1,9}$") for p in parts[1:]]
+    values = [F.when(d, p.cast("int")) for d, p in zip(short, parts[1:])]
     in_range = reduce(lambda a, b: a & b, [F.coalesce(v.between(1, 5), F.lit(False)) for v in values])
     reason = (
         F.when(F.col("_blank") == "", F.lit("empty line"))
