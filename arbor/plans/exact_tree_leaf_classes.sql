@@ -1,0 +1,723 @@
+-- Class counts and truncated percentages of every leaf of the exact tree.
+WITH train AS MATERIALIZED (
+    SELECT CAST(left_weight AS DOUBLE) AS left_weight, CAST(left_distance AS DOUBLE) AS left_distance, CAST(right_weight AS DOUBLE) AS right_weight, CAST(right_distance AS DOUBLE) AS right_distance, label
+    FROM scale_trials
+    WHERE left_weight IS NOT NULL AND left_distance IS NOT NULL AND right_weight IS NOT NULL AND right_distance IS NOT NULL
+      AND CAST('0x' || substr(md5('12345:' || CAST(trial_id AS VARCHAR)), 1, 8) AS BIGINT) / 4294967296.0 < 0.7
+), rows0 AS MATERIALIZED (
+    SELECT '' AS node, * FROM train
+)
+, stats0 AS MATERIALIZED (
+    SELECT node, count(*) AS n,
+           count(*) FILTER (WHERE label = 'B') AS n_b, count(*) FILTER (WHERE label = 'L') AS n_l,
+           count(*) FILTER (WHERE label = 'R') AS n_r
+    FROM rows0 GROUP BY node
+)
+, long0 AS MATERIALIZED (
+    SELECT * FROM (SELECT node, 0 AS fpos, 'left_weight' AS feature, left_weight AS v, label FROM rows0
+        UNION ALL SELECT node, 1 AS fpos, 'left_distance' AS feature, left_distance AS v, label FROM rows0
+        UNION ALL SELECT node, 2 AS fpos, 'right_weight' AS feature, right_weight AS v, label FROM rows0
+        UNION ALL SELECT node, 3 AS fpos, 'right_distance' AS feature, right_distance AS v, label FROM rows0) x
+), cand0 AS (
+    SELECT DISTINCT node, fpos, feature, v AS t FROM long0
+), sides0 AS (
+    SELECT c.node, c.fpos, c.feature, c.t,
+           count(*) FILTER (WHERE l.v >= c.t) AS nt,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'B') AS tb,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'L') AS tl,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'R') AS tr
+    FROM cand0 c JOIN long0 l ON l.node = c.node AND l.fpos = c.fpos
+    GROUP BY ALL
+), gains0 AS (
+    SELECT s.node, s.fpos, s.feature, s.t,
+           (1 - ((st.n_b / st.n) ^ 2 + (st.n_l / st.n) ^ 2 + (st.n_r / st.n) ^ 2))
+           - (s.nt / st.n) * (1 - ((s.tb / s.nt) ^ 2 + (s.tl / s.nt) ^ 2 + (s.tr / s.nt) ^ 2))
+           - ((st.n - s.nt) / st.n) * (1 - (((st.n_b - s.tb) / (st.n - s.nt)) ^ 2 + ((st.n_l - s.tl) / (st.n - s.nt)) ^ 2
+                                           + ((st.n_r - s.tr) / (st.n - s.nt)) ^ 2)) AS gain
+    FROM sides0 s JOIN stats0 st ON st.node = s.node
+    WHERE s.nt > 0 AND s.nt < st.n
+), best0 AS MATERIALIZED (
+    SELECT node, fpos, feature, t, gain FROM (
+        SELECT *, row_number() OVER (PARTITION BY node ORDER BY round(gain, 12) DESC, fpos DESC, t DESC) AS k FROM gains0
+    ) x WHERE k = 1 AND round(gain, 12) > 0
+), rows1 AS MATERIALIZED (
+    SELECT r.node || CASE WHEN (CASE b.fpos WHEN 0 THEN r.left_weight WHEN 1 THEN r.left_distance WHEN 2 THEN r.right_weight WHEN 3 THEN r.right_distance END) >= b.t THEN 'T' ELSE 'F' END AS node,
+           r.left_weight, r.left_distance, r.right_weight, r.right_distance, r.label
+    FROM rows0 r JOIN best0 b ON b.node = r.node
+)
+, stats1 AS MATERIALIZED (
+    SELECT node, count(*) AS n,
+           count(*) FILTER (WHERE label = 'B') AS n_b, count(*) FILTER (WHERE label = 'L') AS n_l,
+           count(*) FILTER (WHERE label = 'R') AS n_r
+    FROM rows1 GROUP BY node
+)
+, long1 AS MATERIALIZED (
+    SELECT * FROM (SELECT node, 0 AS fpos, 'left_weight' AS feature, left_weight AS v, label FROM rows1
+        UNION ALL SELECT node, 1 AS fpos, 'left_distance' AS feature, left_distance AS v, label FROM rows1
+        UNION ALL SELECT node, 2 AS fpos, 'right_weight' AS feature, right_weight AS v, label FROM rows1
+        UNION ALL SELECT node, 3 AS fpos, 'right_distance' AS feature, right_distance AS v, label FROM rows1) x
+), cand1 AS (
+    SELECT DISTINCT node, fpos, feature, v AS t FROM long1
+), sides1 AS (
+    SELECT c.node, c.fpos, c.feature, c.t,
+           count(*) FILTER (WHERE l.v >= c.t) AS nt,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'B') AS tb,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'L') AS tl,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'R') AS tr
+    FROM cand1 c JOIN long1 l ON l.node = c.node AND l.fpos = c.fpos
+    GROUP BY ALL
+), gains1 AS (
+    SELECT s.node, s.fpos, s.feature, s.t,
+           (1 - ((st.n_b / st.n) ^ 2 + (st.n_l / st.n) ^ 2 + (st.n_r / st.n) ^ 2))
+           - (s.nt / st.n) * (1 - ((s.tb / s.nt) ^ 2 + (s.tl / s.nt) ^ 2 + (s.tr / s.nt) ^ 2))
+           - ((st.n - s.nt) / st.n) * (1 - (((st.n_b - s.tb) / (st.n - s.nt)) ^ 2 + ((st.n_l - s.tl) / (st.n - s.nt)) ^ 2
+                                           + ((st.n_r - s.tr) / (st.n - s.nt)) ^ 2)) AS gain
+    FROM sides1 s JOIN stats1 st ON st.node = s.node
+    WHERE s.nt > 0 AND s.nt < st.n
+), best1 AS MATERIALIZED (
+    SELECT node, fpos, feature, t, gain FROM (
+        SELECT *, row_number() OVER (PARTITION BY node ORDER BY round(gain, 12) DESC, fpos DESC, t DESC) AS k FROM gains1
+    ) x WHERE k = 1 AND round(gain, 12) > 0
+), rows2 AS MATERIALIZED (
+    SELECT r.node || CASE WHEN (CASE b.fpos WHEN 0 THEN r.left_weight WHEN 1 THEN r.left_distance WHEN 2 THEN r.right_weight WHEN 3 THEN r.right_distance END) >= b.t THEN 'T' ELSE 'F' END AS node,
+           r.left_weight, r.left_distance, r.right_weight, r.right_distance, r.label
+    FROM rows1 r JOIN best1 b ON b.node = r.node
+)
+, stats2 AS MATERIALIZED (
+    SELECT node, count(*) AS n,
+           count(*) FILTER (WHERE label = 'B') AS n_b, count(*) FILTER (WHERE label = 'L') AS n_l,
+           count(*) FILTER (WHERE label = 'R') AS n_r
+    FROM rows2 GROUP BY node
+)
+, long2 AS MATERIALIZED (
+    SELECT * FROM (SELECT node, 0 AS fpos, 'left_weight' AS feature, left_weight AS v, label FROM rows2
+        UNION ALL SELECT node, 1 AS fpos, 'left_distance' AS feature, left_distance AS v, label FROM rows2
+        UNION ALL SELECT node, 2 AS fpos, 'right_weight' AS feature, right_weight AS v, label FROM rows2
+        UNION ALL SELECT node, 3 AS fpos, 'right_distance' AS feature, right_distance AS v, label FROM rows2) x
+), cand2 AS (
+    SELECT DISTINCT node, fpos, feature, v AS t FROM long2
+), sides2 AS (
+    SELECT c.node, c.fpos, c.feature, c.t,
+           count(*) FILTER (WHERE l.v >= c.t) AS nt,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'B') AS tb,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'L') AS tl,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'R') AS tr
+    FROM cand2 c JOIN long2 l ON l.node = c.node AND l.fpos = c.fpos
+    GROUP BY ALL
+), gains2 AS (
+    SELECT s.node, s.fpos, s.feature, s.t,
+           (1 - ((st.n_b / st.n) ^ 2 + (st.n_l / st.n) ^ 2 + (st.n_r / st.n) ^ 2))
+           - (s.nt / st.n) * (1 - ((s.tb / s.nt) ^ 2 + (s.tl / s.nt) ^ 2 + (s.tr / s.nt) ^ 2))
+           - ((st.n - s.nt) / st.n) * (1 - (((st.n_b - s.tb) / (st.n - s.nt)) ^ 2 + ((st.n_l - s.tl) / (st.n - s.nt)) ^ 2
+                                           + ((st.n_r - s.tr) / (st.n - s.nt)) ^ 2)) AS gain
+    FROM sides2 s JOIN stats2 st ON st.node = s.node
+    WHERE s.nt > 0 AND s.nt < st.n
+), best2 AS MATERIALIZED (
+    SELECT node, fpos, feature, t, gain FROM (
+        SELECT *, row_number() OVER (PARTITION BY node ORDER BY round(gain, 12) DESC, fpos DESC, t DESC) AS k FROM gains2
+    ) x WHERE k = 1 AND round(gain, 12) > 0
+), rows3 AS MATERIALIZED (
+    SELECT r.node || CASE WHEN (CASE b.fpos WHEN 0 THEN r.left_weight WHEN 1 THEN r.left_distance WHEN 2 THEN r.right_weight WHEN 3 THEN r.right_distance END) >= b.t THEN 'T' ELSE 'F' END AS node,
+           r.left_weight, r.left_distance, r.right_weight, r.right_distance, r.label
+    FROM rows2 r JOIN best2 b ON b.node = r.node
+)
+, stats3 AS MATERIALIZED (
+    SELECT node, count(*) AS n,
+           count(*) FILTER (WHERE label = 'B') AS n_b, count(*) FILTER (WHERE label = 'L') AS n_l,
+           count(*) FILTER (WHERE label = 'R') AS n_r
+    FROM rows3 GROUP BY node
+)
+, long3 AS MATERIALIZED (
+    SELECT * FROM (SELECT node, 0 AS fpos, 'left_weight' AS feature, left_weight AS v, label FROM rows3
+        UNION ALL SELECT node, 1 AS fpos, 'left_distance' AS feature, left_distance AS v, label FROM rows3
+        UNION ALL SELECT node, 2 AS fpos, 'right_weight' AS feature, right_weight AS v, label FROM rows3
+        UNION ALL SELECT node, 3 AS fpos, 'right_distance' AS feature, right_distance AS v, label FROM rows3) x
+), cand3 AS (
+    SELECT DISTINCT node, fpos, feature, v AS t FROM long3
+), sides3 AS (
+    SELECT c.node, c.fpos, c.feature, c.t,
+           count(*) FILTER (WHERE l.v >= c.t) AS nt,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'B') AS tb,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'L') AS tl,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'R') AS tr
+    FROM cand3 c JOIN long3 l ON l.node = c.node AND l.fpos = c.fpos
+    GROUP BY ALL
+), gains3 AS (
+    SELECT s.node, s.fpos, s.feature, s.t,
+           (1 - ((st.n_b / st.n) ^ 2 + (st.n_l / st.n) ^ 2 + (st.n_r / st.n) ^ 2))
+           - (s.nt / st.n) * (1 - ((s.tb / s.nt) ^ 2 + (s.tl / s.nt) ^ 2 + (s.tr / s.nt) ^ 2))
+           - ((st.n - s.nt) / st.n) * (1 - (((st.n_b - s.tb) / (st.n - s.nt)) ^ 2 + ((st.n_l - s.tl) / (st.n - s.nt)) ^ 2
+                                           + ((st.n_r - s.tr) / (st.n - s.nt)) ^ 2)) AS gain
+    FROM sides3 s JOIN stats3 st ON st.node = s.node
+    WHERE s.nt > 0 AND s.nt < st.n
+), best3 AS MATERIALIZED (
+    SELECT node, fpos, feature, t, gain FROM (
+        SELECT *, row_number() OVER (PARTITION BY node ORDER BY round(gain, 12) DESC, fpos DESC, t DESC) AS k FROM gains3
+    ) x WHERE k = 1 AND round(gain, 12) > 0
+), rows4 AS MATERIALIZED (
+    SELECT r.node || CASE WHEN (CASE b.fpos WHEN 0 THEN r.left_weight WHEN 1 THEN r.left_distance WHEN 2 THEN r.right_weight WHEN 3 THEN r.right_distance END) >= b.t THEN 'T' ELSE 'F' END AS node,
+           r.left_weight, r.left_distance, r.right_weight, r.right_distance, r.label
+    FROM rows3 r JOIN best3 b ON b.node = r.node
+)
+, stats4 AS MATERIALIZED (
+    SELECT node, count(*) AS n,
+           count(*) FILTER (WHERE label = 'B') AS n_b, count(*) FILTER (WHERE label = 'L') AS n_l,
+           count(*) FILTER (WHERE label = 'R') AS n_r
+    FROM rows4 GROUP BY node
+)
+, long4 AS MATERIALIZED (
+    SELECT * FROM (SELECT node, 0 AS fpos, 'left_weight' AS feature, left_weight AS v, label FROM rows4
+        UNION ALL SELECT node, 1 AS fpos, 'left_distance' AS feature, left_distance AS v, label FROM rows4
+        UNION ALL SELECT node, 2 AS fpos, 'right_weight' AS feature, right_weight AS v, label FROM rows4
+        UNION ALL SELECT node, 3 AS fpos, 'right_distance' AS feature, right_distance AS v, label FROM rows4) x
+), cand4 AS (
+    SELECT DISTINCT node, fpos, feature, v AS t FROM long4
+), sides4 AS (
+    SELECT c.node, c.fpos, c.feature, c.t,
+           count(*) FILTER (WHERE l.v >= c.t) AS nt,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'B') AS tb,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'L') AS tl,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'R') AS tr
+    FROM cand4 c JOIN long4 l ON l.node = c.node AND l.fpos = c.fpos
+    GROUP BY ALL
+), gains4 AS (
+    SELECT s.node, s.fpos, s.feature, s.t,
+           (1 - ((st.n_b / st.n) ^ 2 + (st.n_l / st.n) ^ 2 + (st.n_r / st.n) ^ 2))
+           - (s.nt / st.n) * (1 - ((s.tb / s.nt) ^ 2 + (s.tl / s.nt) ^ 2 + (s.tr / s.nt) ^ 2))
+           - ((st.n - s.nt) / st.n) * (1 - (((st.n_b - s.tb) / (st.n - s.nt)) ^ 2 + ((st.n_l - s.tl) / (st.n - s.nt)) ^ 2
+                                           + ((st.n_r - s.tr) / (st.n - s.nt)) ^ 2)) AS gain
+    FROM sides4 s JOIN stats4 st ON st.node = s.node
+    WHERE s.nt > 0 AND s.nt < st.n
+), best4 AS MATERIALIZED (
+    SELECT node, fpos, feature, t, gain FROM (
+        SELECT *, row_number() OVER (PARTITION BY node ORDER BY round(gain, 12) DESC, fpos DESC, t DESC) AS k FROM gains4
+    ) x WHERE k = 1 AND round(gain, 12) > 0
+), rows5 AS MATERIALIZED (
+    SELECT r.node || CASE WHEN (CASE b.fpos WHEN 0 THEN r.left_weight WHEN 1 THEN r.left_distance WHEN 2 THEN r.right_weight WHEN 3 THEN r.right_distance END) >= b.t THEN 'T' ELSE 'F' END AS node,
+           r.left_weight, r.left_distance, r.right_weight, r.right_distance, r.label
+    FROM rows4 r JOIN best4 b ON b.node = r.node
+)
+, stats5 AS MATERIALIZED (
+    SELECT node, count(*) AS n,
+           count(*) FILTER (WHERE label = 'B') AS n_b, count(*) FILTER (WHERE label = 'L') AS n_l,
+           count(*) FILTER (WHERE label = 'R') AS n_r
+    FROM rows5 GROUP BY node
+)
+, long5 AS MATERIALIZED (
+    SELECT * FROM (SELECT node, 0 AS fpos, 'left_weight' AS feature, left_weight AS v, label FROM rows5
+        UNION ALL SELECT node, 1 AS fpos, 'left_distance' AS feature, left_distance AS v, label FROM rows5
+        UNION ALL SELECT node, 2 AS fpos, 'right_weight' AS feature, right_weight AS v, label FROM rows5
+        UNION ALL SELECT node, 3 AS fpos, 'right_distance' AS feature, right_distance AS v, label FROM rows5) x
+), cand5 AS (
+    SELECT DISTINCT node, fpos, feature, v AS t FROM long5
+), sides5 AS (
+    SELECT c.node, c.fpos, c.feature, c.t,
+           count(*) FILTER (WHERE l.v >= c.t) AS nt,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'B') AS tb,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'L') AS tl,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'R') AS tr
+    FROM cand5 c JOIN long5 l ON l.node = c.node AND l.fpos = c.fpos
+    GROUP BY ALL
+), gains5 AS (
+    SELECT s.node, s.fpos, s.feature, s.t,
+           (1 - ((st.n_b / st.n) ^ 2 + (st.n_l / st.n) ^ 2 + (st.n_r / st.n) ^ 2))
+           - (s.nt / st.n) * (1 - ((s.tb / s.nt) ^ 2 + (s.tl / s.nt) ^ 2 + (s.tr / s.nt) ^ 2))
+           - ((st.n - s.nt) / st.n) * (1 - (((st.n_b - s.tb) / (st.n - s.nt)) ^ 2 + ((st.n_l - s.tl) / (st.n - s.nt)) ^ 2
+                                           + ((st.n_r - s.tr) / (st.n - s.nt)) ^ 2)) AS gain
+    FROM sides5 s JOIN stats5 st ON st.node = s.node
+    WHERE s.nt > 0 AND s.nt < st.n
+), best5 AS MATERIALIZED (
+    SELECT node, fpos, feature, t, gain FROM (
+        SELECT *, row_number() OVER (PARTITION BY node ORDER BY round(gain, 12) DESC, fpos DESC, t DESC) AS k FROM gains5
+    ) x WHERE k = 1 AND round(gain, 12) > 0
+), rows6 AS MATERIALIZED (
+    SELECT r.node || CASE WHEN (CASE b.fpos WHEN 0 THEN r.left_weight WHEN 1 THEN r.left_distance WHEN 2 THEN r.right_weight WHEN 3 THEN r.right_distance END) >= b.t THEN 'T' ELSE 'F' END AS node,
+           r.left_weight, r.left_distance, r.right_weight, r.right_distance, r.label
+    FROM rows5 r JOIN best5 b ON b.node = r.node
+)
+, stats6 AS MATERIALIZED (
+    SELECT node, count(*) AS n,
+           count(*) FILTER (WHERE label = 'B') AS n_b, count(*) FILTER (WHERE label = 'L') AS n_l,
+           count(*) FILTER (WHERE label = 'R') AS n_r
+    FROM rows6 GROUP BY node
+)
+, long6 AS MATERIALIZED (
+    SELECT * FROM (SELECT node, 0 AS fpos, 'left_weight' AS feature, left_weight AS v, label FROM rows6
+        UNION ALL SELECT node, 1 AS fpos, 'left_distance' AS feature, left_distance AS v, label FROM rows6
+        UNION ALL SELECT node, 2 AS fpos, 'right_weight' AS feature, right_weight AS v, label FROM rows6
+        UNION ALL SELECT node, 3 AS fpos, 'right_distance' AS feature, right_distance AS v, label FROM rows6) x
+), cand6 AS (
+    SELECT DISTINCT node, fpos, feature, v AS t FROM long6
+), sides6 AS (
+    SELECT c.node, c.fpos, c.feature, c.t,
+           count(*) FILTER (WHERE l.v >= c.t) AS nt,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'B') AS tb,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'L') AS tl,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'R') AS tr
+    FROM cand6 c JOIN long6 l ON l.node = c.node AND l.fpos = c.fpos
+    GROUP BY ALL
+), gains6 AS (
+    SELECT s.node, s.fpos, s.feature, s.t,
+           (1 - ((st.n_b / st.n) ^ 2 + (st.n_l / st.n) ^ 2 + (st.n_r / st.n) ^ 2))
+           - (s.nt / st.n) * (1 - ((s.tb / s.nt) ^ 2 + (s.tl / s.nt) ^ 2 + (s.tr / s.nt) ^ 2))
+           - ((st.n - s.nt) / st.n) * (1 - (((st.n_b - s.tb) / (st.n - s.nt)) ^ 2 + ((st.n_l - s.tl) / (st.n - s.nt)) ^ 2
+                                           + ((st.n_r - s.tr) / (st.n - s.nt)) ^ 2)) AS gain
+    FROM sides6 s JOIN stats6 st ON st.node = s.node
+    WHERE s.nt > 0 AND s.nt < st.n
+), best6 AS MATERIALIZED (
+    SELECT node, fpos, feature, t, gain FROM (
+        SELECT *, row_number() OVER (PARTITION BY node ORDER BY round(gain, 12) DESC, fpos DESC, t DESC) AS k FROM gains6
+    ) x WHERE k = 1 AND round(gain, 12) > 0
+), rows7 AS MATERIALIZED (
+    SELECT r.node || CASE WHEN (CASE b.fpos WHEN 0 THEN r.left_weight WHEN 1 THEN r.left_distance WHEN 2 THEN r.right_weight WHEN 3 THEN r.right_distance END) >= b.t THEN 'T' ELSE 'F' END AS node,
+           r.left_weight, r.left_distance, r.right_weight, r.right_distance, r.label
+    FROM rows6 r JOIN best6 b ON b.node = r.node
+)
+, stats7 AS MATERIALIZED (
+    SELECT node, count(*) AS n,
+           count(*) FILTER (WHERE label = 'B') AS n_b, count(*) FILTER (WHERE label = 'L') AS n_l,
+           count(*) FILTER (WHERE label = 'R') AS n_r
+    FROM rows7 GROUP BY node
+)
+, long7 AS MATERIALIZED (
+    SELECT * FROM (SELECT node, 0 AS fpos, 'left_weight' AS feature, left_weight AS v, label FROM rows7
+        UNION ALL SELECT node, 1 AS fpos, 'left_distance' AS feature, left_distance AS v, label FROM rows7
+        UNION ALL SELECT node, 2 AS fpos, 'right_weight' AS feature, right_weight AS v, label FROM rows7
+        UNION ALL SELECT node, 3 AS fpos, 'right_distance' AS feature, right_distance AS v, label FROM rows7) x
+), cand7 AS (
+    SELECT DISTINCT node, fpos, feature, v AS t FROM long7
+), sides7 AS (
+    SELECT c.node, c.fpos, c.feature, c.t,
+           count(*) FILTER (WHERE l.v >= c.t) AS nt,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'B') AS tb,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'L') AS tl,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'R') AS tr
+    FROM cand7 c JOIN long7 l ON l.node = c.node AND l.fpos = c.fpos
+    GROUP BY ALL
+), gains7 AS (
+    SELECT s.node, s.fpos, s.feature, s.t,
+           (1 - ((st.n_b / st.n) ^ 2 + (st.n_l / st.n) ^ 2 + (st.n_r / st.n) ^ 2))
+           - (s.nt / st.n) * (1 - ((s.tb / s.nt) ^ 2 + (s.tl / s.nt) ^ 2 + (s.tr / s.nt) ^ 2))
+           - ((st.n - s.nt) / st.n) * (1 - (((st.n_b - s.tb) / (st.n - s.nt)) ^ 2 + ((st.n_l - s.tl) / (st.n - s.nt)) ^ 2
+                                           + ((st.n_r - s.tr) / (st.n - s.nt)) ^ 2)) AS gain
+    FROM sides7 s JOIN stats7 st ON st.node = s.node
+    WHERE s.nt > 0 AND s.nt < st.n
+), best7 AS MATERIALIZED (
+    SELECT node, fpos, feature, t, gain FROM (
+        SELECT *, row_number() OVER (PARTITION BY node ORDER BY round(gain, 12) DESC, fpos DESC, t DESC) AS k FROM gains7
+    ) x WHERE k = 1 AND round(gain, 12) > 0
+), rows8 AS MATERIALIZED (
+    SELECT r.node || CASE WHEN (CASE b.fpos WHEN 0 THEN r.left_weight WHEN 1 THEN r.left_distance WHEN 2 THEN r.right_weight WHEN 3 THEN r.right_distance END) >= b.t THEN 'T' ELSE 'F' END AS node,
+           r.left_weight, r.left_distance, r.right_weight, r.right_distance, r.label
+    FROM rows7 r JOIN best7 b ON b.node = r.node
+)
+, stats8 AS MATERIALIZED (
+    SELECT node, count(*) AS n,
+           count(*) FILTER (WHERE label = 'B') AS n_b, count(*) FILTER (WHERE label = 'L') AS n_l,
+           count(*) FILTER (WHERE label = 'R') AS n_r
+    FROM rows8 GROUP BY node
+)
+, long8 AS MATERIALIZED (
+    SELECT * FROM (SELECT node, 0 AS fpos, 'left_weight' AS feature, left_weight AS v, label FROM rows8
+        UNION ALL SELECT node, 1 AS fpos, 'left_distance' AS feature, left_distance AS v, label FROM rows8
+        UNION ALL SELECT node, 2 AS fpos, 'right_weight' AS feature, right_weight AS v, label FROM rows8
+        UNION ALL SELECT node, 3 AS fpos, 'right_distance' AS feature, right_distance AS v, label FROM rows8) x
+), cand8 AS (
+    SELECT DISTINCT node, fpos, feature, v AS t FROM long8
+), sides8 AS (
+    SELECT c.node, c.fpos, c.feature, c.t,
+           count(*) FILTER (WHERE l.v >= c.t) AS nt,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'B') AS tb,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'L') AS tl,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'R') AS tr
+    FROM cand8 c JOIN long8 l ON l.node = c.node AND l.fpos = c.fpos
+    GROUP BY ALL
+), gains8 AS (
+    SELECT s.node, s.fpos, s.feature, s.t,
+           (1 - ((st.n_b / st.n) ^ 2 + (st.n_l / st.n) ^ 2 + (st.n_r / st.n) ^ 2))
+           - (s.nt / st.n) * (1 - ((s.tb / s.nt) ^ 2 + (s.tl / s.nt) ^ 2 + (s.tr / s.nt) ^ 2))
+           - ((st.n - s.nt) / st.n) * (1 - (((st.n_b - s.tb) / (st.n - s.nt)) ^ 2 + ((st.n_l - s.tl) / (st.n - s.nt)) ^ 2
+                                           + ((st.n_r - s.tr) / (st.n - s.nt)) ^ 2)) AS gain
+    FROM sides8 s JOIN stats8 st ON st.node = s.node
+    WHERE s.nt > 0 AND s.nt < st.n
+), best8 AS MATERIALIZED (
+    SELECT node, fpos, feature, t, gain FROM (
+        SELECT *, row_number() OVER (PARTITION BY node ORDER BY round(gain, 12) DESC, fpos DESC, t DESC) AS k FROM gains8
+    ) x WHERE k = 1 AND round(gain, 12) > 0
+), rows9 AS MATERIALIZED (
+    SELECT r.node || CASE WHEN (CASE b.fpos WHEN 0 THEN r.left_weight WHEN 1 THEN r.left_distance WHEN 2 THEN r.right_weight WHEN 3 THEN r.right_distance END) >= b.t THEN 'T' ELSE 'F' END AS node,
+           r.left_weight, r.left_distance, r.right_weight, r.right_distance, r.label
+    FROM rows8 r JOIN best8 b ON b.node = r.node
+)
+, stats9 AS MATERIALIZED (
+    SELECT node, count(*) AS n,
+           count(*) FILTER (WHERE label = 'B') AS n_b, count(*) FILTER (WHERE label = 'L') AS n_l,
+           count(*) FILTER (WHERE label = 'R') AS n_r
+    FROM rows9 GROUP BY node
+)
+, long9 AS MATERIALIZED (
+    SELECT * FROM (SELECT node, 0 AS fpos, 'left_weight' AS feature, left_weight AS v, label FROM rows9
+        UNION ALL SELECT node, 1 AS fpos, 'left_distance' AS feature, left_distance AS v, label FROM rows9
+        UNION ALL SELECT node, 2 AS fpos, 'right_weight' AS feature, right_weight AS v, label FROM rows9
+        UNION ALL SELECT node, 3 AS fpos, 'right_distance' AS feature, right_distance AS v, label FROM rows9) x
+), cand9 AS (
+    SELECT DISTINCT node, fpos, feature, v AS t FROM long9
+), sides9 AS (
+    SELECT c.node, c.fpos, c.feature, c.t,
+           count(*) FILTER (WHERE l.v >= c.t) AS nt,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'B') AS tb,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'L') AS tl,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'R') AS tr
+    FROM cand9 c JOIN long9 l ON l.node = c.node AND l.fpos = c.fpos
+    GROUP BY ALL
+), gains9 AS (
+    SELECT s.node, s.fpos, s.feature, s.t,
+           (1 - ((st.n_b / st.n) ^ 2 + (st.n_l / st.n) ^ 2 + (st.n_r / st.n) ^ 2))
+           - (s.nt / st.n) * (1 - ((s.tb / s.nt) ^ 2 + (s.tl / s.nt) ^ 2 + (s.tr / s.nt) ^ 2))
+           - ((st.n - s.nt) / st.n) * (1 - (((st.n_b - s.tb) / (st.n - s.nt)) ^ 2 + ((st.n_l - s.tl) / (st.n - s.nt)) ^ 2
+                                           + ((st.n_r - s.tr) / (st.n - s.nt)) ^ 2)) AS gain
+    FROM sides9 s JOIN stats9 st ON st.node = s.node
+    WHERE s.nt > 0 AND s.nt < st.n
+), best9 AS MATERIALIZED (
+    SELECT node, fpos, feature, t, gain FROM (
+        SELECT *, row_number() OVER (PARTITION BY node ORDER BY round(gain, 12) DESC, fpos DESC, t DESC) AS k FROM gains9
+    ) x WHERE k = 1 AND round(gain, 12) > 0
+), rows10 AS MATERIALIZED (
+    SELECT r.node || CASE WHEN (CASE b.fpos WHEN 0 THEN r.left_weight WHEN 1 THEN r.left_distance WHEN 2 THEN r.right_weight WHEN 3 THEN r.right_distance END) >= b.t THEN 'T' ELSE 'F' END AS node,
+           r.left_weight, r.left_distance, r.right_weight, r.right_distance, r.label
+    FROM rows9 r JOIN best9 b ON b.node = r.node
+)
+, stats10 AS MATERIALIZED (
+    SELECT node, count(*) AS n,
+           count(*) FILTER (WHERE label = 'B') AS n_b, count(*) FILTER (WHERE label = 'L') AS n_l,
+           count(*) FILTER (WHERE label = 'R') AS n_r
+    FROM rows10 GROUP BY node
+)
+, long10 AS MATERIALIZED (
+    SELECT * FROM (SELECT node, 0 AS fpos, 'left_weight' AS feature, left_weight AS v, label FROM rows10
+        UNION ALL SELECT node, 1 AS fpos, 'left_distance' AS feature, left_distance AS v, label FROM rows10
+        UNION ALL SELECT node, 2 AS fpos, 'right_weight' AS feature, right_weight AS v, label FROM rows10
+        UNION ALL SELECT node, 3 AS fpos, 'right_distance' AS feature, right_distance AS v, label FROM rows10) x
+), cand10 AS (
+    SELECT DISTINCT node, fpos, feature, v AS t FROM long10
+), sides10 AS (
+    SELECT c.node, c.fpos, c.feature, c.t,
+           count(*) FILTER (WHERE l.v >= c.t) AS nt,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'B') AS tb,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'L') AS tl,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'R') AS tr
+    FROM cand10 c JOIN long10 l ON l.node = c.node AND l.fpos = c.fpos
+    GROUP BY ALL
+), gains10 AS (
+    SELECT s.node, s.fpos, s.feature, s.t,
+           (1 - ((st.n_b / st.n) ^ 2 + (st.n_l / st.n) ^ 2 + (st.n_r / st.n) ^ 2))
+           - (s.nt / st.n) * (1 - ((s.tb / s.nt) ^ 2 + (s.tl / s.nt) ^ 2 + (s.tr / s.nt) ^ 2))
+           - ((st.n - s.nt) / st.n) * (1 - (((st.n_b - s.tb) / (st.n - s.nt)) ^ 2 + ((st.n_l - s.tl) / (st.n - s.nt)) ^ 2
+                                           + ((st.n_r - s.tr) / (st.n - s.nt)) ^ 2)) AS gain
+    FROM sides10 s JOIN stats10 st ON st.node = s.node
+    WHERE s.nt > 0 AND s.nt < st.n
+), best10 AS MATERIALIZED (
+    SELECT node, fpos, feature, t, gain FROM (
+        SELECT *, row_number() OVER (PARTITION BY node ORDER BY round(gain, 12) DESC, fpos DESC, t DESC) AS k FROM gains10
+    ) x WHERE k = 1 AND round(gain, 12) > 0
+), rows11 AS MATERIALIZED (
+    SELECT r.node || CASE WHEN (CASE b.fpos WHEN 0 THEN r.left_weight WHEN 1 THEN r.left_distance WHEN 2 THEN r.right_weight WHEN 3 THEN r.right_distance END) >= b.t THEN 'T' ELSE 'F' END AS node,
+           r.left_weight, r.left_distance, r.right_weight, r.right_distance, r.label
+    FROM rows10 r JOIN best10 b ON b.node = r.node
+)
+, stats11 AS MATERIALIZED (
+    SELECT node, count(*) AS n,
+           count(*) FILTER (WHERE label = 'B') AS n_b, count(*) FILTER (WHERE label = 'L') AS n_l,
+           count(*) FILTER (WHERE label = 'R') AS n_r
+    FROM rows11 GROUP BY node
+)
+, long11 AS MATERIALIZED (
+    SELECT * FROM (SELECT node, 0 AS fpos, 'left_weight' AS feature, left_weight AS v, label FROM rows11
+        UNION ALL SELECT node, 1 AS fpos, 'left_distance' AS feature, left_distance AS v, label FROM rows11
+        UNION ALL SELECT node, 2 AS fpos, 'right_weight' AS feature, right_weight AS v, label FROM rows11
+        UNION ALL SELECT node, 3 AS fpos, 'right_distance' AS feature, right_distance AS v, label FROM rows11) x
+), cand11 AS (
+    SELECT DISTINCT node, fpos, feature, v AS t FROM long11
+), sides11 AS (
+    SELECT c.node, c.fpos, c.feature, c.t,
+           count(*) FILTER (WHERE l.v >= c.t) AS nt,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'B') AS tb,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'L') AS tl,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'R') AS tr
+    FROM cand11 c JOIN long11 l ON l.node = c.node AND l.fpos = c.fpos
+    GROUP BY ALL
+), gains11 AS (
+    SELECT s.node, s.fpos, s.feature, s.t,
+           (1 - ((st.n_b / st.n) ^ 2 + (st.n_l / st.n) ^ 2 + (st.n_r / st.n) ^ 2))
+           - (s.nt / st.n) * (1 - ((s.tb / s.nt) ^ 2 + (s.tl / s.nt) ^ 2 + (s.tr / s.nt) ^ 2))
+           - ((st.n - s.nt) / st.n) * (1 - (((st.n_b - s.tb) / (st.n - s.nt)) ^ 2 + ((st.n_l - s.tl) / (st.n - s.nt)) ^ 2
+                                           + ((st.n_r - s.tr) / (st.n - s.nt)) ^ 2)) AS gain
+    FROM sides11 s JOIN stats11 st ON st.node = s.node
+    WHERE s.nt > 0 AND s.nt < st.n
+), best11 AS MATERIALIZED (
+    SELECT node, fpos, feature, t, gain FROM (
+        SELECT *, row_number() OVER (PARTITION BY node ORDER BY round(gain, 12) DESC, fpos DESC, t DESC) AS k FROM gains11
+    ) x WHERE k = 1 AND round(gain, 12) > 0
+), rows12 AS MATERIALIZED (
+    SELECT r.node || CASE WHEN (CASE b.fpos WHEN 0 THEN r.left_weight WHEN 1 THEN r.left_distance WHEN 2 THEN r.right_weight WHEN 3 THEN r.right_distance END) >= b.t THEN 'T' ELSE 'F' END AS node,
+           r.left_weight, r.left_distance, r.right_weight, r.right_distance, r.label
+    FROM rows11 r JOIN best11 b ON b.node = r.node
+)
+, stats12 AS MATERIALIZED (
+    SELECT node, count(*) AS n,
+           count(*) FILTER (WHERE label = 'B') AS n_b, count(*) FILTER (WHERE label = 'L') AS n_l,
+           count(*) FILTER (WHERE label = 'R') AS n_r
+    FROM rows12 GROUP BY node
+)
+, long12 AS MATERIALIZED (
+    SELECT * FROM (SELECT node, 0 AS fpos, 'left_weight' AS feature, left_weight AS v, label FROM rows12
+        UNION ALL SELECT node, 1 AS fpos, 'left_distance' AS feature, left_distance AS v, label FROM rows12
+        UNION ALL SELECT node, 2 AS fpos, 'right_weight' AS feature, right_weight AS v, label FROM rows12
+        UNION ALL SELECT node, 3 AS fpos, 'right_distance' AS feature, right_distance AS v, label FROM rows12) x
+), cand12 AS (
+    SELECT DISTINCT node, fpos, feature, v AS t FROM long12
+), sides12 AS (
+    SELECT c.node, c.fpos, c.feature, c.t,
+           count(*) FILTER (WHERE l.v >= c.t) AS nt,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'B') AS tb,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'L') AS tl,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'R') AS tr
+    FROM cand12 c JOIN long12 l ON l.node = c.node AND l.fpos = c.fpos
+    GROUP BY ALL
+), gains12 AS (
+    SELECT s.node, s.fpos, s.feature, s.t,
+           (1 - ((st.n_b / st.n) ^ 2 + (st.n_l / st.n) ^ 2 + (st.n_r / st.n) ^ 2))
+           - (s.nt / st.n) * (1 - ((s.tb / s.nt) ^ 2 + (s.tl / s.nt) ^ 2 + (s.tr / s.nt) ^ 2))
+           - ((st.n - s.nt) / st.n) * (1 - (((st.n_b - s.tb) / (st.n - s.nt)) ^ 2 + ((st.n_l - s.tl) / (st.n - s.nt)) ^ 2
+                                           + ((st.n_r - s.tr) / (st.n - s.nt)) ^ 2)) AS gain
+    FROM sides12 s JOIN stats12 st ON st.node = s.node
+    WHERE s.nt > 0 AND s.nt < st.n
+), best12 AS MATERIALIZED (
+    SELECT node, fpos, feature, t, gain FROM (
+        SELECT *, row_number() OVER (PARTITION BY node ORDER BY round(gain, 12) DESC, fpos DESC, t DESC) AS k FROM gains12
+    ) x WHERE k = 1 AND round(gain, 12) > 0
+), rows13 AS MATERIALIZED (
+    SELECT r.node || CASE WHEN (CASE b.fpos WHEN 0 THEN r.left_weight WHEN 1 THEN r.left_distance WHEN 2 THEN r.right_weight WHEN 3 THEN r.right_distance END) >= b.t THEN 'T' ELSE 'F' END AS node,
+           r.left_weight, r.left_distance, r.right_weight, r.right_distance, r.label
+    FROM rows12 r JOIN best12 b ON b.node = r.node
+)
+, stats13 AS MATERIALIZED (
+    SELECT node, count(*) AS n,
+           count(*) FILTER (WHERE label = 'B') AS n_b, count(*) FILTER (WHERE label = 'L') AS n_l,
+           count(*) FILTER (WHERE label = 'R') AS n_r
+    FROM rows13 GROUP BY node
+)
+, long13 AS MATERIALIZED (
+    SELECT * FROM (SELECT node, 0 AS fpos, 'left_weight' AS feature, left_weight AS v, label FROM rows13
+        UNION ALL SELECT node, 1 AS fpos, 'left_distance' AS feature, left_distance AS v, label FROM rows13
+        UNION ALL SELECT node, 2 AS fpos, 'right_weight' AS feature, right_weight AS v, label FROM rows13
+        UNION ALL SELECT node, 3 AS fpos, 'right_distance' AS feature, right_distance AS v, label FROM rows13) x
+), cand13 AS (
+    SELECT DISTINCT node, fpos, feature, v AS t FROM long13
+), sides13 AS (
+    SELECT c.node, c.fpos, c.feature, c.t,
+           count(*) FILTER (WHERE l.v >= c.t) AS nt,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'B') AS tb,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'L') AS tl,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'R') AS tr
+    FROM cand13 c JOIN long13 l ON l.node = c.node AND l.fpos = c.fpos
+    GROUP BY ALL
+), gains13 AS (
+    SELECT s.node, s.fpos, s.feature, s.t,
+           (1 - ((st.n_b / st.n) ^ 2 + (st.n_l / st.n) ^ 2 + (st.n_r / st.n) ^ 2))
+           - (s.nt / st.n) * (1 - ((s.tb / s.nt) ^ 2 + (s.tl / s.nt) ^ 2 + (s.tr / s.nt) ^ 2))
+           - ((st.n - s.nt) / st.n) * (1 - (((st.n_b - s.tb) / (st.n - s.nt)) ^ 2 + ((st.n_l - s.tl) / (st.n - s.nt)) ^ 2
+                                           + ((st.n_r - s.tr) / (st.n - s.nt)) ^ 2)) AS gain
+    FROM sides13 s JOIN stats13 st ON st.node = s.node
+    WHERE s.nt > 0 AND s.nt < st.n
+), best13 AS MATERIALIZED (
+    SELECT node, fpos, feature, t, gain FROM (
+        SELECT *, row_number() OVER (PARTITION BY node ORDER BY round(gain, 12) DESC, fpos DESC, t DESC) AS k FROM gains13
+    ) x WHERE k = 1 AND round(gain, 12) > 0
+), rows14 AS MATERIALIZED (
+    SELECT r.node || CASE WHEN (CASE b.fpos WHEN 0 THEN r.left_weight WHEN 1 THEN r.left_distance WHEN 2 THEN r.right_weight WHEN 3 THEN r.right_distance END) >= b.t THEN 'T' ELSE 'F' END AS node,
+           r.left_weight, r.left_distance, r.right_weight, r.right_distance, r.label
+    FROM rows13 r JOIN best13 b ON b.node = r.node
+)
+, stats14 AS MATERIALIZED (
+    SELECT node, count(*) AS n,
+           count(*) FILTER (WHERE label = 'B') AS n_b, count(*) FILTER (WHERE label = 'L') AS n_l,
+           count(*) FILTER (WHERE label = 'R') AS n_r
+    FROM rows14 GROUP BY node
+)
+, long14 AS MATERIALIZED (
+    SELECT * FROM (SELECT node, 0 AS fpos, 'left_weight' AS feature, left_weight AS v, label FROM rows14
+        UNION ALL SELECT node, 1 AS fpos, 'left_distance' AS feature, left_distance AS v, label FROM rows14
+        UNION ALL SELECT node, 2 AS fpos, 'right_weight' AS feature, right_weight AS v, label FROM rows14
+        UNION ALL SELECT node, 3 AS fpos, 'right_distance' AS feature, right_distance AS v, label FROM rows14) x
+), cand14 AS (
+    SELECT DISTINCT node, fpos, feature, v AS t FROM long14
+), sides14 AS (
+    SELECT c.node, c.fpos, c.feature, c.t,
+           count(*) FILTER (WHERE l.v >= c.t) AS nt,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'B') AS tb,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'L') AS tl,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'R') AS tr
+    FROM cand14 c JOIN long14 l ON l.node = c.node AND l.fpos = c.fpos
+    GROUP BY ALL
+), gains14 AS (
+    SELECT s.node, s.fpos, s.feature, s.t,
+           (1 - ((st.n_b / st.n) ^ 2 + (st.n_l / st.n) ^ 2 + (st.n_r / st.n) ^ 2))
+           - (s.nt / st.n) * (1 - ((s.tb / s.nt) ^ 2 + (s.tl / s.nt) ^ 2 + (s.tr / s.nt) ^ 2))
+           - ((st.n - s.nt) / st.n) * (1 - (((st.n_b - s.tb) / (st.n - s.nt)) ^ 2 + ((st.n_l - s.tl) / (st.n - s.nt)) ^ 2
+                                           + ((st.n_r - s.tr) / (st.n - s.nt)) ^ 2)) AS gain
+    FROM sides14 s JOIN stats14 st ON st.node = s.node
+    WHERE s.nt > 0 AND s.nt < st.n
+), best14 AS MATERIALIZED (
+    SELECT node, fpos, feature, t, gain FROM (
+        SELECT *, row_number() OVER (PARTITION BY node ORDER BY round(gain, 12) DESC, fpos DESC, t DESC) AS k FROM gains14
+    ) x WHERE k = 1 AND round(gain, 12) > 0
+), rows15 AS MATERIALIZED (
+    SELECT r.node || CASE WHEN (CASE b.fpos WHEN 0 THEN r.left_weight WHEN 1 THEN r.left_distance WHEN 2 THEN r.right_weight WHEN 3 THEN r.right_distance END) >= b.t THEN 'T' ELSE 'F' END AS node,
+           r.left_weight, r.left_distance, r.right_weight, r.right_distance, r.label
+    FROM rows14 r JOIN best14 b ON b.node = r.node
+)
+, stats15 AS MATERIALIZED (
+    SELECT node, count(*) AS n,
+           count(*) FILTER (WHERE label = 'B') AS n_b, count(*) FILTER (WHERE label = 'L') AS n_l,
+           count(*) FILTER (WHERE label = 'R') AS n_r
+    FROM rows15 GROUP BY node
+)
+, long15 AS MATERIALIZED (
+    SELECT * FROM (SELECT node, 0 AS fpos, 'left_weight' AS feature, left_weight AS v, label FROM rows15
+        UNION ALL SELECT node, 1 AS fpos, 'left_distance' AS feature, left_distance AS v, label FROM rows15
+        UNION ALL SELECT node, 2 AS fpos, 'right_weight' AS feature, right_weight AS v, label FROM rows15
+        UNION ALL SELECT node, 3 AS fpos, 'right_distance' AS feature, right_distance AS v, label FROM rows15) x
+), cand15 AS (
+    SELECT DISTINCT node, fpos, feature, v AS t FROM long15
+), sides15 AS (
+    SELECT c.node, c.fpos, c.feature, c.t,
+           count(*) FILTER (WHERE l.v >= c.t) AS nt,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'B') AS tb,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'L') AS tl,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'R') AS tr
+    FROM cand15 c JOIN long15 l ON l.node = c.node AND l.fpos = c.fpos
+    GROUP BY ALL
+), gains15 AS (
+    SELECT s.node, s.fpos, s.feature, s.t,
+           (1 - ((st.n_b / st.n) ^ 2 + (st.n_l / st.n) ^ 2 + (st.n_r / st.n) ^ 2))
+           - (s.nt / st.n) * (1 - ((s.tb / s.nt) ^ 2 + (s.tl / s.nt) ^ 2 + (s.tr / s.nt) ^ 2))
+           - ((st.n - s.nt) / st.n) * (1 - (((st.n_b - s.tb) / (st.n - s.nt)) ^ 2 + ((st.n_l - s.tl) / (st.n - s.nt)) ^ 2
+                                           + ((st.n_r - s.tr) / (st.n - s.nt)) ^ 2)) AS gain
+    FROM sides15 s JOIN stats15 st ON st.node = s.node
+    WHERE s.nt > 0 AND s.nt < st.n
+), best15 AS MATERIALIZED (
+    SELECT node, fpos, feature, t, gain FROM (
+        SELECT *, row_number() OVER (PARTITION BY node ORDER BY round(gain, 12) DESC, fpos DESC, t DESC) AS k FROM gains15
+    ) x WHERE k = 1 AND round(gain, 12) > 0
+), rows16 AS MATERIALIZED (
+    SELECT r.node || CASE WHEN (CASE b.fpos WHEN 0 THEN r.left_weight WHEN 1 THEN r.left_distance WHEN 2 THEN r.right_weight WHEN 3 THEN r.right_distance END) >= b.t THEN 'T' ELSE 'F' END AS node,
+           r.left_weight, r.left_distance, r.right_weight, r.right_distance, r.label
+    FROM rows15 r JOIN best15 b ON b.node = r.node
+)
+, stats16 AS MATERIALIZED (
+    SELECT node, count(*) AS n,
+           count(*) FILTER (WHERE label = 'B') AS n_b, count(*) FILTER (WHERE label = 'L') AS n_l,
+           count(*) FILTER (WHERE label = 'R') AS n_r
+    FROM rows16 GROUP BY node
+)
+, long16 AS MATERIALIZED (
+    SELECT * FROM (SELECT node, 0 AS fpos, 'left_weight' AS feature, left_weight AS v, label FROM rows16
+        UNION ALL SELECT node, 1 AS fpos, 'left_distance' AS feature, left_distance AS v, label FROM rows16
+        UNION ALL SELECT node, 2 AS fpos, 'right_weight' AS feature, right_weight AS v, label FROM rows16
+        UNION ALL SELECT node, 3 AS fpos, 'right_distance' AS feature, right_distance AS v, label FROM rows16) x
+), cand16 AS (
+    SELECT DISTINCT node, fpos, feature, v AS t FROM long16
+), sides16 AS (
+    SELECT c.node, c.fpos, c.feature, c.t,
+           count(*) FILTER (WHERE l.v >= c.t) AS nt,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'B') AS tb,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'L') AS tl,
+           count(*) FILTER (WHERE l.v >= c.t AND l.label = 'R') AS tr
+    FROM cand16 c JOIN long16 l ON l.node = c.node AND l.fpos = c.fpos
+    GROUP BY ALL
+), gains16 AS (
+    SELECT s.node, s.fpos, s.feature, s.t,
+           (1 - ((st.n_b / st.n) ^ 2 + (st.n_l / st.n) ^ 2 + (st.n_r / st.n) ^ 2))
+           - (s.nt / st.n) * (1 - ((s.tb / s.nt) ^ 2 + (s.tl / s.nt) ^ 2 + (s.tr / s.nt) ^ 2))
+           - ((st.n - s.nt) / st.n) * (1 - (((st.n_b - s.tb) / (st.n - s.nt)) ^ 2 + ((st.n_l - s.tl) / (st.n - s.nt)) ^ 2
+                                           + ((st.n_r - s.tr) / (st.n - s.nt)) ^ 2)) AS gain
+    FROM sides16 s JOIN stats16 st ON st.node = s.node
+    WHERE s.nt > 0 AND s.nt < st.n
+), best16 AS MATERIALIZED (
+    SELECT node, fpos, feature, t, gain FROM (
+        SELECT *, row_number() OVER (PARTITION BY node ORDER BY round(gain, 12) DESC, fpos DESC, t DESC) AS k FROM gains16
+    ) x WHERE k = 1 AND round(gain, 12) > 0
+), rows17 AS MATERIALIZED (
+    SELECT r.node || CASE WHEN (CASE b.fpos WHEN 0 THEN r.left_weight WHEN 1 THEN r.left_distance WHEN 2 THEN r.right_weight WHEN 3 THEN r.right_distance END) >= b.t THEN 'T' ELSE 'F' END AS node,
+           r.left_weight, r.left_distance, r.right_weight, r.right_distance, r.label
+    FROM rows16 r JOIN best16 b ON b.node = r.node
+)
+, stats17 AS MATERIALIZED (
+    SELECT node, count(*) AS n,
+           count(*) FILTER (WHERE label = 'B') AS n_b, count(*) FILTER (WHERE label = 'L') AS n_l,
+           count(*) FILTER (WHERE label = 'R') AS n_r
+    FROM rows17 GROUP BY node
+)
+, nodes AS (
+    SELECT st.node, 0 AS depth, b.feature, CAST(b.t AS INTEGER) AS threshold, b.gain,
+       st.n, st.n_b, st.n_l, st.n_r FROM stats0 st LEFT JOIN best0 b ON b.node = st.node
+    UNION ALL
+    SELECT st.node, 1 AS depth, b.feature, CAST(b.t AS INTEGER) AS threshold, b.gain,
+       st.n, st.n_b, st.n_l, st.n_r FROM stats1 st LEFT JOIN best1 b ON b.node = st.node
+    UNION ALL
+    SELECT st.node, 2 AS depth, b.feature, CAST(b.t AS INTEGER) AS threshold, b.gain,
+       st.n, st.n_b, st.n_l, st.n_r FROM stats2 st LEFT JOIN best2 b ON b.node = st.node
+    UNION ALL
+    SELECT st.node, 3 AS depth, b.feature, CAST(b.t AS INTEGER) AS threshold, b.gain,
+       st.n, st.n_b, st.n_l, st.n_r FROM stats3 st LEFT JOIN best3 b ON b.node = st.node
+    UNION ALL
+    SELECT st.node, 4 AS depth, b.feature, CAST(b.t AS INTEGER) AS threshold, b.gain,
+       st.n, st.n_b, st.n_l, st.n_r FROM stats4 st LEFT JOIN best4 b ON b.node = st.node
+    UNION ALL
+    SELECT st.node, 5 AS depth, b.feature, CAST(b.t AS INTEGER) AS threshold, b.gain,
+       st.n, st.n_b, st.n_l, st.n_r FROM stats5 st LEFT JOIN best5 b ON b.node = st.node
+    UNION ALL
+    SELECT st.node, 6 AS depth, b.feature, CAST(b.t AS INTEGER) AS threshold, b.gain,
+       st.n, st.n_b, st.n_l, st.n_r FROM stats6 st LEFT JOIN best6 b ON b.node = st.node
+    UNION ALL
+    SELECT st.node, 7 AS depth, b.feature, CAST(b.t AS INTEGER) AS threshold, b.gain,
+       st.n, st.n_b, st.n_l, st.n_r FROM stats7 st LEFT JOIN best7 b ON b.node = st.node
+    UNION ALL
+    SELECT st.node, 8 AS depth, b.feature, CAST(b.t AS INTEGER) AS threshold, b.gain,
+       st.n, st.n_b, st.n_l, st.n_r FROM stats8 st LEFT JOIN best8 b ON b.node = st.node
+    UNION ALL
+    SELECT st.node, 9 AS depth, b.feature, CAST(b.t AS INTEGER) AS threshold, b.gain,
+       st.n, st.n_b, st.n_l, st.n_r FROM stats9 st LEFT JOIN best9 b ON b.node = st.node
+    UNION ALL
+    SELECT st.node, 10 AS depth, b.feature, CAST(b.t AS INTEGER) AS threshold, b.gain,
+       st.n, st.n_b, st.n_l, st.n_r FROM stats10 st LEFT JOIN best10 b ON b.node = st.node
+    UNION ALL
+    SELECT st.node, 11 AS depth, b.feature, CAST(b.t AS INTEGER) AS threshold, b.gain,
+       st.n, st.n_b, st.n_l, st.n_r FROM stats11 st LEFT JOIN best11 b ON b.node = st.node
+    UNION ALL
+    SELECT st.node, 12 AS depth, b.feature, CAST(b.t AS INTEGER) AS threshold, b.gain,
+       st.n, st.n_b, st.n_l, st.n_r FROM stats12 st LEFT JOIN best12 b ON b.node = st.node
+    UNION ALL
+    SELECT st.node, 13 AS depth, b.feature, CAST(b.t AS INTEGER) AS threshold, b.gain,
+       st.n, st.n_b, st.n_l, st.n_r FROM stats13 st LEFT JOIN best13 b ON b.node = st.node
+    UNION ALL
+    SELECT st.node, 14 AS depth, b.feature, CAST(b.t AS INTEGER) AS threshold, b.gain,
+       st.n, st.n_b, st.n_l, st.n_r FROM stats14 st LEFT JOIN best14 b ON b.node = st.node
+    UNION ALL
+    SELECT st.node, 15 AS depth, b.feature, CAST(b.t AS INTEGER) AS threshold, b.gain,
+       st.n, st.n_b, st.n_l, st.n_r FROM stats15 st LEFT JOIN best15 b ON b.node = st.node
+    UNION ALL
+    SELECT st.node, 16 AS depth, b.feature, CAST(b.t AS INTEGER) AS threshold, b.gain,
+       st.n, st.n_b, st.n_l, st.n_r FROM stats16 st LEFT JOIN best16 b ON b.node = st.node
+    UNION ALL
+    SELECT st.node, 17 AS depth, CAST(NULL AS VARCHAR) AS feature, CAST(NULL AS INTEGER) AS threshold,
+       CAST(NULL AS DOUBLE) AS gain, st.n, st.n_b, st.n_l, st.n_r FROM stats17 st
+)
+SELECT node AS leaf, label, CAST(k AS BIGINT) AS n, CAST(floor(CAST(k AS DOUBLE) / n * 100) AS INTEGER) AS pct
+FROM (
+    SELECT node, n, 'B' AS label, n_b AS k FROM nodes WHERE feature IS NULL
+    UNION ALL SELECT node, n, 'L', n_l FROM nodes WHERE feature IS NULL
+    UNION ALL SELECT node, n, 'R', n_r FROM nodes WHERE feature IS NULL
+) x
+WHERE k > 0
