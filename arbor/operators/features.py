@@ -45,7 +45,6 @@ def one_hot_slots(codes: DataFrame) -> DataFrame:
 
 
 def encoding_pipeline(
-    numeric_before: list[str],
     categorical: list[str],
     order: list[str],
     classifier=None,

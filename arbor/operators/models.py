@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def logistic(max_iter: int = 100, reg: float = 0.0, l1_share: float = 0.0, tol: float = 1e-6,

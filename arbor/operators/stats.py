@@ -8,7 +8,6 @@ and returned as DataFrames.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -160,7 +159,3 @@ def approx_distinct(df: DataFrame, cols: list[str] | None = None, rsd: float = 0
         for c in cols
     ])
     return row.select(F.inline(cells))
-
-
-def _sum(cols):
-    return reduce(lambda a, b: a + b, cols)

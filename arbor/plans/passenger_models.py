@@ -40,7 +40,7 @@ def _training_frame(df: DataFrame) -> DataFrame:
 
 
 def _pipeline(classifier):
-    return feat.encoding_pipeline([], PASSENGER_CATEGORICAL, PASSENGER_FEATURES, classifier)
+    return feat.encoding_pipeline(PASSENGER_CATEGORICAL, PASSENGER_FEATURES, classifier)
 
 
 def _prepared_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbor.functions.cleaning import complete
 from arbor.functions.hashing import side_of, unit_hash
 from arbor.operators import features as feat
 from arbor.operators import prepare, stats
@@ -128,5 +127,5 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model vector of every clean row, slot by slot; encoders are fitted
     on training rows and test rows with unseen categories are skipped."""
     split = clean_split(spark, data_dir)
-    enc = feat.encoding_pipeline([], PASSENGER_CATEGORICAL, PASSENGER_FEATURES).fit(split.where("train"))
+    enc = feat.encoding_pipeline(PASSENGER_CATEGORICAL, PASSENGER_FEATURES).fit(split.where("train"))
     return feat.slots(enc.transform(split), PASSENGER_KEY)
