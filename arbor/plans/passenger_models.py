@@ -124,8 +124,11 @@ def score_unlabelled_passengers(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _holdout_counts(scored: DataFrame, n_train: int) -> DataFrame:
     """Zero-filled binary confusion counts, each row repeating the summary."""
-    cm = metrics.confusion_counts(scored)
-    cells = scored.sparkSession.createDataFrame(
+    return _holdout_from_counts(scored.sparkSession, metrics.confusion_counts(scored), n_train)
+
+
+def _holdout_from_counts(spark: SparkSession, cm: DataFrame, n_train: int) -> DataFrame:
+    cells = spark.createDataFrame(
         [(a, b) for a in PASSENGER_CLASSES for b in PASSENGER_CLASSES], "label int, prediction int"
     )
     full = cells.join(cm, ["label", "prediction"], "left").select(
@@ -244,3 +247,58 @@ def tree_exact_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
         "node", F.col("depth").cast("int").alias("depth"), "feature", "threshold", "gain", "n", "n_0", "n_1",
         F.col("prediction").cast("int").alias("prediction"),
     )
+
+
+EXACT_DEPTH = 4
+
+
+def _exact_tree_nodes(train: DataFrame) -> DataFrame:
+    return grow_exact_trees(train, PASSENGER_NUMERIC, "label", classes=PASSENGER_CLASSES, max_depth=EXACT_DEPTH)
+
+
+def tree_exact_passengers_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable rule of every leaf of the depth-4 exact passenger tree, with
+    its class counts, so its predictions can be explained."""
+    from arbor.operators.tree import tree_rules
+
+    nodes = _exact_tree_nodes(clean_split(spark, data_dir).where("train"))
+    return tree_rules(nodes, PASSENGER_CLASSES).select("leaf", "rule", "n_0", "n_1")
+
+
+def holdout_exact_tree_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout confusion counts, accuracy and class-0 recall of the depth-4
+    exact tree on the numeric passenger features, on the same split as the
+    MLlib models; test rows are routed while the tree grows."""
+    split = clean_split(spark, data_dir)
+    train, test = split.where("train"), split.where(~F.col("train"))
+    tuples = test.select(*PASSENGER_NUMERIC, "label").groupBy(*PASSENGER_NUMERIC, "label").agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+    nodes, routed = grow_exact_trees(
+        train, PASSENGER_NUMERIC, "label", classes=PASSENGER_CLASSES, max_depth=EXACT_DEPTH,
+        probe=tuples, probe_weight="_c",
+    )
+    leaves = nodes.where(F.col("_fpos").isNull()).select(F.col("node").alias("leaf"), "prediction")
+    scored = routed.join(F.broadcast(leaves), "leaf")
+    cm = scored.groupBy(F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction")).agg(
+        F.sum("n").cast("long").alias("n")
+    )
+    return _holdout_from_counts(spark, cm, train.count())
+
+
+def kfold_exact_tree_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-fold contiguous cross-validation of the depth-4 exact tree on the
+    numeric passenger features: accuracy and class-0 recall per fold, for
+    comparison with the binned tree on the same folds. Folds are grown five
+    at a time, since passenger rows rarely repeat."""
+    from arbor.operators.crossval import exact_tree_fold_confusion
+
+    clean = clean_rows(passengers(spark, data_dir))
+    confusion, sizes = exact_tree_fold_confusion(
+        clean, PASSENGER_NUMERIC, "label", PASSENGER_KEY, FOLDS, PASSENGER_CLASSES,
+        max_depth=EXACT_DEPTH, trees_per_batch=5,
+    )
+    summary = metrics.accuracy_and_recall(confusion, 0, by=["fold"])
+    return sizes.join(summary, "fold").select(
+        "fold", "n_train", "n_test", "accuracy", F.col("class_recall").alias("class0_recall")
+    )

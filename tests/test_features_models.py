@@ -104,3 +104,22 @@ def test_passenger_logistic_is_maximum_likelihood(spark, sf001):
     got = np.concatenate([[lr.intercept], lr.coefficients.toArray()])
     close = (np.abs(got - want) <= 0.01 * np.abs(want)) | (np.abs(got - want) <= 1e-3)
     assert close.all(), list(zip(got, want))
+
+
+def test_exact_passenger_tree_jobs(spark, sf001):
+    split = passengers.clean_split(spark, sf001)
+    test = split.where(~F.col("train"))
+    counts = {r["label"]: r["count"] for r in test.groupBy("label").count().collect()}
+    majority = max(counts.values()) / sum(counts.values())
+    hold = passenger_models.holdout_exact_tree_passengers(spark, sf001).collect()
+    assert sorted((r["label"], r["prediction"]) for r in hold) == [(0, 0), (0, 1), (1, 0), (1, 1)]
+    assert sum(r["n"] for r in hold) == hold[0]["n_test"] == test.count()
+    assert hold[0]["accuracy"] > majority
+    rules = passenger_models.tree_exact_passengers_rules(spark, sf001).collect()
+    nodes = passenger_models.tree_exact_passengers(spark, sf001).where("feature IS NULL").collect()
+    assert sorted(r["leaf"] for r in rules) == sorted(r["node"] for r in nodes)
+    assert all(r["rule"].count(" AND ") == len(r["leaf"]) - 1 for r in rules if r["leaf"])
+    folds = passenger_models.kfold_exact_tree_passengers(spark, sf001).collect()
+    assert sorted(r["fold"] for r in folds) == list(range(10))
+    assert sum(r["n_test"] for r in folds) == split.count()
+    assert all(r["n_train"] + r["n_test"] == split.count() for r in folds)
