@@ -4,10 +4,10 @@ Everything starts from a confusion table ``(group..., label, prediction, n)``
 that is small (classes squared per group), so one pass over the scored rows
 serves all measures, for one model or for many folds at once.
 
-Two per-class conventions are offered. ``standard`` is one-vs-rest. ``legacy``
-reproduces an older tool's cells: every cell starts at a pseudocount, ``fp``
-counts other-class rows predicted *correctly* and ``tn`` other-class rows
-predicted *wrongly*.
+Two per-class conventions are offered. ``standard`` is one-vs-rest. In the
+``legacy`` convention every cell starts at a pseudocount, ``fp`` counts
+other-class rows predicted *correctly* and ``tn`` other-class rows predicted
+*wrongly*; it keeps results comparable with reports made that way.
 """
 
 from __future__ import annotations
