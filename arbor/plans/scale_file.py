@@ -7,6 +7,8 @@ on with the valid rows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +19,16 @@ from arbor.sources.scale_lines import parse_scale_lines, rejected_rows, valid_ro
 from arbor.sources.tables import TRIAL_FEATURES, scale_lines
 from arbor.workspace import cut_lineage, fresh_path
 
+log = logging.getLogger(__name__)
+
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines parsed once and written, with invalid lines quarantined
     (``line_id, line, reason``) in their own table."""
     parsed = cut_lineage(parse_scale_lines(scale_lines(spark, data_dir)), "scale-lines")
-    rejected_rows(parsed).write.parquet(fresh_path(spark, "scale-lines-quarantine"))
+    quarantine = fresh_path(spark, "scale-lines-quarantine")
+    rejected_rows(parsed).write.parquet(quarantine)
+    log.info("invalid scale lines written to %s", quarantine)
     return parsed
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from arbor.operators import models
@@ -9,12 +11,16 @@ from arbor.sources.libsvm import NUM_FEATURES, as_vectors, example_pairs, malfor
 from arbor.sources.tables import sparse_examples
 from arbor.workspace import cut_lineage, fresh_path
 
+log = logging.getLogger(__name__)
+
 
 def parsed_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines parsed once and written; malformed lines are quarantined
     (``example_id, line, reason``) in their own table."""
     parsed = cut_lineage(parse_sparse_lines(sparse_examples(spark, data_dir)), "sparse-lines")
-    malformed_lines(parsed).write.parquet(fresh_path(spark, "sparse-quarantine"))
+    quarantine = fresh_path(spark, "sparse-quarantine")
+    malformed_lines(parsed).write.parquet(quarantine)
+    log.info("malformed sparse lines written to %s", quarantine)
     return parsed
 
 

@@ -69,3 +69,34 @@ def test_daily_counts_drop_late_records(spark):
     }
     emitted = spark.read.parquet(out).collect()
     assert {r["day"] for r in emitted} >= {dt.date(2025, 3, 1), dt.date(2025, 3, 2)}
+
+
+def test_scoring_stream_is_exactly_once(spark, tiny):
+    from arbor.operators import models
+    from arbor.plans.passenger_models import _fit_logistic, _training_frame
+    from arbor.plans.passengers import clean_rows
+    from arbor.streaming.scoring import start_scoring
+
+    table = spark.read.parquet(f"{tiny}/passengers.parquet")
+    model = _fit_logistic(_training_frame(clean_rows(table)))
+    usable = clean_rows(table).drop("label")
+    root = tempfile.mkdtemp(prefix="arbor-stream-")
+    source, out, ckpt = (os.path.join(root, x) for x in ("in", "out", "ckpt"))
+    ids = sorted(r["passenger_id"] for r in usable.select("passenger_id").distinct().collect())
+    cut = ids[len(ids) // 2]
+    p = models.positive_probability()
+    cols = [F.col("passenger_id"), F.col("loaded_at"), p.alias("probability")]
+
+    def run():
+        stream = folder_stream(spark, source + "/*", usable.schema, max_files_per_trigger=1)
+        start_scoring(stream, model, cols, out, ckpt).awaitTermination()
+
+    usable.where(F.col("passenger_id") < cut).coalesce(1).write.parquet(os.path.join(source, "a"))
+    run()
+    run()
+    usable.where(F.col("passenger_id") >= cut).coalesce(1).write.parquet(os.path.join(source, "b"))
+    run()
+    got = spark.read.parquet(out)
+    want = model.transform(usable).select(*cols)
+    assert got.count() == usable.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
