@@ -300,3 +300,44 @@ def kfold_exact_tree_passengers(spark: SparkSession, data_dir: str) -> DataFrame
     return sizes.join(summary, "fold").select(
         "fold", "n_train", "n_test", "accuracy", F.col("class_recall").alias("class0_recall")
     )
+
+
+def ablation_importance_exact_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in class-0 recall of the depth-4 exact passenger tree when one
+    numeric feature is set to its clean-training mean in all rows and the
+    tree is regrown on the same split.
+
+    The base tree and the five ablated trees grow together as one forest
+    keyed by ``variant``; test rows ride along and leave with their leaf.
+    """
+    split = clean_split(spark, data_dir)
+    means = numeric_means(split.where("train"))
+    variants = ["base"] + PASSENGER_NUMERIC
+    tagged = split.select(
+        "label", "train", *PASSENGER_NUMERIC,
+        F.explode(F.sequence(F.lit(0), F.lit(len(PASSENGER_NUMERIC)))).alias("variant"),
+    ).select(
+        "label", "train", "variant",
+        *[F.when(F.col("variant") == i + 1, F.lit(float(means[c]))).otherwise(F.col(c).cast("double")).alias(c)
+          for i, c in enumerate(PASSENGER_NUMERIC)],
+    )
+    test = tagged.where(~F.col("train")).groupBy("variant", *PASSENGER_NUMERIC, "label").agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+    nodes, routed = grow_exact_trees(
+        tagged.where("train"), PASSENGER_NUMERIC, "label", tree_col="variant", classes=PASSENGER_CLASSES,
+        max_depth=EXACT_DEPTH, probe=test, probe_weight="_c",
+    )
+    leaves = nodes.where(F.col("_fpos").isNull()).select("variant", F.col("node").alias("leaf"), "prediction")
+    cm = routed.join(F.broadcast(leaves), ["variant", "leaf"]).groupBy(
+        "variant", F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction")
+    ).agg(F.sum("n").cast("long").alias("n"))
+    recall = metrics.accuracy_and_recall(cm, 0, by=["variant"]).select("variant", "class_recall")
+    recall = recall.withColumn(
+        "base", F.max(F.when(F.col("variant") == 0, F.col("class_recall"))).over(Window.partitionBy())
+    )
+    names = F.array(*[F.lit(v) for v in variants])
+    return recall.where(F.col("variant") > 0).select(
+        names[F.col("variant")].alias("feature"), "base", F.col("class_recall").alias("ablated"),
+        F.abs(F.col("base") - F.col("class_recall")).alias("abs_diff"),
+    )

@@ -123,3 +123,14 @@ def test_exact_passenger_tree_jobs(spark, sf001):
     assert sorted(r["fold"] for r in folds) == list(range(10))
     assert sum(r["n_test"] for r in folds) == split.count()
     assert all(r["n_train"] + r["n_test"] == split.count() for r in folds)
+
+
+def test_exact_passenger_ablation(spark, sf001):
+    rows = {r["feature"]: r for r in passenger_models.ablation_importance_exact_passengers(spark, sf001).collect()}
+    assert set(rows) == {"pclass", "age", "sib_sp", "parch", "fare"}
+    assert len({r["base"] for r in rows.values()}) == 1
+    base = rows["age"]["base"]
+    hold = {(r["label"], r["prediction"]): r["n"] for r in passenger_models.holdout_exact_tree_passengers(spark, sf001).collect()}
+    assert base == hold[(0, 0)] / (hold[(0, 0)] + hold[(0, 1)])
+    for r in rows.values():
+        assert r["abs_diff"] == abs(r["base"] - r["ablated"])
