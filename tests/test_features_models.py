@@ -134,3 +134,24 @@ def test_exact_passenger_ablation(spark, sf001):
     assert base == hold[(0, 0)] / (hold[(0, 0)] + hold[(0, 1)])
     for r in rows.values():
         assert r["abs_diff"] == abs(r["base"] - r["ablated"])
+
+
+def test_score_unlabelled_rows(spark, odd):
+    table = spark.read.parquet(f"{odd}/passengers.parquet")
+    features = ["pclass", "sex", "age", "sib_sp", "parch", "fare", "embarked"]
+    usable = table.where(F.col("survived").isNull())
+    for c in features:
+        usable = usable.where(F.col(c).isNotNull())
+    usable = usable.where(~F.isnan("fare") & ~F.isnan("age"))
+    scored = passenger_models.score_unlabelled_passengers(spark, odd)
+    assert "FileScan parquet" in scored._jdf.queryExecution().executedPlan().toString()
+    rows = scored.collect()
+    known = passengers.string_index(spark, odd).collect()
+    seen = {(r["column_name"], r["value"]) for r in known}
+    full = passengers.clean_rows(table)
+    all_seen = {("sex", r["sex"]) for r in full.select("sex").distinct().collect()} | {
+        ("embarked", r["embarked"]) for r in full.select("embarked").distinct().collect()}
+    expected = usable.where(F.struct("sex", "embarked").isNotNull()).collect()
+    expected = [r for r in expected if ("sex", r["sex"]) in all_seen and ("embarked", r["embarked"]) in all_seen]
+    assert len(rows) == len(expected) and seen
+    assert all(0.0 <= r["probability"] <= 1.0 and r["prediction"] == int(r["probability"] > 0.5) for r in rows)
