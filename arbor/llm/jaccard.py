@@ -240,6 +240,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
 
 
+def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs``, with all columns, without near duplicates: the smallest ``doc_id`` of each group stays.
+
+    Of rows that repeat an id and its text one stays; rows without an id all stay.
+    """
+    groups = cut_lineage(near_duplicates(docs, width, percent), "groups")
+    left_out = groups.where("component_id <> doc_id").select("doc_id").distinct()
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    kept = docs.join(left_out, "doc_id", "left_anti")
+    again = kept.join(repeated, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text"))
+    once = kept.join(repeated, "doc_id", "left_anti").unionByName(again.dropDuplicates(["doc_id", "_text"]).drop("_text"))
+    return once.select(docs.columns)
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: four-word shingles, similarity of 0.85 or more."""
     return near_duplicates(read_table(spark, data_dir, "documents"), width=4, percent=85)

@@ -172,6 +172,14 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], seed: i
     return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
+def with_copies(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+    """``docs``, with all columns, each row as often as :func:`mix` says for its id; rows without an id once."""
+    changed = mixed.where("copies <> 1 and doc_id is not null").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    joined = docs.join(changed, "doc_id", "left").withColumn("_copies", F.coalesce("_copies", F.lit(1)))
+    times = F.explode(F.array_repeat(F.lit(0), F.col("_copies")))
+    return joined.where("_copies > 0").select(*docs.columns, times.alias("_copy")).drop("_copy")
+
+
 def label_domains(labels: DataFrame) -> DataFrame:
     """``doc_id, domain`` from quality labels: prose or poor text."""
     domain = F.when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "prose")

@@ -206,6 +206,19 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     return _featured(docs, model, "doc_id").select("doc_id", "score")
 
 
+def without_toxic(docs: DataFrame, model: Model, threshold: float = TOXIC) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose texts score below ``threshold``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, known = _Words(), shared.value
+        for batch in batches:
+            features = np.array([known.features(hashes.of(text)) for text in texts(batch)]).reshape(-1, 3)
+            yield batch.filter(pa.array(known.score(features) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a third of the ids, by their checksum, is never learned from."""
     docs = read_table(spark, data_dir, "documents")
