@@ -15,7 +15,6 @@ from arbor.workspace import cut_lineage
 
 # Rows per range bucket when ranking rows for contiguous folds.
 ROWS_PER_BUCKET = 500_000
-MAX_BUCKETS = 20_000
 
 
 def hash_split(
@@ -56,7 +55,7 @@ def ranked(
     driver. Returns the ranked frame and the row count.
     """
     n = df.count() if total is None else total
-    buckets = max(1, min(MAX_BUCKETS, -(-n // rows_per_bucket)))
+    buckets = max(1, -(-n // rows_per_bucket))
     salted = df.withColumn("_salt", F.rand(seed=17))
     spread = salted.repartitionByRange(buckets, *order_cols, "_salt").withColumn("_bucket", F.spark_partition_id())
     spread = cut_lineage(spread, "ranked")

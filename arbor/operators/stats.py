@@ -107,8 +107,8 @@ def correlation_matrix(df: DataFrame, cols: list[str], with_counts: bool = True)
     }
     rows = []
     for j, (a, b) in enumerate(pairs):
-        one, two = first[j], second[j]
-        n = one["n"]
+        one, two = first.get(j), second.get(j)  # absent for an empty table
+        n = one["n"] if one else 0
         defined = n >= 2 and one["lo_x"] != one["hi_x"] and one["lo_y"] != one["hi_y"]
         if not defined:
             r = None

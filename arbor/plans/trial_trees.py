@@ -20,7 +20,7 @@ from arbor.operators.tree import (
     leaf_distribution,
     tree_rules,
 )
-from arbor.plans.trials import FOLDS, TRIAL_CLASSES, complete_trials, split_trials
+from arbor.plans.trials import FOLDS, TRIAL_CLASSES, complete_trials, known_labels, split_trials
 from arbor.sources.tables import TRIAL_FEATURES, scale_trials
 from arbor.workspace import cut_lineage
 
@@ -28,8 +28,7 @@ COUNTS = count_column_names(TRIAL_CLASSES)
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = scale_trials(spark, data_dir).where(F.col("label").isin(TRIAL_CLASSES) | F.col("label").isNull())
-    return split_trials(t)
+    return split_trials(known_labels(scale_trials(spark, data_dir)))
 
 
 def _grow(train: DataFrame, max_depth: int | None = None) -> DataFrame:
@@ -157,7 +156,7 @@ def _fold_measures(confusion: DataFrame, convention: str, pseudocount: int) -> D
 def kfold_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fold weighted one-vs-rest measures of exact trees over 100
     contiguous folds of the complete trials."""
-    valid = complete_trials(scale_trials(spark, data_dir)).where(F.col("label").isin(TRIAL_CLASSES))
+    valid = complete_trials(known_labels(scale_trials(spark, data_dir))).where("label is not null")
     confusion, sizes = exact_tree_fold_confusion(valid, TRIAL_FEATURES, "label", ["trial_id"], FOLDS, TRIAL_CLASSES)
     m = _fold_measures(confusion, "standard", 0)
     return sizes.join(m, "fold").select(
@@ -178,7 +177,7 @@ def kfold_measures_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validation in the legacy style: 101 contiguous chunks, the
     first 100 tested, legacy cells with a pseudocount of one, weighted by
     support."""
-    valid = complete_trials(scale_trials(spark, data_dir)).where(F.col("label").isin(TRIAL_CLASSES))
+    valid = complete_trials(known_labels(scale_trials(spark, data_dir))).where("label is not null")
     confusion, sizes = exact_tree_fold_confusion(
         valid, TRIAL_FEATURES, "label", ["trial_id"], FOLDS, TRIAL_CLASSES, reserve_last=True
     )

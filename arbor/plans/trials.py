@@ -24,6 +24,13 @@ SPLIT_SEED = 12345
 TRAIN_SHARE = 0.7
 
 
+def known_labels(df: DataFrame) -> DataFrame:
+    """The trials unchanged; a label other than B, L, R or null stops the job and is named."""
+    label = F.col("label")
+    unknown = F.raise_error(F.concat(F.lit("unknown trial label: "), label)).cast("boolean")
+    return df.where(F.when(label.isNull() | label.isin(TRIAL_CLASSES), F.lit(True)).otherwise(unknown))
+
+
 def complete_trials(df: DataFrame) -> DataFrame:
     """Trials with all four features present."""
     return df.where(complete(df, TRIAL_FEATURES))

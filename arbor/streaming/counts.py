@@ -8,10 +8,7 @@ its latest batch.
 
 Daily counts drop records that arrive later than a fixed bound after their
 day ends, by a rule on the record itself, so the result does not depend on
-how the stream is cut into batches. A watermark on the day's deadline lets
-Spark emit each day once, in append mode, after it can no longer change,
-and evict its state; for a finished stream the days still open are read
-from the state store.
+the order of arrival or on how the stream is cut into batches.
 """
 
 from __future__ import annotations
@@ -37,18 +34,16 @@ def start_running_counts(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
+    # An empty first folder lets the result be read before any record has arrived.
+    empty = stream.sparkSession.createDataFrame([], counts.schema)
+    empty.write.mode("ignore").parquet(f"{out_path}/batch_id=-1")
     writer = counts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
-def latest_counts(spark: SparkSession, out_path: str, key_names: list[str], key_schema: str) -> DataFrame:
+def latest_counts(spark: SparkSession, out_path: str, key_names: list[str]) -> DataFrame:
     """The latest count of every group written by :func:`start_running_counts`."""
-    try:
-        changes = spark.read.parquet(out_path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], f"{key_schema}, n bigint")
-        raise
+    changes = spark.read.parquet(out_path)
     return changes.groupBy(*key_names).agg(F.max_by("n", "batch_id").cast("long").alias("n"))
 
 
@@ -76,46 +71,19 @@ def start_daily_counts(
     out_path: str,
     checkpoint: str,
     lateness_days: int = 7,
-    slack_days: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Count records per (UTC day of ``day_time``, label), dropping records
-    whose ``arrival_time`` is more than ``lateness_days`` after their day
-    ends. Each day is appended to ``out_path`` once the watermark passes its
-    deadline plus ``slack_days`` of tolerated disorder."""
+    whose ``arrival_time`` is more than ``lateness_days`` after their day ends.
+
+    The rule looks at each record alone, so neither arrival order nor batches
+    matter. Days and labels are few, so their counts stay in the state for
+    good and a day is corrected whenever one of its records still arrives.
+    ``deadline`` tells when a day closes.
+    """
     day = utc_day(stream, day_time)
     rows = stream.withColumn("day", day).withColumn(
         "deadline", day_end_plus(stream, F.col("day"), 1 + lateness_days, arrival_time)
     ).where(F.col(arrival_time) <= F.col("deadline"))
-    delay = f"{1 + lateness_days + slack_days} days"
-    counts = rows.withColumn("deadline", F.col("deadline").cast("timestamp")).withWatermark("deadline", delay).groupBy(
-        "deadline", "day", label.alias("label")
-    ).agg(F.count(F.lit(1)).alias("n"))
-    writer = (counts.writeStream.outputMode("append").format("parquet").option("path", out_path)
-              .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now).start()
-
-
-def daily_counts_result(
-    spark: SparkSession, out_path: str, checkpoint: str, label_type: str, lateness_days: int = 7
-) -> DataFrame:
-    """Days already emitted plus the days still open in the state store:
-    ``day, label, n``."""
-    schema = f"deadline timestamp, day date, label {label_type}, n bigint"
-    emitted = spark.read.schema(schema).parquet(out_path)
-    try:
-        raw = spark.read.format("statestore").load(checkpoint)
-        key_names = raw.schema["key"].dataType.names
-        value_names = raw.schema["value"].dataType.names
-        state = raw.select(
-            F.col("key")[key_names[0]].alias("deadline"),
-            F.col("key")[key_names[1]].alias("day"),
-            F.col("key")[key_names[2]].cast(label_type).alias("label"),
-            F.col("value")[value_names[0]].cast("long").alias("n"),
-        )
-        both = emitted.unionByName(state)
-    except Exception as err:
-        if "STATE" not in str(err).upper() and "PATH" not in str(err).upper():
-            raise
-        both = emitted
-    return both.select("day", "label", "n")
+    keys = [F.col("day"), label.alias("label"), F.col("deadline")]
+    return start_running_counts(rows, keys, out_path, checkpoint, available_now)

@@ -5,7 +5,10 @@ from __future__ import annotations
 import hashlib
 import re
 
+import pytest
+
 from arbor.plans import passengers, sparse, trial_trees
+from arbor.plans.trials import known_labels
 from arbor.sources.tables import TRIAL_FEATURES
 from tests.test_tree import brute_tree
 
@@ -70,3 +73,11 @@ def test_preview_first_record(spark, odd):
     if first["loaded_at"].microsecond:
         stamp += ("." + f"{first['loaded_at'].microsecond:06d}").rstrip("0")
     assert got["loaded_at"]["value"] == stamp
+
+
+def test_unknown_trial_label_is_named(spark):
+    rows = [(1, "L"), (2, None), (3, "X")]
+    trials_table = spark.createDataFrame(rows, "trial_id long, label string")
+    assert known_labels(trials_table.where("trial_id < 3")).count() == 2
+    with pytest.raises(Exception, match="unknown trial label: X"):
+        known_labels(trials_table).collect()

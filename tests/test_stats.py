@@ -50,3 +50,8 @@ def test_gini_and_class_counts(spark):
     assert g[2] == (1, 0.0)
     c = {r["label"]: (r["n"], r["share"], r["total"]) for r in stats.class_counts(df, "y").collect()}
     assert c["a"] == (2, 0.5, 4)
+
+
+def test_correlation_of_an_empty_table(spark):
+    found = stats.correlation_matrix(spark.createDataFrame([], "a double, b int"), ["a", "b"]).collect()
+    assert len(found) == 4 and all(r["n"] == 0 and r["r"] is None for r in found)

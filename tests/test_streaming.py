@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from arbor.functions.predictors import sum_rule_prediction
 from arbor.plans.trials import complete_trials
-from arbor.streaming.counts import daily_counts_result, latest_counts, start_daily_counts, start_running_counts
+from arbor.streaming import jobs
+from arbor.streaming.counts import latest_counts, start_daily_counts, start_running_counts
 from arbor.streaming.sources import folder_stream
 
 
@@ -39,7 +40,7 @@ def test_running_counts_survive_restart(spark, odd):
     run()
     run()
     got = {(r["label"], r["prediction"]): r["n"] for r in
-           latest_counts(spark, out, ["label", "prediction"], "label string, prediction string").collect()}
+           latest_counts(spark, out, ["label", "prediction"]).collect()}
     batch = complete_trials(trials).groupBy("label", sum_rule_prediction().alias("prediction")).count()
     assert got == {(r["label"], r["prediction"]): r["count"] for r in batch.collect()}
 
@@ -62,13 +63,54 @@ def test_daily_counts_drop_late_records(spark):
     out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
     stream = folder_stream(spark, source + "/*", df.schema, max_files_per_trigger=1)
     start_daily_counts(stream, "booked_at", "loaded_at", F.col("survived"), out, ckpt).awaitTermination()
-    got = {(r["day"], r["label"]): r["n"] for r in daily_counts_result(spark, out, ckpt, "int").collect()}
+    got = {(r["day"], r["label"]): r["n"] for r in latest_counts(spark, out, ["day", "label"]).collect()}
     assert got == {
         (dt.date(2025, 3, 1), 1): 1, (dt.date(2025, 3, 1), 0): 1,
         (dt.date(2025, 3, 2), None): 1, (dt.date(2025, 4, 10), 1): 2,
     }
-    emitted = spark.read.parquet(out).collect()
-    assert {r["day"] for r in emitted} >= {dt.date(2025, 3, 1), dt.date(2025, 3, 2)}
+
+
+def test_daily_counts_ignore_arrival_order(spark):
+    # Made-up bookings over 60 days, sent latest first and then earliest first.
+    day = dt.datetime(2025, 3, 1, 10, 0)
+    rows = [(i, day + dt.timedelta(days=i), day + dt.timedelta(days=i + i % 12), i % 2) for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, booked_at timestamp_ntz, loaded_at timestamp_ntz, survived int")
+    found = []
+    for bounds in ([(40, 60), (20, 40), (0, 20)], [(0, 20), (20, 40), (40, 60)]):
+        root = tempfile.mkdtemp(prefix="arbor-stream-")
+        out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
+        for i, part in enumerate(bounds):
+            _write_parts(df, os.path.join(root, f"in{i}"), [part], "id")
+            stream = folder_stream(spark, root + "/in*/*", df.schema)
+            start_daily_counts(stream, "booked_at", "loaded_at", F.col("survived"), out, ckpt).awaitTermination()
+        found.append(sorted(map(tuple, latest_counts(spark, out, ["day", "label"]).collect())))
+    assert found[0] == found[1] and len(found[0]) == sum(i % 12 <= 7 for i in range(60))
+
+
+def test_jobs_on_tables_of_several_files_resume(spark, tiny):
+    root = tempfile.mkdtemp(prefix="arbor-stream-")
+    tables = {name: spark.read.parquet(f"{tiny}/{name}.parquet") for name in ("passengers", "scale_trials")}
+    keys = {"passengers": "passenger_id", "scale_trials": "trial_id"}
+    found = {}
+    for turn in (0, 1):
+        for name, table in tables.items():
+            part = table.where(F.pmod(F.xxhash64(keys[name]), F.lit(2)) == turn)
+            part.repartition(3).write.mode("append").parquet(f"{root}/{name}.parquet")
+        for job in (jobs.stream_class_counts, jobs.stream_daily_class_counts, jobs.stream_trial_confusion):
+            found[job] = sorted(map(tuple, job(spark, root, f"{root}/{job.__name__}").collect()), key=str)
+        scored = jobs.stream_score_passengers(spark, root, f"{root}/scores").count()
+
+    people = tables["passengers"]
+    counts = people.groupBy("voyage_id", "survived").count()
+    assert found[jobs.stream_class_counts] == sorted(map(tuple, counts.collect()), key=str)
+    on_time = people.where("loaded_at <= date_add(to_date(booked_at), 8)")
+    counts = on_time.groupBy(F.to_date("booked_at"), "survived").count()
+    assert found[jobs.stream_daily_class_counts] == sorted(map(tuple, counts.collect()), key=str)
+    trials = complete_trials(tables["scale_trials"])
+    counts = trials.groupBy("label", sum_rule_prediction()).count()
+    assert found[jobs.stream_trial_confusion] == sorted(map(tuple, counts.collect()), key=str)
+    usable = people.dropna(subset=["pclass", "sex", "age", "sib_sp", "parch", "fare", "embarked"]).where("not isnan(fare)")
+    assert 0.95 * usable.count() <= scored <= usable.count()
 
 
 def test_scoring_stream_is_exactly_once(spark, tiny):
