@@ -98,7 +98,8 @@ def correlation_matrix(df: DataFrame, cols: list[str], with_counts: bool = True)
             F.min("_x").alias("lo_x"), F.max("_x").alias("hi_x"), F.min("_y").alias("lo_y"), F.max("_y").alias("hi_y"),
         ).collect()
     }
-    centre = {j: ((r["sx"] / r["n"], r["sy"] / r["n"]) if r["n"] else (0.0, 0.0)) for j, r in first.items()}
+    centre = dict.fromkeys(range(len(pairs)), (0.0, 0.0))
+    centre |= {j: (r["sx"] / r["n"], r["sy"] / r["n"]) for j, r in first.items() if r["n"]}
     second = {
         r["_j"]: r for r in unpivoted(centre).groupBy("_j").agg(
             F.sum(F.col("_x") * F.col("_y")).alias("sxy"), F.sum(F.col("_x") * F.col("_x")).alias("sxx"),
