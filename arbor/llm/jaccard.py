@@ -105,14 +105,12 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     """Length and positional bounds on two members of one shingle's list.
 
     Two sets of sizes n and m link when ``(100 + percent) * overlap >= percent * (n + m)``.
-    The overlap is at most what lies before and behind the shared shingle in both
-    orders. The first shingle that two sets share lies in both prefixes, so it is also
-    at most what follows a set's first prefix shingle that any other prefix has (``reach``).
+    The first shingle that linked sets share lies in both prefixes, and nothing before it
+    is shared, so their overlap is at most what each set has from there on. A pair may
+    fail this at later shared shingles; it is then still found at its first.
     """
     n, m, i, j = (F.col(f"{side}.{field}") for field in ("n", "place") for side in (a, b))
-    most = F.least(
-        F.least(i, j) + 1 + F.least(n - i - 1, m - j - 1), F.col(f"{a}.reach"), F.col(f"{b}.reach")
-    )
+    most = F.least(n - i, m - j)
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * most >= percent * (n + m))
 
 
@@ -186,14 +184,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     members = sets.select("node", F.posexplode("prefix").alias("place", "shingle"))
     repeated = members.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1").select("shingle")
     met = cut_lineage(members.join(repeated, "shingle"), "met")
-    first = met.groupBy("node").agg(F.min("place").alias("first"))
-    reach = first.join(sets, "node").select("node", "n", "common", (F.col("n") - F.col("first")).alias("reach"))
-    met = cut_lineage(met.join(reach, "node"), "members")
+    met = cut_lineage(met.join(sets.select("node", "n", "common"), "node"), "members")
 
     # First every shingle's members against the most typical of them.
-    centre = met.groupBy("shingle").agg(F.max(F.struct("common", "node", "n", "place", "reach")).alias("y"))
+    centre = met.groupBy("shingle").agg(F.max(F.struct("common", "node", "n", "place")).alias("y"))
     near_centre = (
-        met.select("shingle", F.struct("node", "n", "place", "reach").alias("x"))
+        met.select("shingle", F.struct("node", "n", "place").alias("x"))
         .join(centre, "shingle")
         .where((F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent))
     )
@@ -215,7 +211,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .where("low <> high")
         .select("shingle", "main")
     )
-    fields = F.struct("node", "n", "place", "reach", "component")
+    fields = F.struct("node", "n", "place", "component")
     outside = placed.join(split, "shingle").where("component <> main").select("shingle", "main", fields.alias("x"))
     rest = (
         outside.join(placed.select("shingle", fields.alias("y")), "shingle")
