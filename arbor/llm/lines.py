@@ -140,8 +140,8 @@ def _segment_keys(docs: DataFrame, own_only: bool) -> DataFrame:
     return docs.select("text").mapInArrow(run, "key long, line long, own boolean")
 
 
-def _verified(docs: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of ``pairs(a, b)`` of line hashes whose texts are close enough."""
+def _compared(docs: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs(a, b)`` of line hashes with ``apart``: 0 within the edits allowed, 1 within twice as many, else 2."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,8 +151,8 @@ def _verified(docs: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y = (batch.column(c).to_pylist() for c in ("x", "y"))
-            close = pa.array([within(a, b, EDITS) for a, b in zip(x, y, strict=True)], pa.bool_())
-            yield batch.select(["a", "b"]).filter(close)
+            apart = [0 if within(a, b, EDITS) else 1 if within(a, b, 2 * EDITS) else 2 for a, b in zip(x, y, strict=True)]
+            yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "apart": pa.array(apart, pa.int32())})
 
     lines = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     holders = lines.join(first, "line").select("first.doc_id").distinct()
@@ -161,7 +161,7 @@ def _verified(docs: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFrame:
     both = pairs.join(contents.select(F.col("line").alias("a"), F.col("content").alias("x")), "a").join(
         contents.select(F.col("line").alias("b"), F.col("content").alias("y")), "b"
     )
-    return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long, apart int")
 
 
 def _near_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
@@ -174,24 +174,29 @@ def _near_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
         return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
     tried = cut_lineage(met.where("line <> centre").select(*pair("line", "centre")).distinct(), "pairs")
-    groups = connected_components(_verified(docs, first, tried))
+    compared = cut_lineage(_compared(docs, first, tried), "compared")
+    groups = connected_components(compared.where("apart = 0"))
 
     # Keys of several lines: whatever is not yet with the first line meets the others.
     placed = met.where("more")
     for name in ("line", "centre"):
         of = groups.select(F.col("id").alias(name), F.col("component").alias(f"{name}_group"))
         placed = placed.join(of, name, "left").withColumn(f"{name}_group", F.coalesce(f"{name}_group", name))
-    placed = cut_lineage(placed.distinct(), "placed")
-    x, y = (placed.select("key", F.struct("line", "own", "line_group", "centre_group").alias(side)) for side in "xy")
+    ends = placed.select("*", *pair("line", "centre")).join(compared, ["a", "b"], "left")
+    placed = cut_lineage(ends.withColumn("apart", F.coalesce("apart", F.lit(0))).drop("a", "b").distinct(), "placed")
+    fields = F.struct("line", "own", "line_group", "centre_group", "apart")
+    x, y = (placed.select("key", fields.alias(side)) for side in "xy")
     rest = (
         x.where("x.line_group <> x.centre_group")
         .join(y, "key")
         .where("x.line_group <> y.line_group and (x.own or y.own)")
+        # By the triangle inequality, a line near the first one is not near a line twice as far from it.
+        .where("abs(x.apart - y.apart) < 2")
         .select(*pair("x.line", "y.line"))
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
-    more = _verified(docs, first, cut_lineage(rest, "pairs"))
+    more = _compared(docs, first, cut_lineage(rest, "pairs")).where("apart = 0").select("a", "b")
     return connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
 
