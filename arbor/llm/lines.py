@@ -4,7 +4,8 @@ Lines within a few edits of each other are found by segments: a line cut into
 one more segment than the edits allowed keeps at least one segment unchanged.
 Each distinct line's segments are indexed by length and place, and every line
 looks up those of its substrings that could be such a segment. What meets is
-verified by a banded bit-parallel edit distance.
+verified by a banded bit-parallel edit distance, unless the neighbouring
+characters of the two lines already differ by more than the edits could change.
 
 A segment shared by very many lines does not make them all meet each other:
 they first meet one of them, and then only lines that are still apart.
@@ -14,8 +15,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 from xxhash import xxh64_intdigest
@@ -99,6 +101,22 @@ def within(a: str, b: str, edits: int) -> bool:
     return distance <= edits
 
 
+def letter_pairs(line: str) -> int:
+    """64 bits: whether neighbouring characters that hash to each occur an odd number of times.
+
+    An edit takes away and adds four pairs of neighbours at most, so ``n``
+    edits change no more than ``4 * n`` bits.
+    """
+    codes = np.frombuffer(line.encode("utf-32-le"), "<u4")
+    places = (codes[:-1] * np.uint32(2654435761) + codes[1:] * np.uint32(2246822519)) >> np.uint32(26)
+    odd = (np.bincount(places, minlength=64) & 1).astype(np.uint8)
+    return int(np.packbits(odd).view("<i8")[0])
+
+
+def _may_be_near(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= 4 * EDITS
+
+
 def _occurrences(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,12 +132,12 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 
 
 def _segment_keys(docs: DataFrame, own_only: bool) -> DataFrame:
-    """``key, line, own`` of the distinct lines of each task."""
+    """``key, line, bits, own`` of the distinct lines of each task; ``bits`` are its letter pairs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            keys, lines, own = [], [], []
+            keys, lines, bits, own = [], [], [], []
             for text in batch.column("text").to_pylist():
                 for _, line in _lines(text):
                     if (name := _signed(line)) in seen:
@@ -133,15 +151,17 @@ def _segment_keys(docs: DataFrame, own_only: bool) -> DataFrame:
                     keys += [key for key, _ in found]
                     own += [flag for _, flag in found]
                     lines += [name] * len(found)
+                    bits += [letter_pairs(line)] * len(found)
             if len(seen) > REMEMBERED_LINES:
                 seen.clear()
-            yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(lines, pa.int64()), pa.array(own, pa.bool_())], ["key", "line", "own"])
+            columns = [pa.array(c, pa.int64()) for c in (keys, lines, bits)]
+            yield pa.record_batch([*columns, pa.array(own, pa.bool_())], ["key", "line", "bits", "own"])
 
-    return docs.select("text").mapInArrow(run, "key long, line long, own boolean")
+    return docs.select("text").mapInArrow(run, "key long, line long, bits long, own boolean")
 
 
-def _compared(docs: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``pairs(a, b)`` of line hashes with ``apart``: 0 within the edits allowed, 1 within twice as many, else 2."""
+def _near_pairs(docs: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those ``pairs(a, b)`` of line hashes whose lines are within the edits allowed."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,8 +171,8 @@ def _compared(docs: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y = (batch.column(c).to_pylist() for c in ("x", "y"))
-            apart = [0 if within(a, b, EDITS) else 1 if within(a, b, 2 * EDITS) else 2 for a, b in zip(x, y, strict=True)]
-            yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "apart": pa.array(apart, pa.int32())})
+            near = pa.array([within(a, b, EDITS) for a, b in zip(x, y, strict=True)], pa.bool_())
+            yield batch.select(["a", "b"]).filter(near)
 
     lines = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     holders = lines.join(first, "line").select("first.doc_id").distinct()
@@ -161,42 +181,42 @@ def _compared(docs: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFrame:
     both = pairs.join(contents.select(F.col("line").alias("a"), F.col("content").alias("x")), "a").join(
         contents.select(F.col("line").alias("b"), F.col("content").alias("y")), "b"
     )
-    return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long, apart int")
+    return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
 def _near_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
     """``id, component`` of distinct lines that are linked to others by small edits."""
-    centre = _segment_keys(docs, own_only=True).groupBy("key").agg(F.min("line").alias("centre"), F.max("line").alias("last"))
+    own = _segment_keys(docs, own_only=True).groupBy("key").agg(F.min(F.struct("line", "bits")).alias("first"), F.max("line").alias("last"))
+    centre = own.select("key", F.col("first.line").alias("centre"), F.col("first.bits").alias("centre_bits"), "last")
     met = _segment_keys(docs, own_only=False).join(centre, "key").where("line <> centre or centre <> last")
-    met = cut_lineage(met.select("key", "line", "own", "centre", (F.col("centre") != F.col("last")).alias("more")), "met")
+    met = cut_lineage(met.withColumn("more", F.col("centre") != F.col("last")).drop("last"), "met")
 
     def pair(a: str, b: str) -> list:
         return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
-    tried = cut_lineage(met.where("line <> centre").select(*pair("line", "centre")).distinct(), "pairs")
-    compared = cut_lineage(_compared(docs, first, tried), "compared")
-    groups = connected_components(compared.where("apart = 0"))
+    tried = met.where("line <> centre").where(_may_be_near("bits", "centre_bits")).select(*pair("line", "centre"))
+    tried = cut_lineage(tried.distinct(), "pairs")
+    groups = connected_components(_near_pairs(docs, first, tried))
 
     # Keys of several lines: whatever is not yet with the first line meets the others.
     placed = met.where("more")
     for name in ("line", "centre"):
         of = groups.select(F.col("id").alias(name), F.col("component").alias(f"{name}_group"))
         placed = placed.join(of, name, "left").withColumn(f"{name}_group", F.coalesce(f"{name}_group", name))
-    ends = placed.select("*", *pair("line", "centre")).join(compared, ["a", "b"], "left")
-    placed = cut_lineage(ends.withColumn("apart", F.coalesce("apart", F.lit(0))).drop("a", "b").distinct(), "placed")
-    fields = F.struct("line", "own", "line_group", "centre_group", "apart")
+    placed = placed.select("key", "line", "bits", "own", "line_group", (F.col("line_group") != F.col("centre_group")).alias("open"))
+    placed = cut_lineage(placed.distinct(), "placed")
+    fields = F.struct("line", "bits", "own", "line_group", "open")
     x, y = (placed.select("key", fields.alias(side)) for side in "xy")
     rest = (
-        x.where("x.line_group <> x.centre_group")
+        x.where("x.open")
         .join(y, "key")
-        .where("x.line_group <> y.line_group and (x.own or y.own)")
-        # By the triangle inequality, a line near the first one is not near a line twice as far from it.
-        .where("abs(x.apart - y.apart) < 2")
+        .where("x.line_group <> y.line_group and (x.own or y.own) and (x.line < y.line or not y.open)")
+        .where(_may_be_near("x.bits", "y.bits"))
         .select(*pair("x.line", "y.line"))
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
-    more = _compared(docs, first, cut_lineage(rest, "pairs")).where("apart = 0").select("a", "b")
+    more = _near_pairs(docs, first, cut_lineage(rest, "pairs"))
     return connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from arbor.llm.lines import EDITS, MIN_CHARS, dedupe_lines, within
+from arbor.llm.lines import EDITS, MIN_CHARS, dedupe_lines, letter_pairs, within
 
 
 def _distance(a, b):
@@ -34,6 +34,15 @@ def test_banded_distance():
         assert within(a, b, k) == (_distance(a, b) <= k), (a, b, k)
 
 
+def test_few_letter_pairs_change_with_an_edit():
+    rng = random.Random(3)
+    for _ in range(4000):
+        a = "".join(rng.choices("abcdefgh é", k=rng.randrange(5, 60)))
+        b = _edited(rng, a, rng.randrange(4))
+        changed = (letter_pairs(a) ^ letter_pairs(b)) & (1 << 64) - 1
+        assert changed.bit_count() <= 4 * _distance(a, b), (a, b)
+
+
 def test_same_as_all_pairs(spark):
     """Made-up lines: copies, chains of small edits, and a large group around one line."""
     rng = random.Random(2)
