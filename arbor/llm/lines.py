@@ -14,6 +14,7 @@ they first meet one of them, and then only lines that are still apart.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,8 @@ MIN_CHARS = 25
 REMEMBERED_LINES = 500_000
 
 
-def _signed(text: str) -> int:
-    value = xxh64_intdigest(text)
+def _signed(text: str, seed: int = 0) -> int:
+    value = xxh64_intdigest(text, seed)
     return value - (1 << 64) if value >> 63 else value
 
 
@@ -57,20 +58,24 @@ def segments(length: int, edits: int) -> list[tuple[int, int]]:
     return found
 
 
-def probes(line: str, edits: int) -> Iterator[tuple[int, bool]]:
-    """Keys under which a line of the same or a smaller length may have an equal segment.
+@lru_cache(maxsize=10_000)
+def windows(own: int, edits: int) -> list[tuple[int, int, int, bool]]:
+    """Where a line of ``own`` characters may hold a segment of a line as long or a little shorter.
 
     Of all places of a segment, only those are looked up that leave no more
     edits before and behind it than could be there if it is the first or the
-    last to agree. The flag marks the line's own segments.
+    last to agree. Each is a start, an end, a number for the segment and that
+    line's length, and whether it is one of the line's own segments.
     """
-    for length in range(max(1, len(line) - edits), len(line) + 1):
-        gap = len(line) - length
+    found = []
+    for length in range(max(1, own - edits), own + 1):
+        gap = own - length
         for k, (place, size) in enumerate(segments(length, edits)):
             low = max(0, place - k, place + gap - (edits - k))
-            high = min(len(line) - size, place + k, place + gap + (edits - k))
-            for start in range(low, high + 1):
-                yield _signed(f"{length} {k} {line[start : start + size]}"), not gap and start == place
+            high = min(own - size, place + k, place + gap + (edits - k))
+            name = length * (edits + 1) + k
+            found += [(start, start + size, name, not gap and start == place) for start in range(low, high + 1)]
+    return found
 
 
 def within(a: str, b: str, edits: int) -> bool:
@@ -109,8 +114,7 @@ def letter_pairs(line: str) -> int:
     """
     codes = np.frombuffer(line.encode("utf-32-le"), "<u4")
     places = (codes[:-1] * np.uint32(2654435761) + codes[1:] * np.uint32(2246822519)) >> np.uint32(26)
-    odd = (np.bincount(places, minlength=64) & 1).astype(np.uint8)
-    return int(np.packbits(odd).view("<i8")[0])
+    return int(np.bitwise_xor.reduce(np.uint64(1) << places.astype(np.uint64)).astype(np.int64))
 
 
 def _may_be_near(a: str, b: str) -> Column:
@@ -143,13 +147,9 @@ def _segment_keys(docs: DataFrame, own_only: bool) -> DataFrame:
                     if (name := _signed(line)) in seen:
                         continue
                     seen.add(name)
-                    if own_only:
-                        cut = enumerate(segments(len(line), EDITS))
-                        found = [(_signed(f"{len(line)} {k} {line[s : s + size]}"), True) for k, (s, size) in cut]
-                    else:
-                        found = list(probes(line, EDITS))
-                    keys += [key for key, _ in found]
-                    own += [flag for _, flag in found]
+                    found = [w for w in windows(len(line), EDITS) if w[3] or not own_only]
+                    keys += [_signed(line[start:end], segment) for start, end, segment, _ in found]
+                    own += [w[3] for w in found]
                     lines += [name] * len(found)
                     bits += [letter_pairs(line)] * len(found)
             if len(seen) > REMEMBERED_LINES:
