@@ -1,21 +1,21 @@
 """Log-likelihoods of whole documents under a recurrent language model of the corpus.
 
-All training documents are counted. The frequent words are modelled by a small
-gated network, which several tasks train on their own documents and whose
-parameters are then averaged. Other words keep their share by count inside
-one class. The most frequent counts are sent to every task; only rarer words
+All training documents are counted and learned from. The frequent words are
+modelled by a small gated network, which many tasks train on their own
+documents and whose parameters are then averaged. Other words keep their share
+by count inside one class. The most frequent counts are sent to every task; only rarer words
 are joined with the count table.
 """
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -27,15 +27,17 @@ from arbor.workspace import cut_lineage
 
 #: Counts of at most so many words are held by every task (about 10 MB).
 HELD_WORDS = 1 << 19
-#: The network learns from one in so many training documents, in this many rounds.
-LEARN_ONE_IN = 50
+#: Times that the network reads all training documents; its copies are averaged after each.
 ROUNDS = 2
-#: Documents per learning task, about, and most of these tasks; each returns all parameters (0.4 MB).
-DOCUMENTS_PER_TASK = 600
-MOST_TASKS = 64
+#: Documents per learning task, about.
+DOCUMENTS_PER_TASK = 3000
+#: Copies of the parameters (0.4 MB each) that are averaged in one place.
+AVERAGED_AT_ONCE = 64
 #: Words handled at once; bounds a task's memory.
 CHUNK = 1_500_000
 
+LEARNED = "read long, parameters binary"
+
 #: Stands for the end of a text; no word contains a line break.
 _END = np.array([xxh64_intdigest(b"\n")], np.uint64)
 
@@ -55,6 +57,20 @@ def _chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[li
         yield keys, words
 
 
+def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Whole texts of ``places``, about ``CHUNK`` words at a time."""
+    found, size = [], 0
+    for batch in batches:
+        for places in batch.column("places").to_pylist():
+            found.append(np.frombuffer(places, np.int16))
+            size += len(found[-1])
+            if size > CHUNK:
+                yield found
+                found, size = [], 0
+    if found:
+        yield found
+
+
 def count_tokens(docs: DataFrame) -> DataFrame:
     """``word, n``: occurrences of every word, by its hash, and of the text end."""
 
@@ -114,29 +130,54 @@ def _vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(keys[order], table["n"].to_numpy(np.int64)[order], places[order], tokens, words)
 
 
+def _places(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """The network's numbers for the words of every text, as 16-bit integers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words in _chunks(batches, "text"):
+            found = [vocabulary.value.find(w)[1].astype(np.int16).tobytes() for w in words]
+            yield pa.record_batch({"places": pa.array(found, pa.binary())})
+
+    return docs.select("text").mapInArrow(run, "places binary")
+
+
+def _average(batches: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
+    """One row ``read, parameters`` of several: their mean, weighted by the words read."""
+    total, sums = 0, {}
+    for batch in batches:
+        for read, parameters in zip(*(batch.column(c).to_pylist() for c in ("read", "parameters")), strict=True):
+            total += read
+            for name, value in pickle.loads(parameters).items():
+                sums[name] = sums.get(name, 0) + read * value.astype(np.float64)
+    mean = {name: (value / max(total, 1)).astype(np.float32) for name, value in sums.items()}
+    return pa.record_batch({"read": [total], "parameters": pa.array([pickle.dumps(mean)], pa.binary())})
+
+
 def _train(docs: DataFrame, vocabulary: Vocabulary) -> dict[str, np.ndarray]:
-    """Rounds of training on separate shares of the sample, and averaging by the words read."""
+    """Rounds of training on separate shares of all documents, and averaging by the words read."""
     context = docs.sparkSession.sparkContext
-    sample = cut_lineage(docs.where(F.pmod(F.xxhash64("doc_id", F.lit("learn")), F.lit(LEARN_ONE_IN)) == 0).select("text"), "sample")
-    tasks = min(MOST_TASKS, max(1, sample.count() // DOCUMENTS_PER_TASK))
-    parameters, known = initial(vocabulary.chances()), context.broadcast(vocabulary)
-    for _ in range(ROUNDS):
+    places = cut_lineage(_places(docs, context.broadcast(vocabulary)), "places")
+    tasks = -(-places.count() // DOCUMENTS_PER_TASK)
+    parameters = initial(vocabulary.chances())
+    for _ in range(ROUNDS if tasks else 0):
         start = context.broadcast(parameters)
 
         def run(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
             reader, read = Reader(start.value), 0
-            for _, words in _chunks(batches, "text"):
+            for texts in _grouped(batches):
                 reader.forget()
-                for tokens, owner, starts in lanes([known.value.find(w)[1] for w in words], LEARNING_LANES):
+                for tokens, owner, starts in lanes(texts, LEARNING_LANES):
                     reader.read(tokens, owner, starts, learn=True)
                     read += int((owner >= 0).sum())
             yield pa.record_batch({"read": [read], "parameters": pa.array([pickle.dumps(reader.p)], pa.binary())})
 
-        rows = [r for r in sample.repartition(tasks).mapInArrow(run, "read long, parameters binary").collect() if r.read]
-        total = sum(r.read for r in rows)
-        if total:
-            learned = [(r.read / total, pickle.loads(r.parameters)) for r in rows]
-            parameters = {name: sum(w * p[name] for w, p in learned).astype(np.float32) for name in parameters}
+        learned, copies = places.repartition(tasks).mapInArrow(run, LEARNED), tasks
+        while copies > AVERAGED_AT_ONCE:
+            copies = -(-copies // AVERAGED_AT_ONCE)
+            learned = learned.repartition(copies).mapInArrow(lambda batches: iter([_average(batches)]), LEARNED)
+        found = _average(learned.toArrow().to_batches())
+        if found.column("read")[0].as_py():
+            parameters = pickle.loads(found.column("parameters")[0].as_py())
     return parameters
 
 

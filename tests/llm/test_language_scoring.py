@@ -23,7 +23,6 @@ def _rows():
 
 def test_scores(spark, monkeypatch):
     monkeypatch.setattr(language_scoring, "HELD_WORDS", 250)
-    monkeypatch.setattr(language_scoring, "LEARN_ONE_IN", 1)
     monkeypatch.setattr(language_scoring, "ROUNDS", 12)
     rows = _rows()
     docs = spark.createDataFrame(rows, "doc_id long, text string, score string").repartition(3)
@@ -45,6 +44,22 @@ def test_scores(spark, monkeypatch):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_learns_from_every_document(spark, monkeypatch):
+    """Each task starts from the same parameters, so a document that is left out would not move them."""
+    monkeypatch.setattr(language_scoring, "DOCUMENTS_PER_TASK", 1)
+    monkeypatch.setattr(language_scoring, "AVERAGED_AT_ONCE", 2)
+    read = []
+    average = language_scoring._average
+    monkeypatch.setattr(language_scoring, "_average", lambda batches: read.append(average(batches)) or read[-1])
+    docs = spark.createDataFrame([(i, "one two three " * (i + 1)) for i in range(9)], "doc_id long, text string")
+    vocabulary = language_scoring._vocabulary(language_scoring.count_tokens(docs))
+    learned = language_scoring._train(docs, vocabulary)
+    assert [r.column("read")[0].as_py() for r in read] == [vocabulary.tokens] * language_scoring.ROUNDS
+    start = gated_model.initial(vocabulary.chances())
+    assert all(np.isfinite(learned[name]).all() for name in start)
+    assert not np.array_equal(learned["class"], start["class"])
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert language_scoring.score_documents(docs, F.lit(True)).collect() == []
