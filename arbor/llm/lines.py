@@ -29,7 +29,7 @@ from arbor.workspace import cut_lineage
 
 #: Edits within which two lines count as the same.
 EDITS = 2
-#: Shorter lines stay as they are.
+#: Shorter lines are the same only if they are equal, and of these, single words always stay.
 MIN_CHARS = 25
 #: Lines that a task remembers so as not to send them again.
 REMEMBERED_LINES = 500_000
@@ -40,10 +40,22 @@ def _signed(text: str, seed: int = 0) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+def _long_lines(text: str | None) -> Iterator[str]:
+    """Stripped contents of the lines that are long enough to be compared by edits."""
+    for line in (text or "").split("\n"):
+        if len(line) >= MIN_CHARS and len(line := line.strip()) >= MIN_CHARS:
+            yield line
+
+
 def _lines(text: str | None) -> Iterator[tuple[int, str]]:
-    """Numbers and stripped contents of the lines that are long enough."""
+    """Numbers and stripped contents of the lines that may go: the long ones, and short ones of several words.
+
+    Single short words, brackets and rules are ordinary parts of lists, code
+    and tables, which would fall apart without them.
+    """
     for number, line in enumerate((text or "").split("\n")):
-        if len(line) >= MIN_CHARS and len(line := line.strip()) >= MIN_CHARS:
+        line = line.strip()
+        if len(line) >= MIN_CHARS or len(line.split(None, 1)) > 1:
             yield number, line
 
 
@@ -143,7 +155,7 @@ def _segment_keys(docs: DataFrame, own_only: bool) -> DataFrame:
         for batch in batches:
             keys, lines, bits, own = [], [], [], []
             for text in batch.column("text").to_pylist():
-                for _, line in _lines(text):
+                for line in _long_lines(text):
                     if (name := _signed(line)) in seen:
                         continue
                     seen.add(name)
@@ -165,7 +177,7 @@ def _near_pairs(docs: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFram
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {_signed(line): line for text in batch.column("text").to_pylist() for _, line in _lines(text)}
+            found = {_signed(line): line for text in batch.column("text").to_pylist() for line in _long_lines(text)}
             yield pa.record_batch({"line": pa.array(list(found), pa.int64()), "content": pa.array(list(found.values()), pa.string())})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,7 +238,8 @@ def dedupe_lines(docs: DataFrame) -> DataFrame:
     ``docs(doc_id, text, ...)`` comes back with all its columns, ``text``
     without the removed lines, and ``removed_lines``, how many went. The first
     line is that of the smallest ``doc_id``, then the one highest up. Lines
-    under ``MIN_CHARS`` characters stay. Rows without an id or text stay
+    under ``MIN_CHARS`` characters go only if they equal an earlier one and
+    have more than one word. Rows without an id or text stay
     unchanged. Rows that repeat an id and a text keep the same lines.
     """
     source = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -251,9 +264,9 @@ def dedupe_lines(docs: DataFrame) -> DataFrame:
             for text, extra in zip(batch.column(position).to_pylist(), batch.column(len(names)), strict=True):
                 gone = {(e["number"], e["line"]) for e in extra.as_py() or ()}
                 if gone and text is not None:
-                    long = dict(_lines(text))
+                    known = dict(_lines(text))
                     lines = text.split("\n")
-                    left = [line for i, line in enumerate(lines) if i not in long or (i, _signed(long[i])) not in gone]
+                    left = [line for i, line in enumerate(lines) if i not in known or (i, _signed(known[i])) not in gone]
                     removed.append(len(lines) - len(left))
                     text = "\n".join(left)
                 else:

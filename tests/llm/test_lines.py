@@ -53,7 +53,7 @@ def test_same_as_all_pairs(spark):
         rows.append((i, "\n".join([*lines, "short", _edited(rng, base[0], 1)]), "x"))
     docs = spark.createDataFrame([*rows, (None, rows[0][1], ""), (99, None, ""), (100, "", "")], "doc_id long, text string, removed string")
 
-    found = [(i, n, line.strip()) for i, text, _ in rows for n, line in enumerate(text.split("\n")) if len(line.strip()) >= MIN_CHARS]
+    found = [(i, n, line.strip()) for i, text, _ in rows for n, line in enumerate(text.split("\n")) if len(line.strip()) >= MIN_CHARS or " " in line.strip()]
     root = list(range(len(found)))
 
     def find(i):
@@ -63,7 +63,8 @@ def test_same_as_all_pairs(spark):
 
     for i in range(len(found)):
         for j in range(i):
-            if abs(len(found[i][2]) - len(found[j][2])) <= EDITS and _distance(found[i][2], found[j][2]) <= EDITS:
+            a, b = found[i][2], found[j][2]
+            if a == b or min(len(a), len(b)) >= MIN_CHARS and abs(len(a) - len(b)) <= EDITS and _distance(a, b) <= EDITS:
                 x, y = sorted((find(i), find(j)))
                 root[y] = x
     gone = {found[i][:2] for i in range(len(found)) if find(i) != i}
@@ -72,5 +73,16 @@ def test_same_as_all_pairs(spark):
     assert {r.doc_id: r.text for r in dedupe_lines(docs.repartition(4)).collect()} == expected
 
 
+def test_short_lines(spark):
+    """Equal short lines of several words go; near ones and single words stay."""
+    rows = [(1, "All rights reserved.\nEnd\n}"), (2, "a\n  All rights reserved. \nEnd\n}"), (3, "All rights reserved\nx y\nx y\n\n\nEnd")]
+    found = dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in found} == {
+        1: (rows[0][1], 0),
+        2: ("a\nEnd\n}", 1),
+        3: ("All rights reserved\nx y\n\n\nEnd", 1),
+    }
+
+
 def test_empty_table(spark):
     assert dedupe_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
