@@ -1,7 +1,8 @@
 """Which licence each file is under: by its own notice, or by the nearest directory's.
 
-Sentences that speak of licences are compared with known notices by the
-cosine of their TF-IDF vectors. A file without a notice of its own inherits
+Lines and sentences that speak of licences are compared with known notices by
+the cosine of their TF-IDF vectors. Sentences and titles may be wrapped over
+several lines, also of a comment. A file without a notice of its own inherits
 from the licence file in its directory, or else in the closest one above it.
 Everything is made of DataFrame expressions and joins.
 """
@@ -13,7 +14,16 @@ from pyspark.sql import functions as F
 
 from arbor.workspace import cut_lineage
 
-#: Usual notices and first lines of licence texts, by SPDX identifier.
+def _gnu_headers(kind: str, version: str) -> list[str]:
+    """The standard file header of a GNU licence, as programs and libraries have it."""
+    return [
+        f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {kind} License "
+        f"as published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version."
+        for work in ("program", "library")
+    ]
+
+
+#: Usual notices, standard file headers and titles of licence texts, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
@@ -27,12 +37,37 @@ NOTICES = {
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3",
         "GNU General Public License version 3, 29 June 2007",
+        *_gnu_headers("General Public", "3"),
+    ],
+    "GPL-2.0": [
+        "This program is licensed under the GNU General Public License, version 2",
+        "GNU General Public License version 2, June 1991",
+        *_gnu_headers("General Public", "2"),
+    ],
+    "LGPL-3.0": [
+        "Licensed under the GNU Lesser General Public License, version 3",
+        "GNU Lesser General Public License version 3, 29 June 2007",
+        *_gnu_headers("Lesser General Public", "3"),
+    ],
+    "LGPL-2.1": [
+        "Licensed under the GNU Lesser General Public License, version 2.1",
+        "GNU Lesser General Public License version 2.1, February 1999",
+        *_gnu_headers("Lesser General Public", "2.1"),
+    ],
+    "AGPL-3.0": [
+        "Licensed under the GNU Affero General Public License, version 3",
+        "GNU Affero General Public License version 3, 19 November 2007",
+        *_gnu_headers("Affero General Public", "3"),
+    ],
+    "BSD-3-Clause": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "provided that the following conditions are met:",
+    ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "Mozilla Public License Version 2.0",
     ],
-    "GPL-2.0": ["This program is licensed under the GNU General Public License, version 2"],
-    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3"],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"],
@@ -40,10 +75,12 @@ NOTICES = {
     "All-Rights-Reserved": ["All rights reserved"],
 }
 #: Sentences without one of these words are no notices.
-SPEAKS_OF_LICENCES = r"(?i)licen[sc]e|rights reserved|permission is hereby|redistribution and use|public domain|creative commons"
+SPEAKS_OF_LICENCES = r"(?i)licen[sc]e|rights\W+reserved|permission\W+is\W+hereby|redistribution\W+and\W+use|public\W+domain|creative\W+commons"
 #: Names of files that hold the licence of their directory.
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying)([._-].*)?$"
 SENTENCE_END = r"\n|(?<=[.!?;])\s+"
+#: Ends of sentences and titles that may be wrapped: a line without words, or a new sentence after comment marks.
+WRAPPED_END = r"\n[^\p{L}\p{N}\n]*\n|(?<=[.!?])\s[^\p{L}\p{N}]*(?=\p{L})"
 LEAST_COSINE = 0.7
 
 
@@ -54,17 +91,20 @@ def _terms(text: str) -> Column:
 def _own_notices(files: DataFrame) -> DataFrame:
     """``path, license, cosine`` of the files that hold a known notice; the best one each."""
     speaking = files.where(F.col("path").isNotNull() & F.col("text").rlike(SPEAKS_OF_LICENCES))
-    sentences = speaking.select("path", F.explode(F.split("text", SENTENCE_END)).alias("sentence"))
+    parts = F.concat(F.split("text", SENTENCE_END), F.split("text", WRAPPED_END))
+    sentences = speaking.select("path", F.explode(parts).alias("sentence"))
     sentences = sentences.where(F.col("sentence").rlike(SPEAKS_OF_LICENCES))
     # Equal sentences are compared once, however many files hold them.
-    held = cut_lineage(sentences.select("path", F.array_join(_terms("sentence"), " ").alias("said")).distinct(), "notices")
-    said = held.groupBy("said").agg(F.count("*").alias("files"))
+    # They go by a digest, as each of their words takes the name along.
+    words = sentences.select("path", F.array_join(_terms("sentence"), " ").alias("words")).distinct()
+    held = cut_lineage(words.withColumn("said", F.md5("words")), "notices")
+    said = held.groupBy("said", "words").agg(F.count("*").alias("files"))
 
     rows = [(name, k, text) for name, texts in NOTICES.items() for k, text in enumerate(texts)]
     known = files.sparkSession.createDataFrame(rows, "license string, k int, text string")
     known = known.select("license", "k", F.explode(_terms("text")).alias("term")).groupBy("license", "k", "term").count()
 
-    terms = said.select("said", "files", F.explode(F.split("said", " ")).alias("term"))
+    terms = said.select("said", "files", F.explode(F.split("words", " ")).alias("term"))
     terms = terms.groupBy("said", "files", "term").count()
     total = held.count()
     seen = terms.join(F.broadcast(known.select("term").distinct()), "term").groupBy("term").agg(F.sum("files").alias("df"))
@@ -79,7 +119,9 @@ def _own_notices(files: DataFrame) -> DataFrame:
     cosine = F.sum(F.col("w") * F.col("v")) / F.first("norm_v")
     scored = weighed.join(F.broadcast(own), "term").groupBy("said", "license", "k").agg(cosine.alias("along")).join(norm, "said")
     scored = scored.withColumn("cosine", F.col("along") / F.col("norm_w")).where(F.col("cosine") >= LEAST_COSINE)
-    best = F.max(F.struct("cosine", "license")).alias("best")
+    # Free licences also follow the words "All rights reserved", which count only by themselves.
+    grants = (F.col("license") != "All-Rights-Reserved").alias("grants")
+    best = F.max(F.struct(grants, "cosine", "license")).alias("best")
     return (
         held.join(scored.groupBy("said").agg(best), "said")
         .groupBy("path")

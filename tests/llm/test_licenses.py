@@ -39,5 +39,55 @@ def test_notices_and_inheritance(spark):
     )
 
 
+GNU = """ *  This {0} is free software{1} you can redistribute it and/or modify
+ *  it under the terms of the GNU {2} License as published by
+ *  the Free Software Foundation{3} either version {4} of the License, or
+ *  (at your option) any later version.
+ *
+ *  This {0} is distributed in the hope that it will be useful,
+ *  but WITHOUT ANY WARRANTY; without even the implied warranty of
+ *  MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ *  GNU {2} License for more details.
+ */
+int x;"""
+MPL = """# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this
+# file, You can obtain one at http://mozilla.org/MPL/2.0/.
+import x"""
+BSD = """// All rights reserved.
+//
+// Redistribution and use in source and binary forms, with or without
+// modification, are permitted provided that the following conditions
+// are met:
+// 1. Redistributions of source code must retain the above copyright
+//    notice, this list of conditions and the following disclaimer."""
+TITLE = """                    GNU {0} LICENSE
+                       Version {1}
+
+ Copyright (C) Free Software Foundation, Inc.
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed."""
+
+
+def test_wrapped_headers_and_titles(spark):
+    """The standard wording, wrapped as it usually is."""
+    files = {
+        "h/gpl2.c": (GNU.format("program", ";", "General Public", ";", "2"), "GPL-2.0"),
+        "h/gpl3.c": (GNU.format("program", ":", "General Public", ",", "3"), "GPL-3.0"),
+        "h/lgpl21.c": (GNU.format("library", ";", "Lesser General Public", ";", "2.1"), "LGPL-2.1"),
+        "h/lgpl3.c": (GNU.format("program", ":", "Lesser General Public", ",", "3"), "LGPL-3.0"),
+        "h/agpl3.c": (GNU.format("program", ":", "Affero General Public", ",", "3"), "AGPL-3.0"),
+        "h/mpl.py": (MPL, "MPL-2.0"),
+        "h/bsd.cc": (BSD, "BSD-3-Clause"),
+        "a/COPYING": (TITLE.format("GENERAL PUBLIC", "2, June 1991"), "GPL-2.0"),
+        "a/x.c": ("int x;", "GPL-2.0"),
+        "a/b/COPYING": (TITLE.format("GENERAL PUBLIC", "3, 29 June 2007"), "GPL-3.0"),
+        "a/b/x.c": ("int x;", "GPL-3.0"),
+        "a/b/c/LICENSE": (TITLE.format("LESSER GENERAL PUBLIC", "3, 29 June 2007"), "LGPL-3.0"),
+    }
+    found = scan_licences(spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string"))
+    assert {r.path: r.license for r in found.collect()} == {path: license for path, (_, license) in files.items()}
+
+
 def test_empty_table(spark):
     assert scan_licences(spark.createDataFrame([], "path string, text string")).collect() == []
