@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arbor.functions.cleaning import complete
-from arbor.operators.tree import candidate_gains, class_labels
+from arbor.operators.tree import candidate_gains, class_labels, with_value_ranges
 
 
 def threshold_partition(df: DataFrame, feature: str, threshold, label: str) -> DataFrame:
@@ -23,11 +23,16 @@ def split_gains(df: DataFrame, features: list[str], label: str, classes: list |
 
     ``t`` ranges over each feature's observed values; a test whose false side
     is empty is skipped. Columns: ``feature, threshold, n_true, n_false,
-    gain, _fpos``.
+    gain, _fpos``. Without labelled, complete rows there are no tests.
     """
     rows = df.where(complete(df, features) & F.col(label).isNotNull())
     classes = classes if classes is not None else class_labels(rows, label)
-    cand = candidate_gains(rows.withColumn("_g", F.lit(0)), features, label, classes, ["_g"])
+    if not classes:
+        return df.sparkSession.createDataFrame(
+            [], "feature string, threshold double, n_true long, n_false long, gain double, _fpos int"
+        )
+    rows, ranges = with_value_ranges(rows.withColumn("_g", F.lit(0)), features)
+    cand = candidate_gains(rows, features, label, classes, ["_g"], ranges=ranges)
     name = F.array(*[F.lit(f) for f in features])[F.col("_fpos")]
     return cand.where(F.col("_candidate")).select(
         name.alias("feature"), "threshold", F.col("n_true").cast("long").alias("n_true"),

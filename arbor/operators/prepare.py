@@ -26,12 +26,13 @@ def replace_with_mean(df: DataFrame, cols: list[str], means: dict[str, float], k
     by ``means[f]`` in every row and the other columns unchanged (as double).
 
     The copies come from one scan: each row is exploded into ``len(cols)``
-    variants tagged ``feature``. The means are a handful of literals.
+    variants tagged ``feature``. The means are a handful of literals; a mean
+    of None (no rows) gives null.
     """
     tagged = df.select(*keep, *cols, F.explode(F.array(*[F.lit(c) for c in cols])).alias("feature"))
     return tagged.select(
         "feature", *keep,
-        *[F.when(F.col("feature") == F.lit(c), F.lit(float(means[c]))).otherwise(F.col(c).cast("double")).alias(c)
+        *[F.when(F.col("feature") == F.lit(c), F.lit(means[c]).cast("double")).otherwise(F.col(c).cast("double")).alias(c)
           for c in cols],
     )
 

@@ -14,8 +14,11 @@ How it runs:
   weight)``, so repeated rows cost nothing extra;
 * per depth level, rows are unpivoted to ``(tree, node, feature, value)`` and
   counted per class with map-side combine; running sums over descending values
-  give the true-side counts of every candidate in one window pass, and the
-  false side is the node total minus the true side;
+  give the true-side counts of every candidate, and the false side is the node
+  total minus the true side;
+* the values of a feature with many are cut into ranges, so its running sums
+  are made range by range in many tasks, and the totals of the ranges above are
+  added to each;
 * the chosen tests (one row per split node, counted before use) are joined
   back to route rows to their children, broadcast only while that count is
   below a bound;
@@ -35,6 +38,7 @@ import logging
 import time
 from functools import reduce
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +52,10 @@ BROADCAST_ROW_LIMIT = 200_000
 # back as a local table; larger ones are written and broadcast (or joined)
 # from the files.
 LOCAL_TEST_ROWS = 2_000
+# A task sums up about this many distinct values of a feature, or one part in
+# MOST_RANGES of them if there are more.
+VALUES_PER_RANGE = 1_000
+MOST_RANGES = 1_000
 # Most class labels accepted; labels are collected to name the count columns.
 MAX_CLASSES = 1_000
 
@@ -104,6 +112,38 @@ def _plus(terms: list[str]) -> str:
     return "(" + " + ".join(terms) + ")"
 
 
+def range_cuts(rows: DataFrame, features: list[str], per_range: int) -> dict[str, list[float]]:
+    """Ascending cut points of the features with more than ``per_range``
+    distinct values, with about that many values between two of them."""
+    cells = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])
+    grid = ", ".join(f"{i / MOST_RANGES}D" for i in range(1, MOST_RANGES))
+    found = rows.select(F.inline(cells)).distinct().groupBy("feature").agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"percentile_approx(value, array({grid}), {10 * MOST_RANGES})").alias("points")
+    )
+    cuts = {}
+    for r in found.collect():
+        step = max(1, per_range * MOST_RANGES // r["n"])
+        points = sorted(set(r["points"][step - 1::step]))
+        if points:
+            cuts[r["feature"]] = points
+    return cuts
+
+
+def with_value_ranges(rows: DataFrame, features: list[str], per_range: int | None = None) -> tuple[DataFrame, dict[str, str]]:
+    """Add the range number of each value for features with many values.
+
+    Returns the rows and the range column's name by feature. The cut points
+    (at most ``MOST_RANGES`` a feature) hold for all nodes of all trees.
+    """
+    cuts = range_cuts(rows, features, per_range or VALUES_PER_RANGE)
+    if not cuts:
+        return rows, {}
+    names = {f: f"_range{features.index(f)}" for f in cuts}
+    ends = [[float("-inf"), *points, float("inf")] for points in cuts.values()]
+    by_value = Bucketizer(splitsArray=ends, inputCols=list(cuts), outputCols=list(names.values()), handleInvalid="keep")
+    return by_value.transform(rows), names
+
+
 def candidate_gains(
     rows: DataFrame,
     features: list[str],
@@ -111,6 +151,7 @@ def candidate_gains(
     classes: list,
     group_cols: list[str],
     weight: str | None = None,
+    ranges: dict[str, str] | None = None,
 ) -> DataFrame:
     """Gini gain of every test ``feature >= t`` for each group of rows.
 
@@ -120,31 +161,56 @@ def candidate_gains(
     position), ``threshold``, ``n``, ``n_true``, ``n_false``, ``gain``, the
     true-side class counts ``_T*`` and the group's class totals ``_N*``.
 
+    ``ranges`` names the range columns of :func:`with_value_ranges`. With
+    them, a task holds one range of a group's feature values, not all.
+
     The generated expressions are passed as SQL expression text, one JVM
     call per column, which keeps the driver-side cost of building each
     level's plan small.
     """
     k = len(classes)
     groups = [_q(g) for g in group_cols]
+    ranges = ranges or {}
     cells = "inline(array(" + ", ".join(
-        f"named_struct('_fpos', {i}, '_value', CAST({_q(f)} AS DOUBLE))" for i, f in enumerate(features)
+        f"named_struct('_fpos', {i}, '_range', CAST({_q(ranges[f]) if f in ranges else 0} AS INT), "
+        f"'_value', CAST({_q(f)} AS DOUBLE))" for i, f in enumerate(features)
     ) + "))"
     w = _q(weight) if weight else "CAST(1 AS BIGINT)"
     long = rows.selectExpr(*groups, f"{_q(label)} AS _label", f"{w} AS _w", cells)
-    per_value = long.groupBy(*group_cols, "_fpos", "_value").agg(*[
+    span = [*group_cols, "_fpos", "_range"]
+    per_value = long.groupBy(*span, "_value").agg(*[
         F.expr(f"sum(CASE WHEN _label = {_sql_literal(c)} THEN _w ELSE 0 END)").alias(f"_c{i}")
         for i, c in enumerate(classes)
     ])
-    # The counts are small after map-side combining; hash them by group so the
-    # window below and the caller's per-group aggregation need no shuffle.
-    per_value = per_value.repartition(*group_cols)
-    part = "PARTITION BY " + ", ".join(groups + ["_fpos"])
-    running = f"{part} ORDER BY _value DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-    tot = per_value.selectExpr(
-        *groups, "_fpos", "_value", _plus([f"_c{i}" for i in range(k)]) + " AS _here",
-        *[f"sum(_c{i}) OVER ({running}) AS _T{i}" for i in range(k)],
-        *[f"sum(_c{i}) OVER ({part}) AS _N{i}" for i in range(k)],
-    )
+    feature = "PARTITION BY " + ", ".join(groups + ["_fpos"])
+    here = _plus([f"_c{i}" for i in range(k)]) + " AS _here"
+
+    def running(part: str) -> list[str]:
+        order = f"{part} ORDER BY _value DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+        return [f"sum(_c{i}) OVER ({order})" for i in range(k)]
+
+    if not ranges:
+        # Few values per feature: hash them by group, so the window and the
+        # caller's per-group aggregation need no further shuffle.
+        tot = per_value.repartition(*group_cols).selectExpr(
+            *groups, "_fpos", "_value", here,
+            *[f"{total} AS _T{i}" for i, total in enumerate(running(feature))],
+            *[f"sum(_c{i}) OVER ({feature}) AS _N{i}" for i in range(k)],
+        )
+    else:
+        per_value = per_value.repartition(*span)
+        sums = per_value.groupBy(*span).agg(*[F.sum(f"_c{i}").alias(f"_c{i}") for i in range(k)])
+        higher = f"{feature} ORDER BY _range DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        above = sums.selectExpr(
+            *groups, "_fpos", "_range",
+            *[f"coalesce(sum(_c{i}) OVER ({higher}), 0) AS _above{i}" for i in range(k)],
+            *[f"sum(_c{i}) OVER ({feature}) AS _N{i}" for i in range(k)],
+        )
+        tot = per_value.join(above, span).selectExpr(
+            *groups, "_fpos", "_value", here,
+            *[f"_above{i} + {total} AS _T{i}" for i, total in enumerate(running(f"{feature}, _range"))],
+            *[f"_N{i}" for i in range(k)],
+        )
     n = _plus([f"_N{i}" for i in range(k)])
     n_true = _plus([f"_T{i}" for i in range(k)])
     n_false = f"({n} - {n_true})"
@@ -166,7 +232,9 @@ def candidate_gains(
     )
 
 
-def _level(work: DataFrame, features: list[str], classes: list, depth: int, max_depth: int | None) -> DataFrame:
+def _level(
+    work: DataFrame, features: list[str], classes: list, depth: int, max_depth: int | None, ranges: dict[str, str]
+) -> DataFrame:
     """Statistics and chosen test of every node at one depth.
 
     Besides the node's class totals ``_N*``, a split node carries the class
@@ -175,7 +243,7 @@ def _level(work: DataFrame, features: list[str], classes: list, depth: int, max_
     follows from these counts without another pass over its rows.
     """
     k = len(classes)
-    cand = candidate_gains(work, features, "_label", classes, [_TREE, _NODE], weight=_W)
+    cand = candidate_gains(work, features, "_label", classes, [_TREE, _NODE], weight=_W, ranges=ranges)
     best = "named_struct('rounded', round(gain, 12), '_fpos', _fpos, 'threshold', threshold, 'gain', gain, " + ", ".join(
         f"'_T{i}', _T{i}" for i in range(k)
     ) + ")"
@@ -220,17 +288,6 @@ def _finished_children(level: DataFrame, k: int, depth: int) -> DataFrame:
     return kids[0].unionByName(kids[1])
 
 
-def _step(features: list[str]) -> Column:
-    """The child path of a row at a split node; null at a leaf."""
-    return F.when(
-        F.col("_fpos").isNotNull(),
-        F.concat(
-            F.col(_NODE),
-            F.when(_value_at(features, F.col("_fpos")) >= F.col("threshold"), F.lit("T")).otherwise(F.lit("F")),
-        ),
-    )
-
-
 def grow_exact_trees(
     rows: DataFrame,
     features: list[str],
@@ -262,7 +319,7 @@ def grow_exact_trees(
     training rows and are routed by the same level jobs; the call then
     returns ``(nodes, scored)`` where ``scored`` has the probe's tree,
     feature and label columns, ``n`` (the probe weight, 1 by default) and the
-    reached ``leaf``. Probe rows may hold nulls, which go to the false side.
+    reached ``leaf``. Probe rows may hold nulls and NaNs, which go to the false side.
 
     Small levels (at most ``LOCAL_TEST_ROWS`` nodes) are collected and sent
     back as local tables, larger ones are written; routed rows (a map-only
@@ -296,7 +353,7 @@ def grow_exact_trees(
     work = work.where((F.col(_W) > 0) | (F.col("_pw") > 0)).select(
         "*", F.lit("").alias(_NODE), F.lit(False).alias("_done")
     )
-    work = cut_lineage(work, "tree-rows")
+    work, ranges = with_value_ranges(cut_lineage(work, "tree-rows"), features)
     spark = rows.sparkSession
 
     levels = []
@@ -305,7 +362,7 @@ def grow_exact_trees(
     while True:
         started = time.perf_counter()
         active = work.where(~F.col("_done") & (F.col(_W) > 0))
-        stats = _level(active, features, classes, depth, max_depth)
+        stats = _level(active, features, classes, depth, max_depth, ranges)
         fetched = None
         if expected_nodes is None or expected_nodes <= LOCAL_TEST_ROWS:
             # A small level comes straight to the driver (at most
@@ -337,12 +394,13 @@ def grow_exact_trees(
         expected_nodes = n_open
         fetched_at = time.perf_counter()
         value = "array(" + ", ".join(f"CAST({_q(f)} AS DOUBLE)" for f in features) + ")[_fpos]"
+        true_side = f"{value} >= threshold AND NOT isnan({value})"
         leaf_here = "(_done OR _fpos IS NULL)"
         routed = work.join(side, [_TREE, _NODE], "left").selectExpr(
-            _q(_TREE), *[_q(f) for f in features], "_label", _q(_W), "_pw",
+            _q(_TREE), *[_q(f) for f in features], *ranges.values(), "_label", _q(_W), "_pw",
             f"CASE WHEN {leaf_here} THEN {_q(_NODE)} "
-            f"ELSE concat({_q(_NODE)}, CASE WHEN {value} >= threshold THEN 'T' ELSE 'F' END) END AS {_q(_NODE)}",
-            f"({leaf_here} OR CASE WHEN {value} >= threshold THEN _tdone ELSE _fdone END) AS _done",
+            f"ELSE concat({_q(_NODE)}, CASE WHEN {true_side} THEN 'T' ELSE 'F' END) END AS {_q(_NODE)}",
+            f"({leaf_here} OR CASE WHEN {true_side} THEN _tdone ELSE _fdone END) AS _done",
         )
         # Finished training rows are no longer needed; finished probe rows
         # stay, carrying their leaf to the end.
@@ -393,7 +451,7 @@ def route_to_leaves(
     """Send each row down its tree and add the reached leaf's path as ``leaf``.
 
     A row goes to the true child when its value is ``>= threshold``, else
-    (also when the value is null) to the false child. ``nodes`` is a node
+    (also when the value is null or NaN) to the false child. ``nodes`` is a node
     table from :func:`grow_exact_trees`; rows are matched to trees on
     ``tree_col`` when given. One join per depth level; each level's routed
     rows are checkpointed.
@@ -409,6 +467,7 @@ def route_to_leaves(
     if max_depth is None:
         raise ValueError("empty node table")
     pending = rows.withColumn(_TREE, tree).withColumn(_NODE, F.lit(""))
+    value = _value_at(features, F.col("_fpos"))
     leaves = []
     for d in range(max_depth + 1):
         level = structure.where(F.col("depth") == d).drop("depth")
@@ -419,7 +478,7 @@ def route_to_leaves(
                 F.col("_fpos").isNotNull(),
                 F.concat(
                     F.col(_NODE),
-                    F.when(_value_at(features, F.col("_fpos")) >= F.col("threshold"), F.lit("T")).otherwise(F.lit("F")),
+                    F.when((value >= F.col("threshold")) & ~F.isnan(value), F.lit("T")).otherwise(F.lit("F")),
                 ),
             ),
         ).drop("threshold")

@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from arbor.operators import tree
 from arbor.operators.gain import best_split, split_gains
 from arbor.operators.tree import grow_exact_trees, leaf_distribution, route_to_leaves, tree_rules
 
@@ -95,6 +96,33 @@ def test_tree_matches_definition(spark, seed, max_depth):
     compare(nodes, brute_tree(rows, FEATURES, max_depth), ["x", "y", "z"])
 
 
+@pytest.mark.parametrize("per_range", [2])
+def test_values_cut_into_ranges_give_the_same_tree(spark, monkeypatch, per_range):
+    monkeypatch.setattr(tree, "VALUES_PER_RANGE", per_range)
+    rnd = random.Random(11)
+    rows = random_rows(10, 130)
+    for r in rows:
+        r["a"] = rnd.randint(-30, 30)
+    df = spark.createDataFrame(rows, "id long, a long, b long, c double, y string")
+    ranged, names = tree.with_value_ranges(df, FEATURES)
+    assert set(names) >= {"a"}
+    values = {}
+    for r in ranged.select("a", names["a"]).distinct().collect():
+        values.setdefault(r[1], []).append(r[0])
+    assert max(map(len, values.values())) <= per_range + 1 and len(values) > 15
+    spans = sorted((min(v), max(v)) for v in values.values())
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+    compare(grow_exact_trees(df, FEATURES, "y").collect(), brute_tree(rows, FEATURES), ["x", "y", "z"])
+    got = best_split(split_gains(df, FEATURES, "y")).collect()[0]
+    assert (got["feature"], got["threshold"]) == brute_tree(rows, FEATURES, 1)[""][1:3]
+
+
+def test_no_rows_give_no_tests(spark):
+    df = spark.createDataFrame([(None, 1.0), ("x", None)], "y string, a double")
+    gains = split_gains(df, ["a"], "y")
+    assert gains.collect() == [] and best_split(gains).collect() == []
+
+
 def test_many_trees_equal_one_at_a_time(spark):
     a, b = random_rows(5, 120), random_rows(6, 90)
     tagged = [dict(r, t=0) for r in a] + [dict(r, t=1) for r in b]
