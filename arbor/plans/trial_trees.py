@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from arbor.operators import metrics
 from arbor.operators.crossval import exact_tree_fold_confusion, leaf_predictions
+from arbor.operators.pruning import prune_tree
 from arbor.operators.tree import (
     BROADCAST_ROW_LIMIT,
     count_column_names,
@@ -94,6 +95,21 @@ def tree_exact_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.join(F.broadcast(leaves), "leaf").select("trial_id", "leaf", *COUNTS)
 
 
+def tree_exact_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Node table of the exact tree after pruning with the test trials."""
+    s = _split(spark, data_dir)
+    test = s.where(~F.col("train")).groupBy(*TRIAL_FEATURES, "label").agg(F.count(F.lit(1)).alias("_c"))
+    nodes, routed = grow_exact_trees(
+        s.where("train"), TRIAL_FEATURES, "label", classes=TRIAL_CLASSES, probe=test, probe_weight="_c"
+    )
+    reached = routed.groupBy("leaf", "label").agg(F.sum("n").alias("n"))
+    kept = F.col("is_leaf") == F.lit(False)
+    return prune_tree(nodes, reached).select(
+        "node", F.col("depth").cast("int").alias("depth"), F.when(kept, F.col("feature")).alias("feature"),
+        F.when(kept, F.col("threshold")).cast("int").alias("threshold"), "n", "n_test", "errors", "prediction",
+    )
+
+
 def leaf_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class counts and truncated percentages of every leaf."""
     s = _split(spark, data_dir)
@@ -108,6 +124,28 @@ def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("trial_id", "label", "prediction")
 
 
+def tree_predict_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prediction for every test trial from its leaf's truncated percentages.
+
+    Of the labels with the highest percentage, the one whose first training
+    trial in the leaf has the smallest key wins.
+    """
+    s = _split(spark, data_dir)
+    _, scored = grow_and_score(
+        s.where("train"), s.select("trial_id", "label", "train", *TRIAL_FEATURES), TRIAL_FEATURES, "label", TRIAL_CLASSES
+    )
+    scored = cut_lineage(scored.select("trial_id", "label", "train", "leaf"), "trial-leaves")
+    seen = scored.where("train and label is not null").groupBy("leaf", "label").agg(
+        F.count(F.lit(1)).alias("n"), F.min("trial_id").alias("first")
+    )
+    total = F.sum("n").over(Window.partitionBy("leaf"))
+    pct = F.floor(F.col("n").cast("double") / total.cast("double") * F.lit(100.0))
+    best = seen.withColumn("pct", pct).groupBy("leaf").agg(
+        F.max_by("label", F.struct("pct", -F.col("first"))).alias("prediction")
+    )
+    return scored.where(~F.col("train")).join(best, "leaf").select("trial_id", "label", "prediction")
+
+
 def leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conjunction of tests leading to every leaf, with its counts."""
     s = _split(spark, data_dir)

@@ -150,3 +150,19 @@ def split_trials(df: DataFrame) -> DataFrame:
     (including incomplete trials) are test trials."""
     u = unit_hash("trial_id", SPLIT_SEED)
     return df.withColumn("train", complete(df, TRIAL_FEATURES) & (u < F.lit(TRAIN_SHARE)))
+
+
+def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trials whose label contradicts most trials with the same features.
+
+    A group of equal features has a majority label if more than half of its
+    trials carry it; the others of that group are suspect.
+    """
+    trials = complete_trials(scale_trials(spark, data_dir))
+    counts = trials.groupBy(*TRIAL_FEATURES, "label").agg(F.count(F.lit(1)).alias("n"))
+    groups = counts.groupBy(*TRIAL_FEATURES).agg(
+        F.sum("n").alias("n_group"), F.max(F.struct("n", "label")).alias("top")
+    ).where(2 * F.col("top.n") > F.col("n_group"))
+    return trials.join(groups, TRIAL_FEATURES).where(~F.col("label").eqNullSafe(F.col("top.label"))).select(
+        "trial_id", "subject_id", "label", F.col("top.label").alias("majority_label"), "n_group", F.col("top.n").alias("n_majority")
+    )

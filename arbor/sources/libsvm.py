@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arbor.sources.text_lines import numbered_lines
+
 NUM_FEATURES = 4096
 # A decimal value as written in a pair, e.g. 1, 0.3952, -2.5e-3.
 _NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
@@ -24,18 +26,20 @@ _LINE = r"^(0|1|0\.0|1\.0)( +[0-9]{1,9}:" + _NUMBER + r")*$"
 
 
 def parse_sparse_lines(
-    lines: DataFrame, id_col: str = "example_id", text_col: str = "line", num_features: int = NUM_FEATURES
+    lines: DataFrame, id_col: str = "example_id", text_col: str = "line", num_features: int = NUM_FEATURES,
+    indented: bool = False,
 ) -> DataFrame:
     """Every line with ``status`` ('valid', 'skipped' or 'malformed'),
     ``reason``, the parsed ``label``, ``indices`` and ``values`` arrays, and
-    ``text`` (the line without trailing spaces).
+    ``text`` (the line without trailing spaces and, if lines may be
+    ``indented``, without leading ones).
 
     The shape of a line is checked with one regular expression, indices and
     values are pulled out with ``regexp_extract_all`` and casts, and order is
     checked against the sorted, de-duplicated index array, so no per-element
     lambda runs.
     """
-    rtrimmed = F.rtrim(F.col(text_col))
+    rtrimmed = F.trim(F.col(text_col)) if indented else F.rtrim(F.col(text_col))
     # The parsed arrays come out of a generator, so a later filter on the
     # result stops there instead of being rewritten into copies of the parse.
     cells = F.array(F.struct(
@@ -50,7 +54,7 @@ def parse_sparse_lines(
     empty = F.size(idx) == 0
     in_range = empty | ((F.array_min(idx) >= 1) & (F.array_max(idx) <= num_features))
     ascending = (F.sort_array(idx) == idx) & (F.size(F.array_distinct(idx)) == F.size(idx))
-    skipped = (text == "") | F.col("line").startswith("#")
+    skipped = (text == "") | text.startswith("#")
     reason = (
         F.when(skipped, F.lit(None))
         .when(~label_tok.isin(_LABELS), F.lit("bad label"))
@@ -74,6 +78,22 @@ def example_pairs(parsed: DataFrame) -> DataFrame:
     ).select("example_id", "label", F.col("p.indices").alias("feature_index"), F.col("p.values").alias("value"))
 
 
+def read_sparse_files(spark: SparkSession, path: str, quarantine: str, num_features: int = NUM_FEATURES) -> DataFrame:
+    """Examples of a folder of sparse ``label index:value`` files.
+
+    Returns one row per pair: ``line_no`` (from 1, over all files in name order),
+    ``label``, ``feature_index`` and ``value``; an example without pairs gives
+    one row with nulls for both. Malformed lines are written, with ``line_no``
+    and the reason, to a new Parquet table at ``quarantine``.
+    """
+    parsed = parse_sparse_lines(numbered_lines(spark, path), "line_no", num_features=num_features, indented=True)
+    malformed_lines(parsed).withColumnRenamed("example_id", "line_no").write.parquet(quarantine)
+    pairs = parsed.where(F.col("status") == "valid").select(
+        F.col("example_id").alias("line_no"), "label", F.explode_outer(F.arrays_zip("indices", "values")).alias("p")
+    )
+    return pairs.select("line_no", "label", F.col("p.indices").alias("feature_index"), F.col("p.values").alias("value"))
+
+
 def malformed_lines(parsed: DataFrame) -> DataFrame:
     """``example_id, line, reason`` of the malformed lines."""
     return parsed.where(F.col("status") == "malformed").select("example_id", "line", "reason")

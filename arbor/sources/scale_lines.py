@@ -2,7 +2,7 @@
 
 A valid line, after dropping one trailing carriage return and the spaces
 around each field, has exactly five comma-separated fields: a label ``L``,
-``B`` or ``R`` (case matters) and four integers from 1 to 5. Every other line
+``B`` or ``R`` (case matters) and four digits from 1 to 5. Every other line
 is set aside with a reason instead of failing the job. Parsing is a single
 projection with built-in string functions, so it runs inside whole-stage
 code generation.
@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbor.sources.tables import TRIAL_FEATURES
+from arbor.sources.text_lines import numbered_lines
 
 LABELS = ["L", "B", "R"]
 
@@ -36,10 +37,9 @@ def parse_scale_lines(lines: DataFrame, id_col: str = "line_id", text_col: str =
     ))
     trimmed = lines.select(F.col(id_col).alias("line_id"), F.col(text_col).alias("line"), F.inline(cells))
     parts = [F.col(f"_p{i}") for i in range(5)]
-    # At most nine digits always fit an int, so the guarded cast cannot fail;
-    # longer digit strings are out of range anyway.
+    # Longer digit strings are out of range, so only single digits are cast.
     digits = [p.rlike("^[0-9]+$") for p in parts[1:]]
-    short = [p.rlike("^[0-9]{1,9}$") for p in parts[1:]]
+    short = [p.rlike("^[0-9]$") for p in parts[1:]]
     values = [F.when(d, p.cast("int")) for d, p in zip(short, parts[1:])]
     in_range = reduce(lambda a, b: a & b, [F.coalesce(v.between(1, 5), F.lit(False)) for v in values])
     reason = (
@@ -65,3 +65,15 @@ def valid_rows(parsed: DataFrame) -> DataFrame:
 def rejected_rows(parsed: DataFrame) -> DataFrame:
     """``line_id, line, reason`` of the lines set aside."""
     return parsed.where(F.col("reason").isNotNull()).select("line_id", "line", "reason")
+
+
+def read_scale_files(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
+    """Typed rows of a folder of headerless trials files, in file order.
+
+    Returns ``line_no`` (from 1, over all files in name order), the label and the
+    four integers of every valid line. All other lines are written, with
+    ``line_no`` and the reason, to a new Parquet table at ``quarantine``.
+    """
+    parsed = parse_scale_lines(numbered_lines(spark, path), id_col="line_no")
+    rejected_rows(parsed).withColumnRenamed("line_id", "line_no").write.parquet(quarantine)
+    return valid_rows(parsed).withColumnRenamed("line_id", "line_no")
