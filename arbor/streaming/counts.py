@@ -26,10 +26,11 @@ def _trigger(writer, available_now: bool):
 
 
 def start_running_counts(
-    stream: DataFrame, keys: list[Column], out_path: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame, keys: list[Column], out_path: str, checkpoint: str, available_now: bool = True,
+    more: tuple[Column, ...] = (),
 ) -> StreamingQuery:
-    """Count rows per group as they arrive; write changed groups per batch."""
-    counts = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    """Count rows per group as they arrive, with ``more`` aggregates; write changed groups per batch."""
+    counts = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *more)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
@@ -79,11 +80,27 @@ def start_daily_counts(
     The rule looks at each record alone, so neither arrival order nor batches
     matter. Days and labels are few, so their counts stay in the state for
     good and a day is corrected whenever one of its records still arrives.
-    ``deadline`` tells when a day closes.
+    Records that come too late are counted apart: they tell, as all others do,
+    which days have passed their ``deadline``. :func:`daily_counts` reads the result.
     """
     day = utc_day(stream, day_time)
     rows = stream.withColumn("day", day).withColumn(
         "deadline", day_end_plus(stream, F.col("day"), 1 + lateness_days, arrival_time)
-    ).where(F.col(arrival_time) <= F.col("deadline"))
-    keys = [F.col("day"), label.alias("label"), F.col("deadline")]
-    return start_running_counts(rows, keys, out_path, checkpoint, available_now)
+    )
+    on_time = F.col(arrival_time) <= F.col("deadline")
+    keys = [F.col("day"), label.alias("label"), F.col("deadline"), on_time.alias("on_time")]
+    return start_running_counts(rows, keys, out_path, checkpoint, available_now, (F.max(arrival_time).alias("latest"),))
+
+
+def daily_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The latest ``day, label, n`` of :func:`start_daily_counts`, and ``closed``:
+    whether a record that arrived after the day's deadline has been seen."""
+    changes = spark.read.parquet(out_path)
+    newest = changes.groupBy("day", "label", "deadline", "on_time").agg(
+        F.max_by(F.struct("n", "latest"), "batch_id").alias("_now")
+    )
+    seen = changes.agg(F.max("latest").alias("_seen"))
+    # One row.
+    return newest.where("on_time").join(F.broadcast(seen)).select(
+        "day", "label", F.col("_now.n").alias("n"), (F.col("_seen") > F.col("deadline")).alias("closed")
+    )

@@ -21,8 +21,9 @@ from arbor.plans.passenger_models import _fit_logistic, _training_frame
 from arbor.plans.passengers import clean_rows
 from arbor.plans.trials import complete_trials
 from arbor.sources.tables import PASSENGER_FEATURES, PASSENGER_KEY, passengers
-from arbor.streaming.counts import latest_counts, start_daily_counts, start_running_counts
-from arbor.streaming.scoring import start_scoring
+from arbor.streaming.counts import daily_counts, latest_counts, start_daily_counts, start_running_counts
+from arbor.streaming.register import read_register, start_register
+from arbor.streaming.scoring import start_scoring, trained_once
 from arbor.streaming.sources import table_stream
 from arbor.workspace import fresh_path
 
@@ -46,14 +47,16 @@ def stream_daily_class_counts(spark: SparkSession, data_dir: str, location: str
     out, ckpt = _locations(spark, "stream-daily-counts", location)
     stream = table_stream(spark, data_dir, "passengers")
     start_daily_counts(stream, "booked_at", "loaded_at", F.col("survived"), out, ckpt).awaitTermination()
-    return latest_counts(spark, out, ["day", "label"])
+    return daily_counts(spark, out).drop("closed")
 
 
 def stream_score_passengers(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Arriving passenger records scored by a logistic-regression pipeline
-    trained beforehand on the clean labelled records."""
-    model = _fit_logistic(_training_frame(clean_rows(passengers(spark, data_dir))))
+    trained beforehand on the clean labelled records and kept for later calls."""
     out, ckpt = _locations(spark, "stream-scores", location)
+    model = trained_once(
+        spark, f"{ckpt}-model", lambda: _fit_logistic(_training_frame(clean_rows(passengers(spark, data_dir))))
+    )
     stream = table_stream(spark, data_dir, "passengers")
     usable = stream.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in PASSENGER_FEATURES]))
     usable = usable.where(~F.isnan("fare") & ~F.isnan("age"))
@@ -71,3 +74,11 @@ def stream_trial_confusion(spark: SparkSession, data_dir: str, location: str | N
     keys = [F.col("label"), sum_rule_prediction().alias("prediction")]
     start_running_counts(stream, keys, out, ckpt).awaitTermination()
     return latest_counts(spark, out, ["label", "prediction"])
+
+
+def stream_latest_passengers(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The newest record of every passenger and how many arrived for it."""
+    out, ckpt = _locations(spark, "stream-latest-passengers", location)
+    stream = table_stream(spark, data_dir, "passengers")
+    start_register(stream, "passenger_id", "loaded_at", out, ckpt).awaitTermination()
+    return read_register(spark, out, "passenger_id")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from arbor.functions.predictors import sum_rule_prediction
 from arbor.plans.trials import complete_trials
 from arbor.streaming import jobs
-from arbor.streaming.counts import latest_counts, start_daily_counts, start_running_counts
+from arbor.streaming.counts import daily_counts, latest_counts, start_daily_counts, start_running_counts
+from arbor.streaming.register import read_register, start_register
 from arbor.streaming.sources import folder_stream
 
 
@@ -63,11 +64,13 @@ def test_daily_counts_drop_late_records(spark):
     out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
     stream = folder_stream(spark, source + "/*", df.schema, max_files_per_trigger=1)
     start_daily_counts(stream, "booked_at", "loaded_at", F.col("survived"), out, ckpt).awaitTermination()
-    got = {(r["day"], r["label"]): r["n"] for r in latest_counts(spark, out, ["day", "label"]).collect()}
+    got = {(r["day"], r["label"]): r["n"] for r in daily_counts(spark, out).collect()}
     assert got == {
         (dt.date(2025, 3, 1), 1): 1, (dt.date(2025, 3, 1), 0): 1,
         (dt.date(2025, 3, 2), None): 1, (dt.date(2025, 4, 10), 1): 2,
     }
+    closed = {r["day"]: r["closed"] for r in daily_counts(spark, out).collect()}
+    assert closed == {dt.date(2025, 3, 1): True, dt.date(2025, 3, 2): True, dt.date(2025, 4, 10): False}
 
 
 def test_daily_counts_ignore_arrival_order(spark):
@@ -83,7 +86,7 @@ def test_daily_counts_ignore_arrival_order(spark):
             _write_parts(df, os.path.join(root, f"in{i}"), [part], "id")
             stream = folder_stream(spark, root + "/in*/*", df.schema)
             start_daily_counts(stream, "booked_at", "loaded_at", F.col("survived"), out, ckpt).awaitTermination()
-        found.append(sorted(map(tuple, latest_counts(spark, out, ["day", "label"]).collect())))
+        found.append(sorted(map(tuple, daily_counts(spark, out).collect())))
     assert found[0] == found[1] and len(found[0]) == sum(i % 12 <= 7 for i in range(60))
 
 
@@ -142,3 +145,39 @@ def test_scoring_stream_is_exactly_once(spark, tiny):
     want = model.transform(usable).select(*cols)
     assert got.count() == usable.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_scoring_job_keeps_its_first_model(spark, tiny):
+    table = spark.read.parquet(f"{tiny}/passengers.parquet")
+    root = tempfile.mkdtemp(prefix="arbor-stream-")
+    table.where("passenger_id % 3 > 0").write.parquet(f"{root}/passengers.parquet")
+    first = jobs.stream_score_passengers(spark, root, f"{root}/scores").collect()
+    # Later records with made-up labels would change a model trained again.
+    table.where("passenger_id % 3 = 0").withColumn("survived", F.lit(1)).write.mode("append").parquet(f"{root}/passengers.parquet")
+    table.where("passenger_id % 3 > 0").write.mode("append").parquet(f"{root}/passengers.parquet")
+    again = jobs.stream_score_passengers(spark, root, f"{root}/scores").collect()
+    before = {(r["passenger_id"], r["loaded_at"]): r["probability"] for r in first}
+    after = [r for r in again if (r["passenger_id"], r["loaded_at"]) in before]
+    assert len(after) == 2 * len(first)
+    assert all(r["probability"] == before[r["passenger_id"], r["loaded_at"]] for r in after)
+
+
+def test_register_ignores_order_and_survives_restart(spark, odd):
+    people = spark.read.parquet(f"{odd}/passengers.parquet")
+    days = people.select(F.to_date("loaded_at").alias("day")).distinct().orderBy("day").collect()
+    cuts = [days[len(days) * i // 6]["day"] for i in range(1, 6)]
+    part = sum((F.to_date("loaded_at") >= F.lit(c)).cast("int") for c in cuts)
+    found = []
+    for order in (range(6), reversed(range(6))):
+        root = tempfile.mkdtemp(prefix="arbor-stream-")
+        for turn, number in enumerate(order):
+            people.where(part == number).coalesce(1).write.parquet(f"{root}/in/part{turn}")
+            if turn % 2:
+                stream = folder_stream(spark, root + "/in/*", people.schema, max_files_per_trigger=1)
+                query = start_register(stream, "passenger_id", "loaded_at", f"{root}/out", f"{root}/ckpt", whole_every=2)
+                query.awaitTermination()
+                so_far = read_register(spark, f"{root}/out", "passenger_id").agg(F.sum("n_records")).collect()[0][0]
+                assert so_far == spark.read.parquet(f"{root}/in/*").count()
+        assert os.path.exists(f"{root}/out/holds=all")
+        found.append(sorted(map(str, read_register(spark, f"{root}/out", "passenger_id").collect())))
+    assert found[0] == found[1] and len(found[0]) == people.select("passenger_id").distinct().count()
