@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arbor.functions.ratios import ratio, ratio_or_zero
+from arbor.operators.running import running_sums
 
 MEASURES = ["accuracy", "precision", "specificity", "recall", "f1"]
 
@@ -164,3 +165,16 @@ def accuracy_interval(acc: DataFrame, z: float = 1.96, n_col: str = "n", accurac
     return acc.withColumn("half_width", half).withColumn("low", a - F.col("half_width")).withColumn(
         "high", a + F.col("half_width")
     )
+
+
+def area_under_curve(scored: DataFrame, label: str, score: str, rows_per_range: int | None = None) -> float | None:
+    """The chance that a row of label 1 scores above one of label 0, ties
+    counting half: the area under the ROC curve. None if either is missing."""
+    counts = scored.groupBy(F.col(score).alias("score")).agg(
+        F.count_if(F.col(label) == 1).alias("ones"), F.count_if(F.col(label) == 0).alias("zeros")
+    )
+    beaten = F.col("ones").cast("double") * (F.col("zeros_before") + F.col("zeros") / 2)
+    row = running_sums(counts, "score", ["zeros"], rows_per_range).agg(
+        F.sum(beaten).alias("beaten"), F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros")
+    ).collect()[0]
+    return row["beaten"] / row["ones"] / row["zeros"] if row["ones"] and row["zeros"] else None
