@@ -20,8 +20,8 @@ CLASS_WORDS = 32
 CLASSES = 32
 FREQUENT = CLASS_WORDS * CLASSES
 #: Texts scored side by side, fewer while learning, and steps in a window; gradients stop at a window's start.
-LANES = 192
-LEARNING_LANES = 32
+LANES = 384
+LEARNING_LANES = 128
 WINDOW = 32
 RATE = 0.2
 
@@ -151,7 +151,10 @@ class Reader:
             grads["state"] += h.T @ through
             carried = dh * z + through @ self.p["state"].T
             inputs.append((before, np.concatenate([dz, dr, dn], 1)))
-        np.add.at(grads["input"], np.concatenate([b for b, _ in inputs]), np.concatenate([g for _, g in inputs]))
+        read, changes = (np.concatenate(x) for x in zip(*inputs))
+        order = np.argsort(read, kind="stable")
+        words, first = np.unique(read[order], return_index=True)
+        grads["input"][words] = np.add.reduceat(changes[order], first)
         for name, gradient in grads.items():
             self.squares[name] += gradient * gradient
             self.p[name] -= RATE * gradient / np.sqrt(self.squares[name])

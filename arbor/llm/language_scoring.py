@@ -28,7 +28,7 @@ from arbor.workspace import cut_lineage
 #: Counts of at most so many words are held by every task (about 10 MB).
 HELD_WORDS = 1 << 19
 #: Times that the network reads all training documents; its copies are averaged after each.
-ROUNDS = 2
+ROUNDS = 1
 #: Documents per learning task, about.
 DOCUMENTS_PER_TASK = 3000
 #: Copies of the parameters (0.4 MB each) that are averaged in one place.
