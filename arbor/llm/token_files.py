@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -38,8 +39,11 @@ END = 2
 #: Remembered words per Python worker, of about 200 bytes each. Beyond it the memory starts afresh.
 REMEMBERED_WORDS = 700_000
 
-#: White space before a space that no word follows: splitting there could cut a token.
-_LONG_GAP = re.compile(r"\s (?!\S)")
+#: A space between white space, or at the end behind some: splitting there could cut a token.
+_LONG_GAP = re.compile(r" (?!\S)(?<=\s )")
+#: How a byte-level vocabulary writes a byte: as its Latin-1 character if that is visible, else as the next from U+0100.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTES = dict(zip((b for b in range(256) if b not in _VISIBLE), range(0x100, 0x200)))
 
 
 class SpacedTokens(dict):
@@ -53,15 +57,37 @@ class SpacedTokens(dict):
     def __init__(self, definition: str) -> None:
         super().__init__()
         tokenizer = Tokenizer.from_str(definition)
-        self._encode = tokenizer.encode
+        self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
         self._special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._marks = {mark: self._ids(mark) for mark in ".,\n"}
+        self._unspaced: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
         return np.array(self._encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
+    def _parts(self, text: str) -> bytes:
+        """The ids of a word, with or without its space."""
+        if text.strip(" ").isalpha() and max(text) < "\u0250":  # Latin letters stay together, so only merges are left to do
+            spelled = text.encode().decode("latin-1").translate(_BYTES)
+            return array("H" if self.dtype.itemsize == 2 else "I", [token.id for token in self._merge(spelled)]).tobytes()
+        return self._ids(text)
+
+    def _first(self, word: str) -> bytes:
+        """The ids of a word that no space precedes."""
+        value = self._unspaced.get(word)
+        if value is None:
+            value = self._unspaced[word] = self._parts(word)
+        return value
+
     def __missing__(self, word: str) -> bytes:
-        value = self[word] = self._ids(f" {word}")
+        # No token holds a letter and a mark, or a single line break and its neighbours.
+        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
+            return self[word[:-1]] + self._marks[word[-1]]
+        line, _, following = word.partition("\n")
+        if following[:1].isalpha() and not line[-1:].isspace() and line:
+            return self[line] + self._marks["\n"] + self._first(following)
+        value = self[word] = self._parts(f" {word}")
         return value
 
     def of(self, text: str | None, end: int) -> bytes:
@@ -71,10 +97,11 @@ class SpacedTokens(dict):
             return closing
         if len(self) > REMEMBERED_WORDS:
             self.clear()
+            self._unspaced.clear()
         if _LONG_GAP.search(text) or any(token in text for token in self._special):
             return self._ids(text) + closing
         first, *rest = text.split(" ")
-        return b"".join([self._ids(first), *map(self.__getitem__, rest), closing])
+        return b"".join([self._first(first), *map(self.__getitem__, rest), closing])
 
 
 _known: dict[int, SpacedTokens] = {}

@@ -19,7 +19,9 @@ def test_round_trip(spark):
     rng = random.Random(2)
     letters = "abcdeé😀Σ'sß ̈\x1c    \n\t\r\xa00123#|İ"
     texts = ["".join(rng.choices(letters, k=rng.randrange(300))) for _ in range(300)]
-    texts += [None, "", " ", "  ", "a  b", "a \n b", "a\n  b ", "x<|endoftext|> y", "word " * 3000, "don't we'll", "x" * 5000]
+    texts += [None, "", " ", "  ", "a  b", "a \n b", "a\n  b ", "x<|endoftext|> y", "word " * 3000, "don't we'll", "x" * 5000,
+              "été, it's. Straße Über.. naïve... A. ª º ſ ĳ ǅ",
+              "one.\nTwo three\nfour,\n\nfive six\n seven \neight\x85\nnine ten\n.a x,\ny\nz."]
     rows = [(3 * i - 20, t, 1) for i, t in enumerate(texts)] + [(-20, texts[0], None)]
     folder = tempfile.mkdtemp(prefix="arbor-tokens-") + "/out"
     docs = spark.createDataFrame(rows, "doc_id long, text string, start int").repartition(9)
