@@ -135,3 +135,19 @@ def test_feature_screen(spark, data_root, folder):
     chance = [math.erfc(math.sqrt(r["score"] / 2)) for r in ranked]
     assert chance[kept - 1] <= 0.05 * kept / len(rows)
     assert all(p > 0.05 * i / len(rows) for i, p in enumerate(chance[kept:], kept + 1))
+
+
+def test_holdout_counts(spark, sf001, holdout):
+    rows = passenger_models.holdout_logreg(spark, sf001).collect()
+    pairs = [(r["label"], r["prediction"]) for r in holdout]
+    assert {(r["label"], r["prediction"]): r["n"] for r in rows} == {(a, b): pairs.count((a, b)) for a in (0, 1) for b in (0, 1)}
+    assert rows[0]["accuracy"] == pytest.approx(sum(a == b for a, b in pairs) / len(pairs))
+
+
+def test_penalty_shrinks_coefficients(spark, sf001):
+    free, penalised = (
+        {r["term"]: r["coefficient"] for r in job(spark, sf001).collect() if r["term"] != "intercept"}
+        for job in (passenger_models.logreg_fit, passenger_models.logreg_elastic_net)
+    )
+    assert free.keys() == penalised.keys() and 0.0 in penalised.values()
+    assert sum(map(abs, penalised.values())) < sum(map(abs, free.values()))
