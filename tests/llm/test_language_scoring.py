@@ -77,9 +77,9 @@ def test_gradients():
         return -gated_model.Reader(p).read(*window).sum() / (window[1] >= 0).sum()
 
     class Watched(gated_model.Reader):
-        def _learn(self, trace, back, grads):
-            super()._learn(trace, back, grads)
-            self.grads = grads
+        def _learn(self, *passed):
+            super()._learn(*passed)
+            self.grads = passed[-1]
 
     reader = Watched(parameters)
     reader.read(*window, learn=True)
@@ -93,6 +93,29 @@ def test_gradients():
         assert (moved[0] - moved[1]) / 2e-3 == pytest.approx(gradient[at], rel=1e-3)
 
 
+def test_lanes_hold_every_text_once():
+    """Also one text far longer than all others together; a text keeps its score in any lane."""
+    rng = np.random.default_rng(4)
+    texts = [rng.integers(0, gated_model.FREQUENT + 1, n).astype(np.int32) for n in (3000, 1, 40, 40, 7, 90, 33, 1)]
+    parameters = gated_model.initial(np.full(gated_model.FREQUENT + 1, 1 / (gated_model.FREQUENT + 1)))
+
+    def scores(texts, most):
+        reader, read, found = gated_model.Reader(parameters), [[] for _ in texts], np.zeros(len(texts))
+        cells = 0
+        for tokens, owner, starts in gated_model.lanes(texts, most):
+            logs, cells = reader.read(tokens, owner, starts), cells + tokens.size
+            for i in np.unique(owner[owner >= 0]):
+                read[i] += tokens.T[owner.T == i].tolist()
+                found[i] += logs[owner == i].sum()
+        assert [list(t) for t in texts] == read
+        assert cells < sum(map(len, texts)) + most * gated_model.WINDOW
+        return found
+
+    alone = [scores([text], 1)[0] for text in texts]
+    assert scores(texts, 3) == pytest.approx(alone, rel=1e-4)
+    assert list(gated_model.lanes([])) == []
+
+
 def test_probabilities_sum_to_one():
     """Over all next tokens, after some words of context."""
     rng = np.random.default_rng(3)
