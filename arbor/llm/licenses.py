@@ -1,8 +1,9 @@
 """Which licence each file is under: by its own notice, or by the nearest directory's.
 
-Lines and sentences that speak of licences are compared with known notices by
-the cosine of their TF-IDF vectors. Sentences and titles may be wrapped over
-several lines, also of a comment. A file without a notice of its own inherits
+Whole comments and whole licence files are compared with the full texts of
+short licences, and lines and sentences with known notices, headers and
+titles, all by the cosine of their TF-IDF vectors. Sentences and titles may be
+wrapped over several lines, also of a comment. An SPDX line is taken as it is. A file without a notice of its own inherits
 from the licence file in its directory, or else in the closest one above it.
 Everything is made of DataFrame expressions and joins.
 """
@@ -12,75 +13,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arbor.llm.license_texts import CLAUSES, NOTICES, RESERVED, TEXTS
 from arbor.workspace import cut_lineage
 
-def _gnu_headers(kind: str, version: str) -> list[str]:
-    """The standard file header of a GNU licence, as programs and libraries have it."""
-    return [
-        f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {kind} License "
-        f"as published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version."
-        for work in ("program", "library")
-    ]
-
-
-#: Usual notices, standard file headers and titles of licence texts, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0",
-        "Apache License Version 2.0, January 2004",
-    ],
-    "MIT": [
-        "Released under the MIT License",
-        "The MIT License (MIT)",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "GNU General Public License version 3, 29 June 2007",
-        *_gnu_headers("General Public", "3"),
-    ],
-    "GPL-2.0": [
-        "This program is licensed under the GNU General Public License, version 2",
-        "GNU General Public License version 2, June 1991",
-        *_gnu_headers("General Public", "2"),
-    ],
-    "LGPL-3.0": [
-        "Licensed under the GNU Lesser General Public License, version 3",
-        "GNU Lesser General Public License version 3, 29 June 2007",
-        *_gnu_headers("Lesser General Public", "3"),
-    ],
-    "LGPL-2.1": [
-        "Licensed under the GNU Lesser General Public License, version 2.1",
-        "GNU Lesser General Public License version 2.1, February 1999",
-        *_gnu_headers("Lesser General Public", "2.1"),
-    ],
-    "AGPL-3.0": [
-        "Licensed under the GNU Affero General Public License, version 3",
-        "GNU Affero General Public License version 3, 19 November 2007",
-        *_gnu_headers("Affero General Public", "3"),
-    ],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met:",
-    ],
-    "MPL-2.0": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-        "Mozilla Public License Version 2.0",
-    ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"],
-    "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication"],
-    "All-Rights-Reserved": ["All rights reserved"],
-}
+#: Known wording, the least telling first: if several are found, the last of these decides, then the cosine.
+WORDINGS = [RESERVED, NOTICES, CLAUSES, TEXTS]
+#: A declared identifier tells more than any wording.
+DECLARED = len(WORDINGS)
 #: Sentences without one of these words are no notices.
-SPEAKS_OF_LICENCES = r"(?i)licen[sc]e|rights\W+reserved|permission\W+is\W+hereby|redistribution\W+and\W+use|public\W+domain|creative\W+commons"
+SPEAKS_OF_LICENCES = (
+    r"(?i)licen[sc]e|rights\W+reserved|hereby\W+granted|permission\W+is\W+hereby|redistribution\W+and\W+use"
+    r"|endorse\W+or\W+promote|public\W+domain|creative\W+commons"
+)
 #: Names of files that hold the licence of their directory.
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying)([._-].*)?$"
 SENTENCE_END = r"\n|(?<=[.!?;])\s+"
 #: Ends of sentences and titles that may be wrapped: a line without words, or a new sentence after comment marks.
 WRAPPED_END = r"\n[^\p{L}\p{N}\n]*\n|(?<=[.!?])\s[^\p{L}\p{N}]*(?=\p{L})"
+#: Before each line that is no comment, so that the lines of a comment stay together.
+COMMENT_END = r"\n(?![ \t]*(?:#|//|/?\*|;|--|%|$))"
+#: The copyright line differs from file to file.
+COPYRIGHT_LINE = r"(?i)\bcopyright[ \t]+(?:\(c\)|©|\d{4})[^\n]*"
+SPDX_TAG = "SPDX-License-Identifier:"
+_SPDX_NAME = r"[A-Za-z0-9][A-Za-z0-9.+-]*"
+SPDX_LINE = rf"{SPDX_TAG}[ \t]*\(?({_SPDX_NAME}(?:[ \t]+(?:OR|AND|WITH)[ \t]+{_SPDX_NAME})*)"
+#: Whether later versions are allowed is not part of the names used here.
+SPDX_VERSIONS = r"(?:-only|-or-later|\+)(?=\s|$)"
 LEAST_COSINE = 0.7
 
 
@@ -88,10 +46,20 @@ def _terms(text: str) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: t != "")
 
 
+def _declared(files: DataFrame) -> DataFrame:
+    """``path, best`` of the files with an SPDX line; of several, the last by name."""
+    name = F.regexp_replace(F.regexp_extract("text", SPDX_LINE, 1), SPDX_VERSIONS, "")
+    found = files.where(F.col("path").isNotNull() & F.col("text").contains(SPDX_TAG)).select("path", name.alias("license"))
+    best = F.struct(F.lit(DECLARED).alias("telling"), F.lit(1.0).alias("cosine"), "license").alias("best")
+    return found.where("license <> ''").select("path", best)
+
+
 def _own_notices(files: DataFrame) -> DataFrame:
-    """``path, license, cosine`` of the files that hold a known notice; the best one each."""
+    """``path, license, telling, cosine`` of the files that hold a known notice; the best one each."""
     speaking = files.where(F.col("path").isNotNull() & F.col("text").rlike(SPEAKS_OF_LICENCES))
-    parts = F.concat(F.split("text", SENTENCE_END), F.split("text", WRAPPED_END))
+    bare = F.regexp_replace("text", COPYRIGHT_LINE, "")
+    whole = F.when(F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENCE_FILE), F.array(bare)).otherwise(F.split(bare, COMMENT_END))
+    parts = F.concat(F.split("text", SENTENCE_END), F.split("text", WRAPPED_END), whole)
     sentences = speaking.select("path", F.explode(parts).alias("sentence"))
     sentences = sentences.where(F.col("sentence").rlike(SPEAKS_OF_LICENCES))
     # Equal sentences are compared once, however many files hold them.
@@ -100,9 +68,15 @@ def _own_notices(files: DataFrame) -> DataFrame:
     held = cut_lineage(words.withColumn("said", F.md5("words")), "notices")
     said = held.groupBy("said", "words").agg(F.count("*").alias("files"))
 
-    rows = [(name, k, text) for name, texts in NOTICES.items() for k, text in enumerate(texts)]
-    known = files.sparkSession.createDataFrame(rows, "license string, k int, text string")
-    known = known.select("license", "k", F.explode(_terms("text")).alias("term")).groupBy("license", "k", "term").count()
+    rows = [
+        (telling, name, k, text)
+        for telling, wording in enumerate(WORDINGS)
+        for name, texts in wording.items()
+        for k, text in enumerate(texts)
+    ]
+    known = files.sparkSession.createDataFrame(rows, "telling int, license string, k int, text string")
+    which = ["telling", "license", "k"]
+    known = known.select(*which, F.explode(_terms("text")).alias("term")).groupBy(*which, "term").count()
 
     terms = said.select("said", "files", F.explode(F.split("words", " ")).alias("term"))
     terms = terms.groupBy("said", "files", "term").count()
@@ -112,21 +86,21 @@ def _own_notices(files: DataFrame) -> DataFrame:
     rarity = F.log((total + 2.0) / (F.coalesce("df", F.lit(0)) + 1)) + 1
     weighed = terms.join(F.broadcast(seen), "term", "left").withColumn("w", F.col("count") * rarity)
     own = known.join(F.broadcast(seen), "term", "left").withColumn("v", F.col("count") * rarity)
-    length = own.groupBy("license", "k").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm_v"))
-    own = own.join(length, ["license", "k"]).select("license", "k", "term", "v", "norm_v")
+    length = own.groupBy(which).agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm_v"))
+    own = own.join(length, which).select(*which, "term", "v", "norm_v")
 
     norm = weighed.groupBy("said").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm_w"))
     cosine = F.sum(F.col("w") * F.col("v")) / F.first("norm_v")
-    scored = weighed.join(F.broadcast(own), "term").groupBy("said", "license", "k").agg(cosine.alias("along")).join(norm, "said")
+    scored = weighed.join(F.broadcast(own), "term").groupBy("said", *which).agg(cosine.alias("along")).join(norm, "said")
     scored = scored.withColumn("cosine", F.col("along") / F.col("norm_w")).where(F.col("cosine") >= LEAST_COSINE)
-    # Free licences also follow the words "All rights reserved", which count only by themselves.
-    grants = (F.col("license") != "All-Rights-Reserved").alias("grants")
-    best = F.max(F.struct(grants, "cosine", "license")).alias("best")
+    best = F.max(F.struct("telling", "cosine", "license")).alias("best")
     return (
         held.join(scored.groupBy("said").agg(best), "said")
+        .select("path", "best")
+        .unionByName(_declared(files))
         .groupBy("path")
         .agg(F.max("best").alias("best"))
-        .select("path", "best.license", "best.cosine")
+        .select("path", "best.*")
     )
 
 
@@ -148,7 +122,7 @@ def scan_licences(files: DataFrame) -> DataFrame:
     of_directory = (
         own.where(F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENCE_FILE))
         .groupBy(_parent("path").alias("above"))
-        .agg(F.max_by("license", F.struct("cosine", "license")).alias("license"))
+        .agg(F.max_by("license", F.struct("telling", "cosine", "license")).alias("license"))
     )
     directory = files.where("path is not null").select(_parent("path").alias("directory")).distinct()
     parts = F.split("directory", "/")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import textwrap
+
+from arbor.llm.license_texts import TEXTS
 from arbor.llm.licenses import scan_licences
 
 
@@ -78,7 +81,7 @@ def test_wrapped_headers_and_titles(spark):
         "h/lgpl3.c": (GNU.format("program", ":", "Lesser General Public", ",", "3"), "LGPL-3.0"),
         "h/agpl3.c": (GNU.format("program", ":", "Affero General Public", ",", "3"), "AGPL-3.0"),
         "h/mpl.py": (MPL, "MPL-2.0"),
-        "h/bsd.cc": (BSD, "BSD-3-Clause"),
+        "h/bsd.cc": (BSD, "BSD-2-Clause"),
         "a/COPYING": (TITLE.format("GENERAL PUBLIC", "2, June 1991"), "GPL-2.0"),
         "a/x.c": ("int x;", "GPL-2.0"),
         "a/b/COPYING": (TITLE.format("GENERAL PUBLIC", "3, 29 June 2007"), "GPL-3.0"),
@@ -89,5 +92,36 @@ def test_wrapped_headers_and_titles(spark):
     assert {r.path: r.license for r in found.collect()} == {path: license for path, (_, license) in files.items()}
 
 
+def _commented(text: str, mark: str) -> str:
+    """A licence as a file's first comment, newly wrapped, with a made-up copyright line and code below."""
+    lines = ["Copyright (c) 2019 Somebody Someone <some@example.org>. All rights reserved.", "", *textwrap.wrap(text, 70)]
+    return "\n".join(f"{mark} {line}".rstrip() for line in lines) + "\n\nint x = compute(y);\nreturn x;\n"
+
+
+def test_whole_texts_told_apart(spark):
+    """Licences that begin or end alike, as headers with several marks, without marks, and as licence files."""
+    files = {}
+    for name, (text,) in TEXTS.items():
+        for k, mark in enumerate(("//", "#", " *")):
+            files[f"h/{name}/{k}.c"] = (_commented(text, mark), name)
+        files[f"h/{name}/plain.txt"] = ("\n".join(textwrap.wrap(text, 60)), name)
+        files[f"f/{name}/LICENSE"] = (f"Copyright 2020 Someone\n\n{text}\n", name)
+        files[f"f/{name}/x.c"] = ("int x;", name)
+    found = scan_licences(spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string"))
+    assert {r.path: r.license for r in found.collect()} == {path: license for path, (_, license) in files.items()}
+
+
+def test_declared_identifiers(spark):
+    files = {
+        "a.c": ("// SPDX-License-Identifier: MIT\nint x;", "MIT"),
+        "b.c": ("/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */", "GPL-2.0 WITH Linux-syscall-note"),
+        "c.py": ("# SPDX-License-Identifier: (MIT OR Apache-2.0)\n", "MIT OR Apache-2.0"),
+        "d.py": ("# SPDX-License-Identifier: LGPL-2.1-or-later\n# Licensed under the Apache License, Version 2.0", "LGPL-2.1"),
+        "e.py": ("# SPDX-License-Identifier:", None),
+    }
+    found = scan_licences(spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string"))
+    assert {r.path: r.license for r in found.collect()} == {path: license for path, (_, license) in files.items()}
+
+
 def test_empty_table(spark):
     assert scan_licences(spark.createDataFrame([], "path string, text string")).collect() == []
