@@ -1,8 +1,9 @@
 """Toxicity by two class-conditional Kneser-Ney language models.
 
 One model is learned from toxic and one from ordinary texts. Each predicts a
-word from the one before it and backs off to how often the word occurs in its
-class, then to how many different words it follows in both classes together.
+word from the one before it and backs off to the pair's chance in both classes
+together and to how often the word occurs in its class, then to how many
+different words it follows in both.
 A word that neither class knows well is therefore equally likely in both and
 says nothing. Texts are scored by the difference of the two log-likelihoods
 per word, over the whole text and over its few most toxic words, so a short
@@ -15,9 +16,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbor.llm.words import WordHashes, lists, ngrams, signed, texts
@@ -30,7 +30,7 @@ SAMPLE_PER_CLASS = 8000
 CALIBRATION_SHARE = 4
 #: Kneser-Ney discount taken from every count.
 DISCOUNT = 0.75
-#: Words and word pairs in fewer sample texts are left to the back-off.
+#: Words and word pairs in fewer sample texts count for the back-off, but have no entry of their own.
 LEAST_TEXTS = 3
 LEAST_PAIR_TEXTS = 10
 #: So many of a text's most toxic words are also averaged by themselves.
@@ -118,35 +118,70 @@ class Model:
         return 1.0 / (1.0 + np.exp(-np.clip(z, -500, 500)))
 
 
-def _table(keys: pd.Series, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = keys.to_numpy(np.int64).view(np.uint64)
+def _table(found: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The columns ``gram`` and ``ratio`` as ascending keys and their values."""
+    table = found.select("gram", "ratio").toPandas()
+    keys = table["gram"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], np.asarray(values)[order]
-
-
-def _kneser_ney(grams: pd.DataFrame, totals: list[float]) -> Model:
-    """Interpolated Kneser-Ney probabilities of both classes, as log ratios."""
-    words, pairs = grams[~grams["pair"]], grams[grams["pair"]]
-    follows = words["after"].map(pairs.groupby("after").size()).fillna(0).to_numpy() + 1.0
-    shared = follows / follows.sum()
-    # What a word leaves to unseen successors is shared by both classes.
-    both = (words["times_0"] + words["times_1"]).to_numpy(np.float64)
-    held = np.maximum(pairs["times_0"] + pairs["times_1"] - DISCOUNT, 0).groupby(pairs["before"]).sum()
-    left = pd.Series(1 - words["after"].map(held).fillna(0).to_numpy() / both, words["after"].to_numpy())
-    word_log, pair_log = [], []
-    for c in (0, 1):
-        count = words[f"times_{c}"].to_numpy(np.float64)
-        known = np.maximum(count - DISCOUNT, 0) / totals[c]
-        chance = known + (1 - known.sum()) * shared
-        of_pair = np.maximum(pairs[f"times_{c}"].to_numpy(np.float64) - DISCOUNT, 0)
-        context = np.maximum(pairs["before"].map(pd.Series(count, words["after"].to_numpy())).to_numpy(), 1)
-        lower = pairs["after"].map(pd.Series(chance, words["after"].to_numpy())).to_numpy()
-        word_log.append(np.log(chance))
-        pair_log.append(np.log(of_pair / context + np.maximum(pairs["before"].map(left).to_numpy(), 1e-3) * lower))
-    return Model(
-        _table(words["after"], word_log[1] - word_log[0]),
-        _table(pairs["gram"], pair_log[1] - pair_log[0]),
-        np.zeros(4),
+    return keys[order], table["ratio"].to_numpy(np.float64)[order]
+
+
+def _beyond_discount(times: Column) -> Column:
+    return F.greatest(times - DISCOUNT, F.lit(0.0))
+
+
+def log_ratios(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Toxic over ordinary Kneser-Ney probability of every counted word and word pair, as logs.
+
+    Takes all rows of ``_counted``. A class backs off from what it saw of a pair
+    to the pair's probability in both classes together, scaled by how much the
+    class favours the second word; so a rare pair says little by itself.
+    Returns words and pairs, each as ``gram, texts, ratio``.
+    """
+    models = (0, 1, 2)  # ordinary, toxic, both together
+    counts = counts.withColumn("times_2", F.col("times_0") + F.col("times_1"))
+    known = [_beyond_discount(F.col(f"times_{m}")) for m in models]
+    pairs = counts.where("pair")
+    follows = pairs.groupBy(F.col("after").alias("gram")).agg(F.count("*").alias("follows"))
+    held = pairs.groupBy(F.col("before").alias("gram")).agg(*[F.sum(known[m]).alias(f"held_{m}") for m in models])
+    words = cut_lineage(
+        counts.where("not pair")
+        .join(follows, "gram", "left")
+        .join(held, "gram", "left")
+        .select(
+            "gram",
+            "texts",
+            *[f"times_{m}" for m in models],
+            (F.coalesce("follows", F.lit(0)) + 1).alias("follows"),
+            *[(1 - F.coalesce(f"held_{m}", F.lit(0.0)) / F.greatest(f"times_{m}", F.lit(1))).alias(f"left_{m}") for m in models],
+        ),
+        "words",
+    )
+    sums = words.agg(
+        F.sum("follows").alias("follows"),
+        *[F.sum(f"times_{m}").alias(f"times_{m}") for m in models],
+        *[F.sum(known[m]).alias(f"known_{m}") for m in models],
+    ).first()
+    for m in models:
+        total = max(sums[f"times_{m}"] or 0, 1)
+        backed_off = (1 - (sums[f"known_{m}"] or 0) / total) / (sums["follows"] or 1)
+        words = words.withColumn(f"chance_{m}", known[m] / total + backed_off * F.col("follows"))
+
+    before = words.select(
+        F.col("gram").alias("before"), *[F.greatest(f"times_{m}", F.lit(1)).alias(f"context_{m}") for m in models], *[f"left_{m}" for m in models]
+    )
+    after = words.select(F.col("gram").alias("after"), *[f"chance_{m}" for m in models])
+    shared = known[2] / F.col("context_2") + F.col("left_2") * F.col("chance_2")
+    of_pair = [
+        known[c] / F.col(f"context_{c}") + F.col(f"left_{c}") * F.col("shared") * F.col(f"chance_{c}") / F.col("chance_2")
+        for c in (0, 1)
+    ]
+    return (
+        words.select("gram", "texts", F.log(F.col("chance_1") / F.col("chance_0")).alias("ratio")),
+        pairs.join(before, "before")
+        .join(after, "after")
+        .withColumn("shared", shared)
+        .select("gram", "texts", F.log(of_pair[1] / of_pair[0]).alias("ratio")),
     )
 
 
@@ -189,10 +224,12 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     sample = cut_lineage(docs.select("doc_id", "text").join(chosen[0].unionByName(chosen[1]), "doc_id"), "labelled")
     part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(CALIBRATION_SHARE))
     counts = cut_lineage(_counted(sample.where(part != 0)), "counts")
-    totals = counts.where("not pair").agg(F.sum("times_0"), F.sum("times_1")).first()
-    model = _kneser_ney(counts.where(F.col("texts") >= F.when(F.col("pair"), LEAST_PAIR_TEXTS).otherwise(LEAST_TEXTS)).toPandas(), [max(t or 0, 1) for t in totals])
+    words, pairs = log_ratios(counts)
+    model = Model(
+        _table(words.where(F.col("texts") >= LEAST_TEXTS)), _table(pairs.where(F.col("texts") >= LEAST_PAIR_TEXTS)), np.zeros(4)
+    )
     seen = _featured(sample.where(part == 0), model, "toxic").toPandas()
-    if all(totals) and seen["toxic"].nunique() == 2:
+    if seen["toxic"].nunique() == 2:
         model.weights = _logistic(np.stack(seen["features"]), seen["toxic"].to_numpy(np.float64))
     return model
 
