@@ -110,12 +110,21 @@ def _index(vectors: DataFrame, shards: int) -> DataFrame:
 
 
 def _visit(queries: DataFrame, trees: DataFrame, shards: Column, k: int) -> DataFrame:
-    """Search the ``shards`` (an array) of each query block; the best of each shard per query."""
+    """Search the ``shards`` (an array) of each query block; the best of each shard per query.
+
+    Every tree goes to one task once; the blocks that ask it follow, one at a time.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = tree = None
         for batch in batches:
             for row in range(len(batch)):
-                tree = pickle.loads(batch.column("tree")[row].as_py())
+                key = batch.column("dim")[row].as_py(), batch.column("shard")[row].as_py()
+                if batch.column("tree")[row].is_valid:
+                    held, tree = key, pickle.loads(batch.column("tree")[row].as_py())
+                    continue
+                if key != held:  # no vectors of this length are in the shard
+                    continue
                 asked = batch.column("asked")[row].values
                 found: list[list[np.ndarray]] = [[], [], []]
                 vectors = _matrix(asked.field("v"), len(asked))
@@ -131,10 +140,11 @@ def _visit(queries: DataFrame, trees: DataFrame, shards: Column, k: int) -> Data
     blocks = (
         queries.groupBy("block", F.size("v").alias("dim"))
         .agg(F.collect_list(F.struct("vec_id", "v", "least")).alias("asked"))
-        .select("block", "dim", "asked", F.explode(shards).alias("shard"))
+        .select("dim", F.explode(shards).alias("shard"), "asked")
     )
-    met = blocks.join(trees, ["dim", "shard"]).repartition(F.col("block"), F.col("shard"))
-    return met.select("asked", "tree").mapInArrow(run, "query_id long, vec_id long, score long")
+    met = trees.unionByName(blocks, allowMissingColumns=True).repartition("dim", "shard")
+    met = met.sortWithinPartitions("dim", "shard", F.col("tree").isNull())
+    return met.mapInArrow(run, "query_id long, vec_id long, score long")
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -145,7 +155,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     smaller ``vec_id``; fewer rows if there are fewer other vectors. A query is
     not compared with its own id, nor with vectors of another length. Null
     vectors, those with a null or non-finite component and rows without an id
-    take no part. Scores are exact below 2^53.
+    take no part. Repeated rows are each a candidate, but ask only once. Scores are exact below 2^53.
     """
     own, asked = (cut_lineage(_quantised(x).where("vec_id is not null"), "vectors") for x in (vectors, queries))
     asked = asked.dropDuplicates(["vec_id"])

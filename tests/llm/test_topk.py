@@ -32,3 +32,10 @@ def test_same_as_all_pairs(spark, monkeypatch):
 def test_empty_table(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert topk.search(none, none).collect() == []
+
+
+def test_repeated_rows_are_candidates_each_and_ask_once(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [2.0, 0.0]), (1, [2.0, 0.0]), (2, [1.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = sorted(tuple(r)[:3] for r in topk.search(vectors, vectors.where("vec_id = 0"), 5).collect())
+    assert found == [(0, 1, 1), (0, 2, 1), (0, 3, 2)]
