@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from arbor.llm.gated_model import FREQUENT, LEARNING_LANES, Reader, initial, lanes
-from arbor.llm.words import WordHashes, signed, texts
+from arbor.llm.words import REMEMBERED_WORDS, signed, texts
 from arbor.sources.tables import read_table
 from arbor.workspace import cut_lineage
 
@@ -39,22 +39,54 @@ CHUNK = 1_500_000
 LEARNED = "read long, parameters binary"
 
 #: Stands for the end of a text; no word contains a line break.
-_END = np.array([xxh64_intdigest(b"\n")], np.uint64)
-
-
-def _chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[list, list[np.ndarray]]]:
-    """Values of ``column`` and word hashes of whole texts, each with its end."""
-    hashes, keys, words, size = WordHashes(), [], [], 0
+_END = b"\n"
+
+
+class _Words(dict):
+    """Numbers words as they come, so that each is hashed and looked up once, not at every occurrence."""
+
+    def __init__(self, vocabulary: Vocabulary | None = None) -> None:
+        self.vocabulary, self.new = vocabulary, []
+        self.known = [np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int32)]
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        self.new.append(xxh64_intdigest(word))
+        return number
+
+    def of(self, text: bytes | None) -> np.ndarray:
+        """Numbers of a text's words and its end."""
+        words = (text or b"").lower().split()
+        words.append(_END)
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+
+    def table(self) -> list[np.ndarray]:
+        """Hash of every number so far and, with a vocabulary, its count and place there."""
+        if self.new:
+            hashes = np.array(self.new, np.uint64)
+            more = [hashes, *(self.vocabulary.find(hashes) if self.vocabulary else ())]
+            self.known = [np.concatenate(pair) for pair in zip(self.known, more)]
+            self.new = []
+        return self.known
+
+
+def _chunks(
+    batches: Iterator[pa.RecordBatch], column: str, vocabulary: Vocabulary | None = None
+) -> Iterator[tuple[list, list[np.ndarray], list[np.ndarray]]]:
+    """Values of ``column``, word numbers of whole texts, each with its end, and the table of the numbers."""
+    numbers, keys, words, size = _Words(vocabulary), [], [], 0
     for batch in batches:
         for key, text in zip(batch.column(column).to_pylist(), texts(batch), strict=True):
             keys.append(key)
-            words.append(np.concatenate([hashes.of(text), _END]))
+            words.append(numbers.of(text))
             size += len(words[-1])
             if size > CHUNK:
-                yield keys, words
+                yield keys, words, numbers.table()
                 keys, words, size = [], [], 0
+                if len(numbers) > REMEMBERED_WORDS:
+                    numbers = _Words(vocabulary)
     if keys:
-        yield keys, words
+        yield keys, words, numbers.table()
 
 
 def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
@@ -75,9 +107,9 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     """``word, n``: occurrences of every word, by its hash, and of the text end."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in _chunks(batches, "text"):
-            found, times = np.unique(np.concatenate(words), return_counts=True)
-            yield pa.record_batch({"word": signed(found), "n": times})
+        for _, words, (hashes, *_) in _chunks(batches, "text"):
+            times = np.bincount(np.concatenate(words), minlength=len(hashes))
+            yield pa.record_batch({"word": signed(hashes[times > 0]), "n": times[times > 0]})
 
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -134,8 +166,9 @@ def _places(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
     """The network's numbers for the words of every text, as 16-bit integers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in _chunks(batches, "text"):
-            found = [vocabulary.value.find(w)[1].astype(np.int16).tobytes() for w in words]
+        for _, words, (_, _, places) in _chunks(batches, "text", vocabulary.value):
+            places = places.astype(np.int16)
+            found = [places[w].tobytes() for w in words]
             yield pa.record_batch({"places": pa.array(found, pa.binary())})
 
     return docs.select("text").mapInArrow(run, "places binary")
@@ -188,11 +221,11 @@ def _score_texts(docs: DataFrame, vocabulary: Vocabulary, parameters: dict[str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, start = shared.value
         reader, row = Reader(start), TaskContext.get().partitionId() << 33
-        for doc_ids, words in _chunks(batches, "doc_id"):
+        for doc_ids, words, (hashes, *table) in _chunks(batches, "doc_id", known):
             size = len(words)
             owner = np.repeat(np.arange(size), [len(w) for w in words])
             flat = np.concatenate(words)
-            counts, places = known.find(flat)
+            counts, places = (column[flat] for column in table)
             held, outside = counts >= 0, places == FREQUENT
             logs = np.log10(np.maximum(counts, 0) + 1.0)
             tokens = np.bincount(owner, minlength=size)
@@ -203,7 +236,7 @@ def _score_texts(docs: DataFrame, vocabulary: Vocabulary, parameters: dict[str,
                 there = window[1] >= 0
                 score += np.bincount(window[1][there], reader.read(*window)[there], size) / np.log(10)
 
-            rare, of = flat[~held], owner[~held]
+            rare, of = hashes[flat[~held]], owner[~held]
             order = np.lexsort((rare, of))
             rare, of = rare[order], of[order]
             first = np.flatnonzero(np.append(True, (rare[1:] != rare[:-1]) | (of[1:] != of[:-1]))[: len(rare)])
