@@ -21,9 +21,9 @@ CLASSES = 32
 FREQUENT = CLASS_WORDS * CLASSES
 #: Texts scored side by side, fewer while learning, and steps in a window; gradients stop at a window's start.
 LANES = 384
-LEARNING_LANES = 128
+LEARNING_LANES = 256
 WINDOW = 32
-RATE = 0.2
+RATE = 0.3
 
 
 def initial(chances: np.ndarray, seed: int = 5) -> dict[str, np.ndarray]:
