@@ -1,8 +1,8 @@
 """Phrases whose words occur together more often than apart.
 
 Counting: each task counts the phrases of its documents by sorting, and hands
-them on as blocks of text, dealt into slices small enough to be added up in
-memory.
+them on as compressed blocks of text, dealt into slices small enough to be added
+up in memory.
 
 Scoring needs, for each phrase, the counts of its beginnings, its endings and
 its extensions. All are read off streams sorted by words: in prefix order
@@ -33,8 +33,10 @@ from arbor.workspace import cut_lineage
 LONGEST = 3
 #: Words that a task counts at once; bounds its memory.
 CHUNK = 3_000_000
-#: Bytes of text whose phrases make up a slice; bounds the memory for adding up.
-SLICE_BYTES = 8_000_000
+#: Bytes of a language's text whose phrases make up a slice; bounds the memory for adding up.
+SLICE_BYTES = 4_000_000
+#: Phrases whose text a task makes at once, or those of one slice if they are more.
+PHRASES_AT_ONCE = 200_000
 
 #: Marks that end a piece become full stops, and tabs become spaces.
 _MARKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"......... ")
@@ -63,39 +65,62 @@ def phrase_counts(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.nda
 
 
 def _blocks(lang: str, words: np.ndarray, known: dict[bytes, int], slices: int) -> Iterator[pa.RecordBatch]:
-    """The phrases of one language as text, one block a slice."""
-    texts = pa.array([b".", *known], pa.binary())
+    """The phrases of one language, one compressed block a slice: lines of text, then their counts.
+
+    Phrases are numbers until their slices are known. Their text is made for a
+    few slices at a time, so that it never exists as a whole.
+    """
     hashes = np.fromiter(map(xxh64_intdigest, known), np.uint64, len(known))
     hashes = np.concatenate([np.zeros(1, np.uint64), hashes])
-    phrases, counts, slots = [pa.array([b""], pa.binary())], [[np.count_nonzero(words)]], [[0]]
+    # The last number ends a piece. Its text is empty, and so it stands for the empty phrase.
+    firsts, sizes, counts, slots = [[len(words) - 1]], [[1]], [[np.count_nonzero(words)]], [[0]]
     for size, first, n in phrase_counts(words, LONGEST):
-        numbers = [words[first + i] for i in range(size)]
-        phrases.append(pc.binary_join_element_wise(*(texts.take(pa.array(x)) for x in numbers), b" "))
         code = np.zeros(len(first), np.uint64)
-        for x in numbers:
-            code = mixed(code + hashes[x])
-        counts.append(n)
+        for i in range(size):
+            code = mixed(code + hashes[words[first + i]])
+        firsts.append(first)
+        sizes.append(np.full(len(first), size, np.int8))
+        counts.append(n.astype(np.uint32))
         slots.append((code % np.uint64(slices)).astype(np.int64))
     slot = np.concatenate(slots)
     order = np.argsort(slot, kind="stable")
-    used, starts = np.unique(slot[order], return_index=True)
-    ends = pa.array(np.append(starts, len(slot)), pa.int32())
-    joined = pc.binary_join(pa.ListArray.from_arrays(ends, pa.concat_arrays(phrases).take(pa.array(order))), b"\n")
-    sums = np.split(np.concatenate(counts)[order].astype("<u4"), starts[1:])
-    yield pa.record_batch(
-        {
-            "slice": pa.array(used, pa.int64()),
-            "lang": pa.array([lang] * len(used), pa.string()),
-            "phrases": joined,
-            "counts": pa.array([x.tobytes() for x in sums], pa.binary()),
-        }
-    )
+    used, cuts = np.unique(slot[order], return_index=True)
+    cuts = np.append(cuts, len(slot))
+    del slots, slot
+    firsts, sizes, counts = (np.concatenate(x)[order] for x in (firsts, sizes, counts))
+
+    texts = pa.array([b"", *known], pa.binary())
+    inner, last = (pc.binary_join_element_wise(texts, b"", mark) for mark in (b" ", b"\n"))
+    texts = pa.concat_arrays([inner, last])
+    here = 0
+    while here < len(used):
+        end = max(here + 1, int(np.searchsorted(cuts, cuts[here] + PHRASES_AT_ONCE, "right")) - 1)
+        some, bounds = slice(cuts[here], cuts[end]), cuts[here : end + 1] - cuts[here]
+        size = sizes[some].astype(np.int64)
+        ends = np.cumsum(size)
+        numbers = words[np.repeat(firsts[some] - ends + size, size) + np.arange(ends[-1])]
+        numbers[ends - 1] += len(inner)
+        _, offsets, text = texts.take(pa.array(numbers)).buffers()
+        # Without the line's end after the last phrase.
+        stops = np.frombuffer(offsets, np.int32)[np.append(0, ends)[bounds]].tolist()
+        lines = [text[x : y - 1].to_pybytes() for x, y in zip(stops, stops[1:])]
+        sums = [x.astype("<u4").tobytes() for x in np.split(counts[some], bounds[1:-1])]
+        yield pa.record_batch(
+            {
+                "slice": pa.array(used[here:end], pa.int64()),
+                "lang": pa.array([lang] * len(lines), pa.string()),
+                "text_bytes": pa.array(map(len, lines), pa.int64()),
+                "count_bytes": pa.array(map(len, sums), pa.int64()),
+                "block": pa.array([pa.compress(x + y, "zstd", asbytes=True) for x, y in zip(lines, sums)], pa.binary()),
+            }
+        )
+        here = end
 
 
 def _frequent_phrases(docs: DataFrame, least: int, slice_bytes: int) -> DataFrame:
     """``lang, phrase, n`` of all phrases with ``n >= least``; the empty phrase counts all words."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slices = 1 + size // slice_bytes
+    sizes = docs.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).where(F.col("size") >= slice_bytes)
+    slices = {lang: 1 + size // slice_bytes for lang, size in sizes.collect()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[np.ndarray]] = {}
@@ -104,7 +129,7 @@ def _frequent_phrases(docs: DataFrame, least: int, slice_bytes: int) -> DataFram
 
         def flush() -> Iterator[pa.RecordBatch]:
             for lang, parts in waiting.items():
-                yield from _blocks(lang, np.concatenate(parts), known[lang], slices)
+                yield from _blocks(lang, np.concatenate(parts), known[lang], slices.get(lang, 1))
             waiting.clear()
             known.clear()
 
@@ -120,21 +145,24 @@ def _frequent_phrases(docs: DataFrame, least: int, slice_bytes: int) -> DataFram
         yield from flush()
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in range(4))))
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         for (_, lang), same in groupby(rows, key=lambda row: row[:2]):
-            blocks = list(same)
-            phrases = pc.split_pattern(pa.array([b[2] for b in blocks], pa.large_binary()), b"\n").flatten()
-            counts = np.concatenate([np.frombuffer(b[3], "<u4") for b in blocks]).astype(np.int64)
-            sums = pa.table({"phrase": phrases, "n": counts}).group_by("phrase", use_threads=False).aggregate([("n", "sum")])
+            phrases, counts = [], []
+            for _, _, text_bytes, count_bytes, block in same:
+                block = pa.decompress(block, text_bytes + count_bytes, "zstd", asbytes=True)
+                phrases.append(pc.split_pattern(pa.array([block[:text_bytes]], pa.binary()), b"\n").flatten())
+                counts.append(np.frombuffer(block, "<u4", offset=text_bytes).astype(np.int64))
+            sums = pa.table({"phrase": pa.chunked_array(phrases), "n": np.concatenate(counts)})
+            sums = sums.group_by("phrase", use_threads=False).aggregate([("n", "sum")])
             often = sums.filter(pc.greater_equal(sums["n_sum"], least)).combine_chunks()
             for batch in often.to_batches(max_chunksize=10_000):
-                text = batch.column("phrase").cast(pa.large_string()).cast(pa.string())
+                text = batch.column("phrase").cast(pa.string())
                 yield pa.record_batch(
                     {"lang": pa.array([lang] * len(text), pa.string()), "phrase": text, "n": batch.column("n_sum")}
                 )
 
-    blocks = docs.mapInArrow(count, "slice long, lang string, phrases binary, counts binary")
-    sliced = blocks.repartition("slice").sortWithinPartitions("slice", "lang")
+    blocks = docs.mapInArrow(count, "slice long, lang string, text_bytes long, count_bytes long, block binary")
+    sliced = blocks.repartition("lang", "slice").sortWithinPartitions("lang", "slice")
     return cut_lineage(sliced.mapInArrow(add_up, "lang string, phrase string, n long"), "phrases")
 
 

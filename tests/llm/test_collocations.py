@@ -7,9 +7,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from arbor.llm.collocations import collocations, phrase_counts
+from arbor.llm.collocations import _blocks, collocations, phrase_counts
 
 
 def expected(rows, least, absorbed, most):
@@ -67,3 +68,19 @@ def test_phrases_stay_within_pieces():
     words = np.array([1, 2, 0, 1, 2, 3, 0])
     found = {size: dict(zip(first.tolist(), n.tolist())) for size, first, n in phrase_counts(words, 3)}
     assert found == {1: {0: 2, 1: 2, 5: 1}, 2: {0: 2, 4: 1}, 3: {3: 1}}
+
+
+def test_text_of_phrases_never_exists_as_a_whole():
+    rng = np.random.default_rng(1)
+    known = {b"word%05d" % i: i + 1 for i in range(50_000)}
+    words = np.append(rng.integers(1, len(known) + 1, 600_000), 0)
+    # Nearly all neighbours differ: each place starts a phrase of two words and one of three.
+    text_bytes = len(words) * (2 * 10 + 3 * 10)
+    before, pool = pa.default_memory_pool(), pa.proxy_memory_pool(pa.default_memory_pool())
+    pa.set_memory_pool(pool)
+    try:
+        handed_on = sum(batch.num_rows for batch in _blocks("en", words, known, 40))
+    finally:
+        pa.set_memory_pool(before)
+    assert handed_on == 40
+    assert pool.max_memory() < text_bytes
