@@ -61,20 +61,18 @@ def exact_tree_fold_confusion(
         F.count(F.lit(1)).alias("_c")
     )
     counts = cut_lineage(counts)
-    totals = counts.groupBy(*features, label).agg(F.sum("_c").alias("_total"))
+    by_fold = F.map_from_entries(F.collect_list(F.struct("fold", "_c")))
+    totals = cut_lineage(counts.groupBy(*features, label).agg(F.sum("_c").alias("_total"), by_fold.alias("_by_fold")))
     batch = trees_per_batch or k
     pieces = []
     for first in range(0, k, batch):
         last = min(k, first + batch) - 1
         per_tree = totals.select("*", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("tree"))
-        own = counts.withColumnRenamed("fold", "tree")
-        train = per_tree.join(own, ["tree", *features, label], "left").select(
-            "tree", *features, label, (F.col("_total") - F.coalesce(F.col("_c"), F.lit(0))).alias("_w")
-        ).where(F.col("_w") > 0)
-        probe = own.where((F.col("tree") >= first) & (F.col("tree") <= last))
+        own = F.coalesce(F.try_element_at("_by_fold", "tree"), F.lit(0))
+        per_tree = per_tree.select("tree", *features, label, (F.col("_total") - own).alias("_w"), own.alias("_c"))
         nodes, routed = grow_exact_trees(
-            train, features, label, tree_col="tree", weight_col="_w", classes=classes, max_depth=max_depth,
-            probe=probe, probe_weight="_c",
+            per_tree, features, label, tree_col="tree", weight_col="_w", classes=classes, max_depth=max_depth,
+            probe_weight="_c",
         )
         scored = leaf_predictions(nodes, routed, tree_col="tree")
         pieces.append(scored.groupBy(F.col("tree").alias("fold"), F.col(label).alias("label"), "prediction").agg(

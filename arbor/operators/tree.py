@@ -18,7 +18,7 @@ How it runs:
   total minus the true side;
 * the values of a feature with many are cut into ranges, so its running sums
   are made range by range in many tasks, and the totals of the ranges above are
-  added to each;
+  added to each; ranges that cannot hold a node's best test are left out first;
 * the chosen tests (one row per split node, counted before use) are joined
   back to route rows to their children, broadcast only while that count is
   below a bound;
@@ -37,6 +37,7 @@ from __future__ import annotations
 import logging
 import time
 from functools import reduce
+from itertools import combinations
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -56,6 +57,8 @@ LOCAL_TEST_ROWS = 2_000
 # MOST_RANGES of them if there are more.
 VALUES_PER_RANGE = 1_000
 MOST_RANGES = 1_000
+# Bounds on the gain within a range take two to the power of the classes terms.
+MOST_BOUNDED_CLASSES = 4
 # Most class labels accepted; labels are collected to name the count columns.
 MAX_CLASSES = 1_000
 
@@ -144,6 +147,56 @@ def with_value_ranges(rows: DataFrame, features: list[str], per_range: int | Non
     return by_value.transform(rows), names
 
 
+def _gini_gain(true_counts: list[str], totals: list[str]) -> str:
+    """Gini gain of a test as a SQL expression of class counts; null if a side is empty."""
+    n, n_true = _plus(totals), _plus(true_counts)
+    n_false = f"({n} - {n_true})"
+
+    def gini(counts: list[str], size: str) -> str:
+        shares = [f"pow(try_divide(CAST({c} AS DOUBLE), CAST({size} AS DOUBLE)), 2)" for c in counts]
+        return f"(1.0 - {_plus(shares)})"
+
+    false_g = gini([f"({total} - {true})" for total, true in zip(totals, true_counts)], n_false)
+    share_t = f"try_divide(CAST({n_true} AS DOUBLE), CAST({n} AS DOUBLE))"
+    share_f = f"try_divide(CAST({n_false} AS DOUBLE), CAST({n} AS DOUBLE))"
+    return f"{gini(totals, n)} - {share_t} * {gini(true_counts, n_true)} - {share_f} * {false_g}"
+
+
+def _promising_ranges(cells: DataFrame, groups: list[str], k: int, ranged: list[int]) -> DataFrame:
+    """The ranges of values that may hold a group's best test, with the class
+    counts above each, ``_above*``, and the group's, ``_N*``.
+
+    The gain is a convex function of the true side's class counts. Within a range
+    these lie between the counts above it and those with the whole range added,
+    so no test there gains more than the best corner of that box. A range is left
+    out if another test of the group, at the end of a range or at a value of a
+    feature without ranges, is known to gain more.
+    """
+    is_ranged = f"_fpos IN ({', '.join(map(str, ranged))})"
+    parts = cells.withColumn("_part", F.expr(f"CASE WHEN {is_ranged} THEN CAST(_range AS DOUBLE) ELSE _value END"))
+    span = [*groups, "_fpos", "_range"]
+    parts = parts.groupBy(*span, "_part").agg(*[F.sum(f"_c{i}").alias(f"_c{i}") for i in range(k)])
+    keys = ", ".join(_q(g) for g in groups)
+    feature = f"PARTITION BY {keys}, _fpos"
+    running = f"{feature} ORDER BY _part DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    parts = parts.selectExpr(
+        "*", *[f"sum(_c{i}) OVER ({running}) - _c{i} AS _above{i}" for i in range(k)],
+        *[f"sum(_c{i}) OVER ({feature}) AS _N{i}" for i in range(k)],
+    )
+    totals = [f"_N{i}" for i in range(k)]
+    corners = [
+        _gini_gain([f"(_above{i} + _c{i})" if i in added else f"_above{i}" for i in range(k)], totals)
+        for size in range(k + 1) for added in combinations(range(k), size)
+    ]
+    known = _gini_gain([f"(_above{i} + _c{i})" for i in range(k)], totals)
+    parts = parts.selectExpr("*", f"greatest(0D, {', '.join(corners)}) AS _most", f"{known} AS _known")
+    parts = parts.selectExpr("*", f"coalesce(max(_known) OVER (PARTITION BY {keys}), 0) AS _least")
+    # The margin is far above rounding errors and the places that decide ties.
+    return parts.where(f"NOT {is_ranged} OR _most >= _least - 1e-9").groupBy(*span).agg(
+        *[F.min(f"_above{i}").alias(f"_above{i}") for i in range(k)], *[F.max(f"_N{i}").alias(f"_N{i}") for i in range(k)]
+    )
+
+
 def candidate_gains(
     rows: DataFrame,
     features: list[str],
@@ -152,6 +205,7 @@ def candidate_gains(
     group_cols: list[str],
     weight: str | None = None,
     ranges: dict[str, str] | None = None,
+    best_only: bool = False,
 ) -> DataFrame:
     """Gini gain of every test ``feature >= t`` for each group of rows.
 
@@ -162,7 +216,9 @@ def candidate_gains(
     true-side class counts ``_T*`` and the group's class totals ``_N*``.
 
     ``ranges`` names the range columns of :func:`with_value_ranges`. With
-    them, a task holds one range of a group's feature values, not all.
+    them, a task holds one range of a group's feature values, not all. With
+    ``best_only``, ranges that cannot hold a group's best test are left out
+    before their values are sorted (for up to ``MOST_BOUNDED_CLASSES`` classes).
 
     The generated expressions are passed as SQL expression text, one JVM
     call per column, which keeps the driver-side cost of building each
@@ -178,10 +234,16 @@ def candidate_gains(
     w = _q(weight) if weight else "CAST(1 AS BIGINT)"
     long = rows.selectExpr(*groups, f"{_q(label)} AS _label", f"{w} AS _w", cells)
     span = [*group_cols, "_fpos", "_range"]
-    per_value = long.groupBy(*span, "_value").agg(*[
-        F.expr(f"sum(CASE WHEN _label = {_sql_literal(c)} THEN _w ELSE 0 END)").alias(f"_c{i}")
-        for i, c in enumerate(classes)
-    ])
+    above = None
+    long = long.selectExpr(
+        *groups, "_fpos", "_range", "_value",
+        *[f"CASE WHEN _label = {_sql_literal(c)} THEN _w ELSE 0 END AS _c{i}" for i, c in enumerate(classes)],
+    )
+    if best_only and ranges and k <= MOST_BOUNDED_CLASSES:
+        above = cut_lineage(_promising_ranges(long, group_cols, k, [features.index(f) for f in ranges]), "tree-ranges")
+        side = above.select(*span)
+        long = long.join(F.broadcast(side) if above.count() <= BROADCAST_ROW_LIMIT else side, span, "left_semi")
+    per_value = long.groupBy(*span, "_value").agg(*[F.sum(f"_c{i}").alias(f"_c{i}") for i in range(k)])
     feature = "PARTITION BY " + ", ".join(groups + ["_fpos"])
     here = _plus([f"_c{i}" for i in range(k)]) + " AS _here"
 
@@ -199,13 +261,14 @@ def candidate_gains(
         )
     else:
         per_value = per_value.repartition(*span)
-        sums = per_value.groupBy(*span).agg(*[F.sum(f"_c{i}").alias(f"_c{i}") for i in range(k)])
-        higher = f"{feature} ORDER BY _range DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        above = sums.selectExpr(
-            *groups, "_fpos", "_range",
-            *[f"coalesce(sum(_c{i}) OVER ({higher}), 0) AS _above{i}" for i in range(k)],
-            *[f"sum(_c{i}) OVER ({feature}) AS _N{i}" for i in range(k)],
-        )
+        if above is None:
+            sums = per_value.groupBy(*span).agg(*[F.sum(f"_c{i}").alias(f"_c{i}") for i in range(k)])
+            higher = f"{feature} ORDER BY _range DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+            above = sums.selectExpr(
+                *groups, "_fpos", "_range",
+                *[f"coalesce(sum(_c{i}) OVER ({higher}), 0) AS _above{i}" for i in range(k)],
+                *[f"sum(_c{i}) OVER ({feature}) AS _N{i}" for i in range(k)],
+            )
         tot = per_value.join(above, span).selectExpr(
             *groups, "_fpos", "_value", here,
             *[f"_above{i} + {total} AS _T{i}" for i, total in enumerate(running(f"{feature}, _range"))],
@@ -214,21 +277,12 @@ def candidate_gains(
     n = _plus([f"_N{i}" for i in range(k)])
     n_true = _plus([f"_T{i}" for i in range(k)])
     n_false = f"({n} - {n_true})"
-
-    def gini(counts: list[str], size: str) -> str:
-        shares = [f"pow(try_divide(CAST({c} AS DOUBLE), CAST({size} AS DOUBLE)), 2)" for c in counts]
-        return f"(1.0 - {_plus(shares)})"
-
-    parent = gini([f"_N{i}" for i in range(k)], n)
-    true_g = gini([f"_T{i}" for i in range(k)], n_true)
-    false_g = gini([f"(_N{i} - _T{i})" for i in range(k)], n_false)
-    share_t = f"try_divide(CAST({n_true} AS DOUBLE), CAST({n} AS DOUBLE))"
-    share_f = f"try_divide(CAST({n_false} AS DOUBLE), CAST({n} AS DOUBLE))"
+    gain = _gini_gain([f"_T{i}" for i in range(k)], [f"_N{i}" for i in range(k)])
     valid = f"(_here > 0 AND {n_false} > 0)"
     return tot.selectExpr(
         *groups, "_fpos", "_value AS threshold", *[f"_T{i}" for i in range(k)], *[f"_N{i}" for i in range(k)],
         f"{n} AS n", f"{n_true} AS n_true", f"{n_false} AS n_false", f"{valid} AS _candidate",
-        f"CASE WHEN {valid} THEN {parent} - {share_t} * {true_g} - {share_f} * {false_g} END AS gain",
+        f"CASE WHEN {valid} THEN {gain} END AS gain",
     )
 
 
@@ -243,7 +297,7 @@ def _level(
     follows from these counts without another pass over its rows.
     """
     k = len(classes)
-    cand = candidate_gains(work, features, "_label", classes, [_TREE, _NODE], weight=_W, ranges=ranges)
+    cand = candidate_gains(work, features, "_label", classes, [_TREE, _NODE], weight=_W, ranges=ranges, best_only=True)
     best = "named_struct('rounded', round(gain, 12), '_fpos', _fpos, 'threshold', threshold, 'gain', gain, " + ", ".join(
         f"'_T{i}', _T{i}" for i in range(k)
     ) + ")"
@@ -320,6 +374,8 @@ def grow_exact_trees(
     returns ``(nodes, scored)`` where ``scored`` has the probe's tree,
     feature and label columns, ``n`` (the probe weight, 1 by default) and the
     reached ``leaf``. Probe rows may hold nulls and NaNs, which go to the false side.
+    With ``probe_weight`` alone, ``rows`` are the probe too: that column says how
+    many copies of a row are routed besides the ``weight_col`` ones trained on.
 
     Small levels (at most ``LOCAL_TEST_ROWS`` nodes) are collected and sent
     back as local tables, larger ones are written; routed rows (a map-only
@@ -334,10 +390,11 @@ def grow_exact_trees(
     k = len(classes)
     tree = F.col(tree_col) if tree_col else F.lit(0)
     w = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
-    usable = rows.where(complete(rows, features) & F.col(label).isNotNull())
-    train = usable.select(
+    usable = complete(rows, features) & F.col(label).isNotNull()
+    both = probe is None and probe_weight is not None
+    train = (rows if both else rows.where(usable)).select(
         tree.alias(_TREE), *[F.col(f).cast("double").alias(f) for f in features], F.col(label).alias("_label"),
-        w.alias(_W), F.lit(0).cast("long").alias("_pw"),
+        F.when(usable, w).otherwise(0).alias(_W), (F.col(probe_weight) if both else F.lit(0)).cast("long").alias("_pw"),
     )
     parts = [train]
     if probe is not None:
@@ -431,7 +488,7 @@ def grow_exact_trees(
         *[F.col(f"_N{i}").alias(names[i]) for i in range(k)],
         "_fpos",
     ).withColumn("prediction", majority(names, classes))
-    if probe is None:
+    if probe is None and not both:
         return out
     scored = work.where(F.col("_pw") > 0).select(
         *([F.col(_TREE).alias(tree_col)] if tree_col else []), *features,

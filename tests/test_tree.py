@@ -233,3 +233,18 @@ def test_fold_batches_agree(spark):
     got = {(r["label"], r["prediction"]): r["n"] for r in one.collect() if r["fold"] == 0}
     assert got == want
     assert {r["fold"]: r["n_test"] for r in sizes.collect()}[0] == q + 1
+
+
+def test_only_promising_ranges_are_sorted(spark):
+    # The label turns at 500 with some noise; the second feature says nothing.
+    rows = [(float(i), float(i * 7919 % 1000), int((i >= 500) != (i % 10 == 0)), 1) for i in range(1000)]
+    df = spark.createDataFrame(rows, "a double, b double, label int, w long")
+    ranged, names = tree.with_value_ranges(df, ["a", "b"], 10)
+    every, some = (
+        tree.candidate_gains(ranged.withColumn("g", F.lit(1)), ["a", "b"], "label", [0, 1], ["g"], "w", names, best_only)
+        for best_only in (False, True)
+    )
+    every, some = ({(r["_fpos"], r["threshold"]): r for r in x.where("_candidate").collect()} for x in (every, some))
+    best = max(every, key=lambda x: every[x]["gain"])
+    assert some[best] == every[best] and all(every[x] == r for x, r in some.items())
+    assert len(every) == 1998 and len(some) < 100
